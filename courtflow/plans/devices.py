@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from courtflow.functions import labels
 from courtflow.operators.aggregates import approx_count_distinct_rows, count_distinct_rows
-from courtflow.operators.cleaning import DEVICE_ACCESS, DEVICE_AUTH, FULL, INCREMENTAL, clean
-from courtflow.plans import DEFAULT_RUN_DATE
+from courtflow.operators.cleaning import DEVICE_ACCESS, DEVICE_AUTH, FULL, INCREMENTAL, clean, previous_day
+from courtflow.plans import DEFAULT_RUN_DATE, sql_rules
 from courtflow.sources.tables import read_table
 
 # ---------------------------------------------------------------------------
@@ -172,3 +172,31 @@ def device_access_usertype_incremental(spark: SparkSession, data_dir: str, run_d
 def device_access_devicetype_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily passages per device and community with estimated distinct counts."""
     return approx_count_distinct_rows(access_labelled(spark, data_dir), ("devicename", "updatetimeDay", "courtuuid"))
+
+
+# Reference SQL (DuckDB) for the device reports, used by the tests.
+_AUTH_WINDOW = sql_rules.day_window("updatetime", DEFAULT_RUN_DATE, previous_day(DEFAULT_RUN_DATE))
+_AUTH_USER_KEYS = {"usertype": sql_rules.user_type("usertype"), "courtuuid": "courtuuid", "credencetype": "credencetype"}
+DEVICE_AUTH_USERTYPE_SQL = sql_rules.count_report("device_auth", sql_rules.AUTH_KEEP, _AUTH_USER_KEYS)
+DEVICE_AUTH_USERTYPE_INCREMENTAL_SQL = sql_rules.count_report(
+    "device_auth", f"{sql_rules.AUTH_KEEP} AND {_AUTH_WINDOW}", _AUTH_USER_KEYS)
+DEVICE_AUTH_DEVICETYPE_SQL = sql_rules.count_report(
+    "device_auth", sql_rules.AUTH_KEEP, {"devicename": "devicename", "courtuuid": "courtuuid"})
+DEVICE_AUTH_CREDENCETYPE_SQL = sql_rules.count_report(
+    "device_auth", sql_rules.AUTH_KEEP, {"credencetype": "credencetype", "courtuuid": "courtuuid"})
+
+_ACCESS_KEEP = sql_rules.all_present(*sql_rules.ACCESS_REQUIRED)
+_ACCESS_DAY = sql_rules.day_part("updatetime")
+_ACCESS_DEVICE_KEYS = {"devicename": "devicename", "updatetimeDay": _ACCESS_DAY, "courtuuid": "courtuuid"}
+_ACCESS_USER_KEYS = {"usertype": sql_rules.user_type("usertype"), "updatetimeDay": _ACCESS_DAY, "courtuuid": "courtuuid"}
+DEVICE_ACCESS_USERTYPE_SQL = sql_rules.count_report("device_access", _ACCESS_KEEP, _ACCESS_USER_KEYS)
+DEVICE_ACCESS_USERTYPE_INCREMENTAL_SQL = sql_rules.count_report(
+    "device_access", f"{_ACCESS_KEEP} AND {_AUTH_WINDOW}", _ACCESS_USER_KEYS)
+DEVICE_ACCESS_DEVICETYPE_SQL = sql_rules.count_report("device_access", _ACCESS_KEEP, _ACCESS_DEVICE_KEYS)
+DEVICE_ACCESS_UPDATETIME_SQL = DEVICE_ACCESS_DEVICETYPE_SQL
+DEVICE_ACCESS_DESCRIPTION_SQL = sql_rules.count_report(
+    "device_access", _ACCESS_KEEP, {"description": "description", "updatetimeDay": _ACCESS_DAY, "courtuuid": "courtuuid"})
+DEVICE_ACCESS_HOUR_BAND_SQL = sql_rules.count_report(
+    "device_access", _ACCESS_KEEP,
+    {"devicename": "devicename", "updatetimeLevel": sql_rules.access_band("updatetime"),
+     "updatetimeDay": _ACCESS_DAY, "courtuuid": "courtuuid"})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtflow.functions import labels
 from courtflow.functions.text import date_text
 from courtflow.operators.cleaning import FULL, INCREMENTAL, check_mode, on_day, previous_day
-from courtflow.plans import DEFAULT_RUN_DATE
+from courtflow.plans import DEFAULT_RUN_DATE, sql_rules
 from courtflow.sources.tables import read_table
 
 COURT_COLUMNS = ("uuid", "name", "province", "city", "district", "update_time")
@@ -75,3 +75,23 @@ def label_org_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "erp_org").select(
         "uuid", "org_type", labels.org_type("org_type").alias("org_type_label")
     )
+
+
+# Reference SQL (DuckDB) for the dimensions, used by the tests.
+_D = previous_day(DEFAULT_RUN_DATE)
+_ON_D = f"update_time >= TIMESTAMP '{_D} 00:00:00' AND update_time < TIMESTAMP '{DEFAULT_RUN_DATE} 00:00:00'"
+_COURT = (f"SELECT uuid, name, {sql_rules.province('province')} AS province, city, district, "
+          f"{sql_rules.date_text('update_time')} AS update_time FROM base_court WHERE {{where}}")
+_ORG = (f"SELECT uuid, name, parent_uuid, description, court_uuid, court_name, "
+        f"{sql_rules.org_type('org_type')} AS org_type, {sql_rules.date_text('update_time')} AS update_time "
+        "FROM erp_org WHERE delete_flag = 1 AND {where}")
+COURT_DIMENSION_SQL = _COURT.format(where="TRUE")
+COURT_DIMENSION_INCREMENTAL_SQL = _COURT.format(where=_ON_D)
+ORG_DIMENSION_SQL = _ORG.format(where="TRUE")
+ORG_DIMENSION_INCREMENTAL_SQL = _ORG.format(where=_ON_D)
+LABEL_PROVINCE_SQL = f"SELECT uuid, province, {sql_rules.province('province')} AS province_label FROM base_court"
+LABEL_ORG_TYPE_SQL = f"SELECT uuid, org_type, {sql_rules.org_type('org_type')} AS org_type_label FROM erp_org"
+COURT_DIMENSION_UPSERT_SQL = _COURT.format(
+    where="update_time >= TIMESTAMP '2024-01-01 00:00:00' AND update_time < TIMESTAMP '2024-04-01 00:00:00'")
+ORG_DIMENSION_UPSERT_SQL = _ORG.format(
+    where="update_time >= TIMESTAMP '2024-01-01 00:00:00' AND update_time < TIMESTAMP '2024-04-01 00:00:00'")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtflow.functions import labels
+from courtflow.plans import sql_rules
 from courtflow.plans.devices import credential_codes
 from courtflow.sources.tables import read_table
 
@@ -49,3 +50,16 @@ def label_credential_type(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "device_auth").select("rowkey", "credencetype")
     return credential_codes(rows).select(
         "rowkey", "code", labels.credential_type("code").alias("credential"))
+
+
+# Reference SQL (DuckDB) for the whole-table labels, used by the tests.
+LABEL_STAY_BAND_SQL = f"SELECT rowkey, stoptime, {sql_rules.stay_band('stoptime')} AS stopTimeLevel FROM car_parking"
+LABEL_ENTRY_HOUR_BAND_SQL = f"SELECT rowkey, intime, {sql_rules.entry_band('intime')} AS intimeLevel FROM car_parking"
+LABEL_PLATE_ENERGY_SQL = f"SELECT rowkey, carnum, {sql_rules.plate_energy('carnum')} AS car_energy FROM car_parking"
+LABEL_PLATE_SUBTYPE_SQL = (
+    f"SELECT rowkey, carnum, {sql_rules.plate_subtype('carnum')} AS car_sub_energy FROM car_parking")
+LABEL_ACCESS_HOUR_BAND_SQL = (
+    f"SELECT rowkey, updatetime, {sql_rules.access_band('updatetime')} AS updatetimeLevel FROM device_access")
+LABEL_DAY_SQL = f"SELECT rowkey, updatetime, {sql_rules.day_part('updatetime')} AS updatetimeDay FROM device_access"
+LABEL_USER_TYPE_SQL = (
+    f"SELECT rowkey, usertype, {sql_rules.user_type('usertype')} AS usertype_label FROM device_access")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from courtflow.functions import labels
 from courtflow.operators.aggregates import approx_count_distinct_rows, count_distinct_rows, sum_amounts
-from courtflow.operators.cleaning import CAR_PARKING, FULL, INCREMENTAL, clean
-from courtflow.plans import DEFAULT_RUN_DATE
+from courtflow.operators.cleaning import CAR_PARKING, FULL, INCREMENTAL, clean, previous_day
+from courtflow.plans import DEFAULT_RUN_DATE, sql_rules
 from courtflow.sources.tables import read_table
 
 LABELLED_COLUMNS = (
@@ -162,3 +162,37 @@ def new_energy_share_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_energy_share(labelled(spark, data_dir))
 
 
+
+
+# Reference SQL (DuckDB) for the parking reports, used by the tests.
+_KEEP = sql_rules.all_present(*sql_rules.PARKING_REQUIRED)
+_WINDOW = sql_rules.day_window("outtime", DEFAULT_RUN_DATE, previous_day(DEFAULT_RUN_DATE))
+_DAY = sql_rules.day_part("outtime")
+_ENERGY_KEYS = {"outtime": _DAY, "courtid": "courtid", "carnum": "carnum",
+                "car_energy": sql_rules.plate_energy("carnum"), "car_sub_energy": sql_rules.plate_subtype("carnum")}
+CAR_PARKING_STOPTIME_SQL = sql_rules.count_report(
+    "car_parking", _KEEP, {"stopTimeLevel": sql_rules.stay_band("stoptime"), "courtid": "courtid"})
+CAR_PARKING_INTIME_SQL = sql_rules.count_report(
+    "car_parking", _KEEP, {"intimeLevel": sql_rules.entry_band("intime"), "courtid": "courtid"})
+CAR_PARKING_EXITMODE_SQL = sql_rules.count_report(
+    "car_parking", _KEEP, {"exitmodetext": "exitmodetext", "courtid": "courtid"})
+CAR_PARKING_PARKINGTYPE_SQL = sql_rules.count_report(
+    "car_parking", _KEEP, {"carporttypetext": "carporttypetext", "courtid": "courtid"})
+CAR_PARKING_ENERGY_SQL = sql_rules.count_report("car_parking", _KEEP, _ENERGY_KEYS)
+CAR_PARKING_ENERGY_INCREMENTAL_SQL = sql_rules.count_report("car_parking", f"{_KEEP} AND {_WINDOW}", _ENERGY_KEYS)
+_PAY = (f"SELECT {_DAY} AS outtime, courtid, "
+        f"CAST(SUM({sql_rules.amount('payedmoney')}) AS DOUBLE) AS payedmoney_total, "
+        f"CAST(SUM({sql_rules.amount('consumemoney')}) AS DOUBLE) AS consumemoney_total "
+        "FROM car_parking WHERE {where} GROUP BY 1, 2")
+CAR_PARKING_PAY_SQL = _PAY.format(where=_KEEP)
+CAR_PARKING_PAY_INCREMENTAL_SQL = _PAY.format(where=f"{_KEEP} AND {_WINDOW}")
+CAR_PARKING_DAILY_VEHICLES_SQL = (
+    f"SELECT {_DAY} AS outtime, courtid, COUNT(DISTINCT carnum) AS vehicles, COUNT(DISTINCT rowkey) AS stays "
+    f"FROM car_parking WHERE {_KEEP} GROUP BY 1, 2")
+NEW_ENERGY_SHARE_BY_COURT_SQL = (
+    "SELECT outtime, courtid, COUNT(*) AS vehicles, "
+    "COUNT(*) FILTER (WHERE length(carnum) > 7) AS new_energy, "
+    "COUNT(*) FILTER (WHERE length(carnum) > 7 AND substring(carnum, 3, 1) = 'D') AS battery, "
+    "COUNT(*) FILTER (WHERE length(carnum) > 7 AND substring(carnum, 3, 1) = 'F') AS hybrid, "
+    "CAST(COUNT(*) FILTER (WHERE length(carnum) > 7) AS DOUBLE) / COUNT(*) AS new_energy_share "
+    f"FROM (SELECT DISTINCT {_DAY} AS outtime, courtid, carnum FROM car_parking WHERE {_KEEP}) GROUP BY 1, 2")

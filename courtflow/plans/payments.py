@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtflow.functions import labels
 from courtflow.operators import payments
 from courtflow.operators.cleaning import FULL, INCREMENTAL, check_mode, on_day, previous_day
-from courtflow.plans import DEFAULT_RUN_DATE
+from courtflow.plans import DEFAULT_RUN_DATE, sql_rules
 from courtflow.sources.tables import read_table
 
 
@@ -77,3 +77,30 @@ def province_summary(daily_payments: DataFrame, courts: DataFrame) -> DataFrame:
 
 def province_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return province_summary(daily(spark, data_dir), read_table(spark, data_dir, "base_court"))
+
+
+# Reference SQL (DuckDB) for the payment reports, used by the tests.
+_PAIRS = "payment_record r JOIN payment_order o ON r.out_trade_no = o.out_trade_no"
+_D = previous_day(DEFAULT_RUN_DATE)
+_ON_D = f"r.pay_time >= TIMESTAMP '{_D} 00:00:00' AND r.pay_time < TIMESTAMP '{DEFAULT_RUN_DATE} 00:00:00'"
+_TIMES = (f"SELECT pay_date, court_uuid, {sql_rules.payment_type('code')} AS payment_type, total_times FROM ("
+          f"SELECT {sql_rules.date_text('r.pay_time')} AS pay_date, o.court_uuid, o.payment_type AS code, "
+          f"COUNT(*) AS total_times FROM {_PAIRS} WHERE {{where}} GROUP BY 1, 2, 3)")
+_MONEY = (f"SELECT pay_date, court_uuid, {sql_rules.payment_type('code')} AS payment_type, "
+          "CAST(total AS DECIMAL(10,2)) AS total_money FROM ("
+          f"SELECT {sql_rules.date_text('r.pay_time')} AS pay_date, o.court_uuid, o.payment_type AS code, "
+          f"SUM({sql_rules.amount('r.total_amount')}) AS total FROM {_PAIRS} WHERE {{where}} GROUP BY 1, 2, 3)")
+PAYMENT_TIMES_SQL = _TIMES.format(where="TRUE")
+PAYMENT_MONEY_SQL = _MONEY.format(where="TRUE")
+PAYMENT_TIMES_INCREMENTAL_SQL = _TIMES.format(where=_ON_D)
+PAYMENT_MONEY_INCREMENTAL_SQL = _MONEY.format(where=_ON_D)
+PAYMENT_JOIN_DETAIL_SQL = (
+    f"SELECT r.out_trade_no, r.pay_time, r.total_amount, o.payment_type, o.court_uuid FROM {_PAIRS}")
+PROVINCE_PAYMENT_SUMMARY_SQL = (
+    f"SELECT CASE WHEN c.uuid IS NULL THEN NULL ELSE {sql_rules.province('c.province')} END AS province, "
+    f"{sql_rules.date_text('r.pay_time')} AS pay_date, COUNT(*) AS payments, "
+    f"CAST(SUM({sql_rules.amount('r.total_amount')}) AS DECIMAL(20,2)) AS amount "
+    f"FROM {_PAIRS} LEFT JOIN base_court c ON c.uuid = o.court_uuid GROUP BY 1, 2")
+LABEL_PAYMENT_TYPE_SQL = (
+    f"SELECT out_trade_no, payment_type, {sql_rules.payment_type('payment_type')} AS payment_type_name "
+    "FROM payment_order")
