@@ -104,7 +104,7 @@ class CatalogSink(ReportSink):
         return f"{self.database}.{identifier(table)}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(identifier(table), self.database)
+        return self.spark.catalog.tableExists(self.qualified(table))
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
