@@ -200,3 +200,10 @@ DEVICE_ACCESS_HOUR_BAND_SQL = sql_rules.count_report(
     "device_access", _ACCESS_KEEP,
     {"devicename": "devicename", "updatetimeLevel": sql_rules.access_band("updatetime"),
      "updatetimeDay": _ACCESS_DAY, "courtuuid": "courtuuid"})
+DEVICE_ACCESS_LABELLED_SQL = (
+    f"SELECT rowkey, courtuuid, userid, {sql_rules.user_type('usertype')} AS usertype, devicename, "
+    f"{sql_rules.access_band('updatetime')} AS updatetimeLevel, {_ACCESS_DAY} AS updatetimeDay, description "
+    f"FROM device_access WHERE {_ACCESS_KEEP}")
+DEVICE_AUTH_LABELLED_SQL = (
+    f"SELECT rowkey, courtuuid, {sql_rules.user_type('usertype')} AS usertype, devicename, subdevicename, "
+    f"credencetype FROM device_auth WHERE {sql_rules.AUTH_KEEP}")

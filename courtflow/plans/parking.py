@@ -196,3 +196,8 @@ NEW_ENERGY_SHARE_BY_COURT_SQL = (
     "COUNT(*) FILTER (WHERE length(carnum) > 7 AND substring(carnum, 3, 1) = 'F') AS hybrid, "
     "CAST(COUNT(*) FILTER (WHERE length(carnum) > 7) AS DOUBLE) / COUNT(*) AS new_energy_share "
     f"FROM (SELECT DISTINCT {_DAY} AS outtime, courtid, carnum FROM car_parking WHERE {_KEEP}) GROUP BY 1, 2")
+CAR_PARKING_LABELLED_SQL = (
+    f"SELECT rowkey, carnum, {sql_rules.plate_energy('carnum')} AS car_energy, "
+    f"{sql_rules.plate_subtype('carnum')} AS car_sub_energy, {sql_rules.stay_band('stoptime')} AS stopTimeLevel, "
+    f"{sql_rules.entry_band('intime')} AS intimeLevel, {_DAY} AS outtime, entermodetext, exitmodetext, "
+    f"carporttypetext, consumemoney, payedmoney, courtid FROM car_parking WHERE {_KEEP}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import tempfile
 import uuid
@@ -102,10 +104,17 @@ def test_daily_refresh_runs_enabled_jobs_and_stops_on_failure(spark, sf001):
     assert len(failed.value.written) == 8
 
 
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
 def test_plans_stay_native_and_push_filters(spark, sf001):
-    plan = parking.car_parking_stoptime(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(parking.car_parking_stoptime(spark, sf001))
     assert "PythonUDF" not in plan and "EvalPython" not in plan
-    scan = cards.ic_card_user_incremental(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scan = _plan(cards.ic_card_user_incremental(spark, sf001))
     pushed = scan[scan.index("PushedFilters"):]
     for f in ("IsNotNull(cardtype)", "Not(EqualTo(cardtype,))", "GreaterThanOrEqual(updatetime,2024-02-14)",
               "LessThanOrEqual(updatetime,2024-02-15)"):
