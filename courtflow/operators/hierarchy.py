@@ -5,8 +5,9 @@ so lineage stays one round deep and a lost executor only repeats a round.
 
 * ``roots_and_depths`` uses pointer doubling: every unresolved unit jumps to
   its current target's target, so a path of length L resolves in about
-  log2(L) rounds.  A unit still unresolved once jumps exceed the number of
-  units walks into a cycle.
+  log2(L) rounds.  While any unit on a path to a root is unresolved, each
+  round resolves at least one unit; so a round that resolves none (or jumps
+  longer than the number of units) leaves only units whose walk loops.
 * ``ancestor_pairs`` builds the (descendant, ancestor) closure semi-naively:
   each round extends only the pairs found in the round before, and a pair
   seen before is not extended again, so cycles terminate.  Its size is the
@@ -54,7 +55,8 @@ def roots_and_depths(links: DataFrame, max_rounds: int | None = None) -> DataFra
     state = _materialise(state, "tree-round")
     reach, rounds = 1, 0
     limit = max_rounds if max_rounds is not None else n.bit_length() + 3
-    while rounds < limit and reach <= 2 * n and state.where(F.col("root").isNull()).limit(1).count() > 0:
+    unresolved = state.where(F.col("root").isNull()).count()
+    while rounds < limit and reach <= 2 * n and unresolved > 0:
         t = state.select(
             F.col("uuid").alias("t_uuid"), F.col("jump").alias("t_jump"), F.col("dist").alias("t_dist"),
             F.col("root").alias("t_root"), F.col("depth").alias("t_depth"),
@@ -74,6 +76,10 @@ def roots_and_depths(links: DataFrame, max_rounds: int | None = None) -> DataFra
         state = _materialise(state, "tree-round")
         reach *= 2
         rounds += 1
+        still = state.where(F.col("root").isNull()).count()
+        if still == unresolved:
+            break
+        unresolved = still
     return state.select(
         "uuid", "root", F.col("depth").cast("int"), F.col("root").isNull().alias("in_cycle")
     ).withColumnRenamed("root", "root_uuid")

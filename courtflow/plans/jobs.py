@@ -13,10 +13,10 @@ failure.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtflow.operators.cleaning import FULL, INCREMENTAL, check_mode, previous_day
 from courtflow.operators.payments import payment_money, payment_times
@@ -39,12 +39,22 @@ class JobFailed(RuntimeError):
         self.written = written
 
 
+PARALLEL_REPORTS = 4
+
+
 def _publish(sink: ReportSink, reports: dict[str, Callable[[], DataFrame]], mode: str,
              load_date: str | None) -> list[tuple[str, int]]:
-    out = []
-    for target, build in reports.items():
-        out.append((target, sink.write(target, build(), mode, load_date)))
-    return out
+    """Publish independent reports concurrently (each is its own Spark job); results in report order.
+
+    Each target is still computed before it is touched, and the first
+    failure is raised once the running loads have finished.
+    """
+    if len(reports) == 1:
+        (target, build), = reports.items()
+        return [(target, sink.write(target, build(), mode, load_date))]
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_REPORTS, len(reports))) as pool:
+        futures = {t: pool.submit(sink.write, t, build(), mode, load_date) for t, build in reports.items()}
+    return [(t, f.result()) for t, f in futures.items()]
 
 
 def _run_shared(detail: DataFrame, reports: dict[str, Callable[[DataFrame], DataFrame]], sink: ReportSink,

@@ -5,8 +5,11 @@ depends on schema inference, and so that a projection reads only the columns
 it names (Parquet column pruning) while filters reach the scan.
 
 Event tables keep every value as text, the way the source stores them.
-Tables are read from a folder of Parquet files (``<dir>/<table>.parquet``) or
-from the session catalog (``db.table``); both give the same DataFrame.
+
+A data location is either a folder of Parquet files (``<dir>/<table>.parquet``)
+or a catalog database written ``catalog:<db>``, whose tables are read as
+``<db>.<table>`` (warehouse tables, Hive-backed when deployed).  Both give the
+same columns in the same order, so every report runs on either.
 """
 
 from __future__ import annotations
@@ -79,16 +82,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+CATALOG_PREFIX = "catalog:"
+
+
+def catalog_location(database: str) -> str:
+    """The data location naming catalog database ``database``."""
+    return CATALOG_PREFIX + database
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
+    """Read table ``name`` from a Parquet folder or a ``catalog:<db>`` location with its declared schema."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        return read_catalog_table(spark, f"{data_dir[len(CATALOG_PREFIX):]}.{name}", name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_catalog_table(spark: SparkSession, qualified_name: str, schema_name: str) -> DataFrame:
-    """Read a catalog table (``db.table``), keeping the declared columns in order.
+    """Read a catalog table (``db.table``) as the declared columns, in order and with declared types.
 
-    Deployed jobs read the upstream warehouse tables this way; the declared
-    schema's column list doubles as the projection so pruning still applies.
+    The column list doubles as the projection, so pruning and pushed
+    filters still apply; a type differing from the declaration is cast.
     """
-    cols = SCHEMAS[schema_name].fieldNames()
-    return spark.table(qualified_name).select(*cols)
+    return spark.table(qualified_name).select(
+        *[spark.table(qualified_name)[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[schema_name]]
+    )

@@ -123,8 +123,14 @@ def daily_counts(messages: DataFrame) -> DataFrame:
     """Gate events per community, event day and direction; copies count once.
 
     A message counts for the day of its own event time, however late it arrives.
+    Copies are recognised by SHA-256 digests of key and value, so the
+    de-duplication state holds two fixed-size digests per distinct payload.
     """
-    unique = messages.dropDuplicates(["key", "value"])
+    unique = (
+        messages.withColumn("key_digest", F.sha2(F.col("key"), 256))
+        .withColumn("value_digest", F.sha2(F.col("value"), 256))
+        .dropDuplicates(["key_digest", "value_digest"])
+    )
     events = gate_events(parsed(unique)).where(
         F.col("courtid").isNotNull() & F.col("event").isNotNull() & F.col("eventtime").isNotNull())
     return events.groupBy("courtid", F.substring("eventtime", 1, 10).alias("event_day"), "event").agg(

@@ -119,3 +119,19 @@ def test_plans_stay_native_and_push_filters(spark, sf001):
     for f in ("IsNotNull(cardtype)", "Not(EqualTo(cardtype,))", "GreaterThanOrEqual(updatetime,2024-02-14)",
               "LessThanOrEqual(updatetime,2024-02-15)"):
         assert f in pushed
+
+
+def test_reports_read_catalog_tables(spark, sf001):
+    from courtflow.sources.tables import SCHEMAS, catalog_location, read_table
+
+    db = "warehouse_" + uuid.uuid4().hex[:8]
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tempfile.mkdtemp(prefix='wh-')}/{db}'")
+    for name in ("car_parking", "device_access"):
+        read_table(spark, sf001, name).write.saveAsTable(f"{db}.{name}")
+    assert rows(parking.car_parking_stoptime(spark, catalog_location(db))) == rows(
+        parking.car_parking_stoptime(spark, sf001))
+    from courtflow.plans import devices
+
+    assert rows(devices.device_access_usertype(spark, catalog_location(db))) == rows(
+        devices.device_access_usertype(spark, sf001))
+    assert list(SCHEMAS["car_parking"].fieldNames()) == read_table(spark, catalog_location(db), "car_parking").columns
