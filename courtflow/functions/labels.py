@@ -1,12 +1,14 @@
 """Label rules for community data, as native Spark column expressions.
 
 Labels are published output, so their text is kept byte for byte.  Each rule
-is data (integer bands, code maps, keyword lists) that a builder
-turns into a ``Column``:
+is data (integer bands, code maps, keyword lists) that a builder turns into
+one Spark SQL ``CASE`` expression, wrapped as a ``Column``:
 
-* ``band_label``    - an int falls into the first half-open range that holds it;
-* ``code_label``    - a code is looked up in a map;
-* ``province``      - an exact alias, else the first keyword contained.
+* ``band_label_sql`` - an int falls into the first half-open range that holds it;
+* ``code_label_sql`` - a code is looked up in a map;
+* ``province``       - an exact alias, else the first keyword contained.
+
+Rules take the name of the column they label.
 
 NULL handling follows the argument type of each rule: text rules give
 ``其他`` ("other") for NULL, while the numeric code rules (person type,
@@ -22,12 +24,13 @@ from pyspark.sql import functions as F
 
 from courtflow.functions.text import (
     OTHER,
-    blank,
-    col_,
-    day_part,
-    hour_token,
-    lenient_code,
-    strict_int,
+    blank_sql,
+    day_part_sql,
+    hour_token_sql,
+    lenient_code_sql,
+    lit,
+    ref,
+    strict_int_sql,
 )
 
 # ---------------------------------------------------------------------------
@@ -144,21 +147,21 @@ ORG_TYPES: dict[str, str] = {
 # ---------------------------------------------------------------------------
 
 
-def band_label(value: Column, bands: Sequence[tuple[int, int, str]], other: str = OTHER) -> Column:
+def _sql_value(v) -> str:
+    return lit(v) if isinstance(v, str) else str(int(v))
+
+
+def band_label_sql(value: str, bands: Sequence[tuple[int, int, str]], other: str = OTHER) -> str:
     """Label an int by the first half-open band [lo, hi) holding it; NULL or no band gives ``other``."""
-    expr = None
-    for lo, hi, label in bands:
-        cond = (value >= lo) & (value < hi)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(other))
+    arms = " ".join(f"WHEN {value} >= {lo} AND {value} < {hi} THEN {lit(label)}" for lo, hi, label in bands)
+    return f"CASE {arms} ELSE {lit(other)} END"
 
 
-def code_label(code: Column, mapping: dict, other: str = OTHER, null_label: str | None = None) -> Column:
+def code_label_sql(code: str, mapping: dict, other: str = OTHER, null_label: str | None = None) -> str:
     """Look a code up in ``mapping``; unknown codes give ``other``, NULL gives ``null_label``."""
-    expr = F.when(code.isNull(), F.lit(null_label).cast("string"))
-    for key, label in mapping.items():
-        expr = expr.when(code == F.lit(key), F.lit(label))
-    return expr.otherwise(F.lit(other))
+    on_null = "CAST(NULL AS STRING)" if null_label is None else lit(null_label)
+    arms = " ".join(f"WHEN {code} = {_sql_value(k)} THEN {lit(v)}" for k, v in mapping.items())
+    return f"CASE WHEN {code} IS NULL THEN {on_null} {arms} ELSE {lit(other)} END"
 
 
 # ---------------------------------------------------------------------------
@@ -166,93 +169,97 @@ def code_label(code: Column, mapping: dict, other: str = OTHER, null_label: str
 # ---------------------------------------------------------------------------
 
 
-def stay_band(stoptime) -> Column:
+def stay_band_sql(s: str) -> str:
+    hours = strict_int_sql(f"substring_index({s}, {lit(STAY_HOUR_MARK)}, 1)")
+    return (
+        f"CASE WHEN {s} IS NULL THEN {lit(OTHER)} "
+        f"WHEN contains({s}, {lit(STAY_DAY_MARK)}) THEN {lit(STAY_MORE_THAN_A_DAY)} "
+        f"WHEN contains({s}, {lit(STAY_HOUR_MARK)}) THEN {band_label_sql(hours, STAY_HOUR_BANDS)} "
+        f"ELSE {lit(STAY_UNDER_AN_HOUR)} END"
+    )
+
+
+def stay_band(stoptime: str) -> Column:
     """Length-of-stay band of a stay text such as '3小时12分钟' or '2天1小时'.
 
     Contains 天 -> over 24 hours.  Else, with 小时, the text before the first
     小时 as a strict integer picks an hour band (other values give 其他).
     With neither marker the stay is under an hour.  NULL gives 其他.
     """
-    s = col_(stoptime)
-    hours = strict_int(F.substring_index(s, STAY_HOUR_MARK, 1))
-    return (
-        F.when(s.isNull(), F.lit(OTHER))
-        .when(s.contains(STAY_DAY_MARK), F.lit(STAY_MORE_THAN_A_DAY))
-        .when(s.contains(STAY_HOUR_MARK), band_label(hours, STAY_HOUR_BANDS))
-        .otherwise(F.lit(STAY_UNDER_AN_HOUR))
-    )
+    return F.expr(stay_band_sql(ref(stoptime)))
 
 
-def entry_hour_band(intime) -> Column:
+def entry_hour_band(intime: str) -> Column:
     """Entry-hour band of parking time text ('0-08点' .. '22-24点', else 其他)."""
-    return band_label(hour_token(intime), ENTRY_HOUR_BANDS)
+    return F.expr(band_label_sql(hour_token_sql(ref(intime)), ENTRY_HOUR_BANDS))
 
 
-def access_hour_band(updatetime) -> Column:
+def access_hour_band(updatetime: str) -> Column:
     """Hour band of door-passage time text ('8-10点' without a leading zero)."""
-    return band_label(hour_token(updatetime), ACCESS_HOUR_BANDS)
+    return F.expr(band_label_sql(hour_token_sql(ref(updatetime)), ACCESS_HOUR_BANDS))
 
 
-def day_label(timetext) -> Column:
+def day_label(timetext: str) -> Column:
     """Day part of time text (see ``text.day_part``)."""
-    return day_part(timetext)
+    return F.expr(day_part_sql(ref(timetext)))
+
+
+def plate_energy_sql(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN {lit(OTHER)} "
+            f"WHEN length({c}) >= {PLATE_NEW_ENERGY_MIN_LENGTH} THEN {lit(NEW_ENERGY)} "
+            f"ELSE {lit(NOT_NEW_ENERGY)} END")
 
 
-def plate_energy(carnum) -> Column:
+def plate_energy(carnum: str) -> Column:
     """New-energy class of a plate by its length in characters; NULL gives 其他."""
-    c = col_(carnum)
-    return (
-        F.when(c.isNull(), F.lit(OTHER))
-        .when(F.length(c) >= PLATE_NEW_ENERGY_MIN_LENGTH, F.lit(NEW_ENERGY))
-        .otherwise(F.lit(NOT_NEW_ENERGY))
-    )
+    return F.expr(plate_energy_sql(ref(carnum)))
+
 
+def plate_subtype_sql(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN {lit(OTHER)} "
+            f"WHEN length({c}) < {PLATE_NEW_ENERGY_MIN_LENGTH} THEN {lit(NOT_NEW_ENERGY)} "
+            f"ELSE {code_label_sql(f'substring({c}, 3, 1)', PLATE_SUBTYPES, null_label=OTHER)} END")
 
-def plate_subtype(carnum) -> Column:
+
+def plate_subtype(carnum: str) -> Column:
     """New-energy subtype of a plate by its third character; short plates are not new-energy."""
-    c = col_(carnum)
-    return (
-        F.when(c.isNull(), F.lit(OTHER))
-        .when(F.length(c) < PLATE_NEW_ENERGY_MIN_LENGTH, F.lit(NOT_NEW_ENERGY))
-        .otherwise(code_label(F.substring(c, 3, 1), PLATE_SUBTYPES, null_label=OTHER))
-    )
+    return F.expr(plate_subtype_sql(ref(carnum)))
 
 
-def user_type(usertype_text) -> Column:
+def user_type(usertype_text: str) -> Column:
     """Person type of a code text ('01' and '3.7' read as 1 and 3); non-numeric text gives NULL."""
-    return code_label(lenient_code(usertype_text), USER_TYPES)
+    return F.expr(code_label_sql(lenient_code_sql(ref(usertype_text)), USER_TYPES))
 
 
-def credential_type(code) -> Column:
+def credential_type(code: str) -> Column:
     """Credential kind of an int code; NULL stays NULL."""
-    return code_label(col_(code), CREDENTIAL_TYPES)
+    return F.expr(code_label_sql(ref(code), CREDENTIAL_TYPES))
 
 
-def payment_type(code) -> Column:
+def payment_type(code: str) -> Column:
     """Payment type name of an int code; NULL stays NULL."""
-    return code_label(col_(code), PAYMENT_TYPES)
+    return F.expr(code_label_sql(ref(code), PAYMENT_TYPES))
+
+
+def province_sql(p: str) -> str:
+    arms = [f"WHEN {blank_sql(p)} THEN {lit(OTHER)}"]
+    arms += [f"WHEN {p} = {lit(alias)} THEN {lit(label)}" for alias, label in PROVINCE_EXACT.items()]
+    arms += [f"WHEN contains({p}, {lit(word)}) THEN {lit(label)}" for word, label in PROVINCE_KEYWORDS]
+    ends = " OR ".join(f"endswith({p}, {lit(suffix)})" for suffix in PROVINCE_SUFFIXES)
+    arms.append(f"WHEN {ends} THEN {p}")
+    return f"CASE {' '.join(arms)} ELSE concat({p}, {lit(PROVINCE_SUFFIX)}) END"
 
 
-def province(name) -> Column:
+def province(name: str) -> Column:
     """Normalised province name.
 
     Blank or NULL gives 其他; exact aliases map; else the first keyword
     contained names the province; else names ending in 区/省/市 stay and
     others get 省 appended.  Apply once: 其他 itself becomes 其他省.
     """
-    p = col_(name)
-    expr = F.when(blank(p), F.lit(OTHER))
-    for alias, label in PROVINCE_EXACT.items():
-        expr = expr.when(p == F.lit(alias), F.lit(label))
-    for word, label in PROVINCE_KEYWORDS:
-        expr = expr.when(p.contains(word), F.lit(label))
-    ends = None
-    for suffix in PROVINCE_SUFFIXES:
-        cond = p.endswith(suffix)
-        ends = cond if ends is None else (ends | cond)
-    return expr.when(ends, p).otherwise(F.concat(p, F.lit(PROVINCE_SUFFIX)))
-
-
-def org_type(org_type_text) -> Column:
+    return F.expr(province_sql(ref(name)))
+
+
+def org_type(org_type_text: str) -> Column:
     """Organisation level of an exact code text; anything else, NULL included, gives 其他."""
-    return code_label(col_(org_type_text), ORG_TYPES, null_label=OTHER)
+    return F.expr(code_label_sql(ref(org_type_text), ORG_TYPES, null_label=OTHER))

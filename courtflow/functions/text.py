@@ -1,9 +1,12 @@
 """Text helpers shared by cleaning and labelling.
 
 Source values are kept as text, the way the upstream stores them, so most
-rules are string rules.  Every helper returns a native ``Column`` so the
-expressions stay inside whole-stage code generation and reach the Parquet
-scan as pushed filters where possible.
+rules are string rules.  Each helper exists twice: ``*_sql`` returns a Spark
+SQL expression over a column reference, and the plain function wraps it as
+a ``Column`` with ``F.expr``.  Composing SQL text keeps a whole rule one
+expression handed to the JVM at once, instead of one Python-to-JVM call per
+operator, and the result is the same native expression tree: it stays
+inside whole-stage code generation and its predicates reach the Parquet scan.
 """
 
 from __future__ import annotations
@@ -25,65 +28,115 @@ LENIENT_CODE_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
 # A decimal amount: optional sign, digits, optional fraction.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
+# Characters up to U+0020: what counts as blank, and what is trimmed from amounts.
+EDGE_BLANKS_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+BLANK_PATTERN = r"^[\x00-\x20]*\z"
 
-def col_(c: str | Column) -> Column:
-    """Accept a column name or a Column."""
-    return F.col(c) if isinstance(c, str) else c
 
+# ---------------------------------------------------------------------------
+# SQL text
+# ---------------------------------------------------------------------------
 
-def present(c: str | Column) -> Column:
+
+def ref(name: str) -> str:
+    """A quoted column reference."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def lit(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def pattern(regex: str) -> str:
+    """A raw SQL string literal for a regular expression (no escape processing)."""
+    if "'" in regex:
+        raise ValueError("patterns must not contain a single quote")
+    return "r'" + regex + "'"
+
+
+def present_sql(c: str) -> str:
+    return f"({c} IS NOT NULL AND {c} != '')"
+
+
+def strict_int_sql(text: str) -> str:
+    return f"try_cast(regexp_extract({text}, {pattern(STRICT_INT_PATTERN)}, 1) AS INT)"
+
+
+def lenient_code_sql(text: str) -> str:
+    return f"try_cast(regexp_extract({text}, {pattern(LENIENT_CODE_PATTERN)}, 1) AS INT)"
+
+
+def decimal_amount_sql(text: str, scale: int = 6) -> str:
+    trimmed = f"regexp_replace({text}, {pattern(EDGE_BLANKS_PATTERN)}, '')"
+    return (f"CASE WHEN {trimmed} rlike {pattern(DECIMAL_PATTERN)} "
+            f"THEN try_cast({trimmed} AS DECIMAL(38,{scale})) END")
+
+
+def only_spaces_sql(c: str) -> str:
+    return f"(length({c}) > 0 AND trim({c}) = '')"
+
+
+def day_part_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR {only_spaces_sql(c)} THEN {lit(OTHER)} ELSE substring_index({c}, ' ', 1) END"
+
+
+def hour_token_sql(c: str) -> str:
+    return strict_int_sql(f"split_part(split_part({c}, ' ', 2), ':', 1)")
+
+
+def blank_sql(c: str) -> str:
+    return f"({c} IS NULL OR {c} rlike {pattern(BLANK_PATTERN)})"
+
+
+def date_text_sql(ts: str) -> str:
+    return f"date_format({ts}, 'yyyy-MM-dd')"
+
+
+# ---------------------------------------------------------------------------
+# Columns
+# ---------------------------------------------------------------------------
+
+
+def present(name: str) -> Column:
     """True when a text value is neither NULL nor ''.  White space counts as present."""
-    c = col_(c)
-    return c.isNotNull() & (c != F.lit(""))
+    return F.expr(present_sql(ref(name)))
 
 
-def strict_int(text: str | Column) -> Column:
+def strict_int(name: str) -> Column:
     """Text read as a strict int (NULL when not a plain signed integer or out of range)."""
-    return F.regexp_extract(col_(text), STRICT_INT_PATTERN, 1).try_cast("int")
+    return F.expr(strict_int_sql(ref(name)))
 
 
-def lenient_code(text: str | Column) -> Column:
+def lenient_code(name: str) -> Column:
     """Text code read as an int: the integer part of a plain decimal, else NULL."""
-    return F.regexp_extract(col_(text), LENIENT_CODE_PATTERN, 1).try_cast("int")
-
-
-def decimal_amount(text: str | Column, scale: int = 6) -> Column:
-    """Money text, trimmed of white space, as an exact decimal; NULL when not a number."""
-    t = F.regexp_replace(col_(text), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(f"decimal(38,{scale})"))
+    return F.expr(lenient_code_sql(ref(name)))
 
 
-def only_spaces(c: str | Column) -> Column:
-    """True for text made of one or more U+0020 characters (tabs are not spaces)."""
-    c = col_(c)
-    return (F.length(c) > 0) & (F.trim(c) == F.lit(""))
+def decimal_amount(name: str, scale: int = 6) -> Column:
+    """Money text, trimmed of characters up to U+0020, as an exact decimal; NULL when not a number."""
+    return F.expr(decimal_amount_sql(ref(name), scale))
 
 
-def day_part(c: str | Column) -> Column:
+def day_part(name: str) -> Column:
     """The day part of time text: the text before the first space.
 
     The whole text when it has no space; '' stays ''; text of only spaces
-    and NULL give ``其他``.  The value is not validated.
+    (U+0020; tabs are not spaces) and NULL give ``其他``.  Not validated.
     """
-    c = col_(c)
-    return (
-        F.when(c.isNull() | only_spaces(c), F.lit(OTHER))
-        .otherwise(F.substring_index(c, " ", 1))
-    )
+    return F.expr(day_part_sql(ref(name)))
 
 
-def hour_token(c: str | Column) -> Column:
+def hour_token(name: str) -> Column:
     """The hour of time text: after the first space, up to the next space or colon, as int."""
-    after_space = F.split_part(col_(c), F.lit(" "), F.lit(2))
-    return strict_int(F.split_part(after_space, F.lit(":"), F.lit(1)))
+    return F.expr(hour_token_sql(ref(name)))
 
 
-def blank(c: str | Column) -> Column:
+def blank(name: str) -> Column:
     """True for NULL or text made only of characters up to U+0020."""
-    c = col_(c)
-    return c.isNull() | c.rlike(r"^[\x00-\x20]*\z")
+    return F.expr(blank_sql(ref(name)))
 
 
-def date_text(ts: str | Column) -> Column:
+def date_text(name: str) -> Column:
     """A timestamp's calendar date as yyyy-MM-dd text."""
-    return F.date_format(col_(ts), "yyyy-MM-dd")
+    return F.expr(date_text_sql(ref(name)))

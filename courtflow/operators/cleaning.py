@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtflow.functions.text import col_, present
+from courtflow.functions.text import lit, present_sql, ref
 
 FULL = "full"
 INCREMENTAL = "incremental"
@@ -31,18 +31,18 @@ class CleaningRule:
     day_column: str
     list_columns: tuple[str, ...] = field(default=())
 
-    def checks(self) -> list[tuple[str, str, Column]]:
-        """(column, rule name, passing predicate) for every check of the rule."""
-        out = [(c, "non_empty", present(c)) for c in self.required]
-        out += [(c, "list_prefix", list_text(c)) for c in self.list_columns]
+    def checks(self) -> list[tuple[str, str, str]]:
+        """(column, rule name, passing predicate as SQL) for every check of the rule."""
+        out = [(c, "non_empty", present_sql(ref(c))) for c in self.required]
+        out += [(c, "list_prefix", list_text_sql(ref(c))) for c in self.list_columns]
         return out
 
+    def keep_sql(self) -> str:
+        return " AND ".join(check for _, _, check in self.checks())
+
     def keep(self) -> Column:
         """The predicate a row must pass."""
-        cond = None
-        for _, _, check in self.checks():
-            cond = check if cond is None else (cond & check)
-        return cond
+        return F.expr(self.keep_sql())
 
 
 IC_CARD = CleaningRule(
@@ -70,10 +70,9 @@ DEVICE_ACCESS = CleaningRule(
 RULES = {r.source: r for r in (IC_CARD, CAR_PARKING, DEVICE_AUTH, DEVICE_ACCESS)}
 
 
-def list_text(c) -> Column:
+def list_text_sql(c: str) -> str:
     """True for text that starts with the list bracket '['."""
-    c = col_(c)
-    return c.isNotNull() & c.startswith(LIST_PREFIX)
+    return f"({c} IS NOT NULL AND startswith({c}, {lit(LIST_PREFIX)}))"
 
 
 def previous_day(run_date: str) -> str:
@@ -86,21 +85,24 @@ def next_day(day: str) -> str:
     return (_dt.date.fromisoformat(day) + _dt.timedelta(days=1)).isoformat()
 
 
-def day_window(c, run_date: str) -> Column:
+def day_window_sql(c: str, run_date: str) -> str:
+    return f"{c} BETWEEN {lit(previous_day(run_date))} AND {lit(run_date)}"
+
+
+def day_window(c: str, run_date: str) -> Column:
     """The incremental window on time text: the previous day <= text <= run_date.
 
     Compared as text by code points, exactly as the daily load selects rows:
     every '<D> …' time is kept, as is a bare '<run_date>', while
     '<run_date> 00:00:00' sorts after the upper bound and is not.
     """
-    return col_(c).between(F.lit(previous_day(run_date)), F.lit(run_date))
+    return F.expr(day_window_sql(ref(c), run_date))
 
 
-def on_day(ts, day: str) -> Column:
+def on_day(ts: str, day: str) -> Column:
     """True for a timestamp on calendar day ``day``, as a half-open range the scan can use."""
-    start = F.lit(day).cast("timestamp_ntz")
-    end = F.lit(next_day(day)).cast("timestamp_ntz")
-    return (col_(ts) >= start) & (col_(ts) < end)
+    return F.expr(f"{ref(ts)} >= TIMESTAMP_NTZ {lit(day + ' 00:00:00')} "
+                  f"AND {ref(ts)} < TIMESTAMP_NTZ {lit(next_day(day) + ' 00:00:00')}")
 
 
 def check_mode(mode: str) -> str:
@@ -111,11 +113,11 @@ def check_mode(mode: str) -> str:
 
 def clean(df: DataFrame, rule: CleaningRule, mode: str = FULL, run_date: str | None = None) -> DataFrame:
     """Keep rows passing ``rule``; an incremental run also keeps only the window of ``run_date``."""
-    cond = rule.keep()
+    cond = rule.keep_sql()
     if check_mode(mode) == INCREMENTAL:
         if run_date is None:
             raise ValueError("an incremental run needs run_date")
-        cond = cond & day_window(rule.day_column, run_date)
+        cond += f" AND {day_window_sql(ref(rule.day_column), run_date)}"
     return df.where(cond)
 
 
@@ -126,31 +128,22 @@ def rejects(df: DataFrame, rule: CleaningRule) -> DataFrame:
     single aggregate row is unpivoted into one row per check.
     """
     checks = rule.checks()
-    aggs = [F.count(F.lit(1)).alias("total_rows"),
-            F.count(F.when(rule.keep(), 1)).alias("kept_rows")]
-    aggs += [F.count(F.when(~check, 1)).alias(f"fail_{i}") for i, (_, _, check) in enumerate(checks)]
-    totals = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("column"), F.lit(name).alias("rule"), F.col(f"fail_{i}").alias("failing_rows"))
-        for i, (c, name, _) in enumerate(checks)
-    ])
-    return (
-        totals.select(F.lit(rule.source).alias("source"), F.inline(rows), "total_rows", "kept_rows")
-        .select("source", "column", "rule", "failing_rows", "total_rows", "kept_rows")
-    )
+    aggs = ["count(1) AS total_rows", f"count_if({rule.keep_sql()}) AS kept_rows"]
+    aggs += [f"count_if(NOT ({check})) AS fail_{i}" for i, (_, _, check) in enumerate(checks)]
+    totals = df.selectExpr(*aggs)
+    rows = ", ".join(f"struct({lit(c)} AS column, {lit(name)} AS rule, fail_{i} AS failing_rows)"
+                     for i, (c, name, _) in enumerate(checks))
+    return totals.selectExpr(f"{lit(rule.source)} AS source", f"inline(array({rows}))", "total_rows", "kept_rows")
 
 
 def rejected_rows(df: DataFrame, rule: CleaningRule) -> DataFrame:
     """Rows the cleaning drops, one row per failed check, tagged with the failing column."""
-    checks = rule.checks()
-    failed = F.filter(
-        F.array(*[F.when(~check, F.struct(F.lit(c).alias("column"), F.lit(name).alias("rule")))
-                  for c, name, check in checks]),
-        lambda x: x.isNotNull(),
-    )
+    failed = ", ".join(
+        f"CASE WHEN NOT ({check}) THEN struct({lit(c)} AS column, {lit(name)} AS rule) END"
+        for c, name, check in rule.checks())
     return (
-        df.where(~rule.keep())
-        .select(F.lit(rule.source).alias("source"), F.to_json(F.struct(*df.columns)).alias("row"),
-                F.explode(failed).alias("failed"))
-        .select("source", "failed.column", "failed.rule", "row")
+        df.where(f"NOT ({rule.keep_sql()})")
+        .selectExpr(f"{lit(rule.source)} AS source", "to_json(struct(*)) AS row",
+                    f"explode(filter(array({failed}), x -> x IS NOT NULL)) AS failed")
+        .selectExpr("source", "failed.column", "failed.rule", "row")
     )

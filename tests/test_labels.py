@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from courtflow.functions import labels
 from courtflow.functions.text import day_part, decimal_amount
@@ -69,7 +68,7 @@ CASES = {
 def test_label_rule(spark, rule):
     fn, kind, cases = CASES[rule]
     df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], f"i int, v {kind}")
-    got = {r.i: r.label for r in df.select("i", fn(F.col("v")).alias("label")).collect()}
+    got = {r.i: r.label for r in df.select("i", fn("v").alias("label")).collect()}
     for i, (value, want) in enumerate(cases):
         assert got[i] == want, f"{rule}({value!r}) gave {got[i]!r}, expected {want!r}"
 
