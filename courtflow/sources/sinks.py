@@ -24,6 +24,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtflow.functions.text import lit
 from courtflow.operators.cleaning import FULL, INCREMENTAL, check_mode
 from courtflow.sources.workspace import new_work_folder
 
@@ -97,7 +98,7 @@ class CatalogSink(ReportSink):
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = identifier(database)
-        where = f" LOCATION '{location}'" if location else ""
+        where = f" LOCATION {lit(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}{where}")
 
     def qualified(self, table: str) -> str:
@@ -129,7 +130,7 @@ class CatalogSink(ReportSink):
         if not self.exists(table):
             staged.limit(0).write.format("parquet").partitionBy(LOAD_DATE).saveAsTable(name)
         cols = [c for c in self.spark.table(name).columns if c != LOAD_DATE]
-        view = f"staged_{identifier(table)}"
+        view = f"staged_{self.database}_{identifier(table)}"
         staged.createOrReplaceTempView(view)
         select = ", ".join(f"`{c}`" for c in cols)
         self.spark.sql(

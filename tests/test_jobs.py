@@ -135,3 +135,12 @@ def test_reports_read_catalog_tables(spark, sf001):
     assert rows(devices.device_access_usertype(spark, catalog_location(db))) == rows(
         devices.device_access_usertype(spark, sf001))
     assert list(SCHEMAS["car_parking"].fieldNames()) == read_table(spark, catalog_location(db), "car_parking").columns
+
+
+def test_command_line_runs_one_job(spark, sf001):
+    from courtflow.__main__ import main
+
+    db = "cli_" + uuid.uuid4().hex[:8]
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tempfile.mkdtemp(prefix='cli-')}/{db}'")
+    assert main(["ic-card", "--data", sf001, "--database", db, "--run-date", "2024-02-15", "--mode", "full"]) == 0
+    assert rows(spark.table(f"{db}.ic_card_user_result")) == rows(cards.ic_card_user(spark, sf001))
