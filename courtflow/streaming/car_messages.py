@@ -14,8 +14,9 @@ Delivery is exactly once across restarts:
 * append-only outputs use Spark's file sink, whose commit log makes a
   replayed batch invisible;
 * update-mode results (counts, first deliveries) are written per micro-batch
-  into a changelog partitioned by batch id; a replayed batch overwrites its
-  own partition, and readers take each key's row from its latest batch.
+  into a ``Changelog`` partitioned by batch id; a replayed batch overwrites
+  its own partition, readers take each key's row from its latest batch, and
+  periodic snapshots keep reads bounded.
 
 Micro-batches fire every five seconds by default; ``available_now=True``
 consumes everything available and stops, which is how a backfill (or a
@@ -142,8 +143,74 @@ def daily_counts(messages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function writing each batch into its own ``batch_id`` partition (idempotent)."""
+SNAPSHOTS = "_snapshots"
+SNAPSHOT_UPTO = "upto"
+
+
+class Changelog:
+    """An update-mode result kept as per-batch partitions plus periodic snapshots.
+
+    Each micro-batch writes the rows it changed into partition
+    ``batch_id=<n>``; a replayed batch overwrites its own partition, so
+    delivery is exactly once.  Every ``compact_every`` batches the current
+    table (latest row per key) is written as snapshot ``_snapshots/upto=<n>``,
+    so a reader touches one snapshot and the batches after it, not the whole
+    history.  The snapshot folder is hidden from the batch partitions.
+    """
+
+    def __init__(self, path: str, keys: list[str], schema: T.StructType, compact_every: int = 100):
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.schema = schema
+        self.compact_every = compact_every
+
+    @property
+    def snapshots(self) -> str:
+        return f"{self.path}/{SNAPSHOTS}"
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """foreachBatch function: write this batch's rows, and a snapshot when one is due."""
+        (batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH_ID).parquet(self.path))
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            spark = batch.sparkSession
+            self.read(spark, upto=batch_id).write.mode("overwrite").parquet(
+                f"{self.snapshots}/{SNAPSHOT_UPTO}={batch_id}")
+
+    def _latest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
+        try:
+            snaps = spark.read.parquet(self.snapshots).select(SNAPSHOT_UPTO).distinct()
+        except AnalysisException:
+            return None
+        if upto is not None:
+            snaps = snaps.where(F.col(SNAPSHOT_UPTO) <= upto)
+        row = snaps.agg(F.max(SNAPSHOT_UPTO)).first()
+        return None if row is None else row[0]
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The current table: per key, the row of its latest batch (up to batch ``upto``)."""
+        cols = self.schema.fieldNames()
+        snap = self._latest_snapshot(spark, upto)
+        try:
+            log = spark.read.parquet(self.path)
+        except AnalysisException:
+            return spark.createDataFrame([], self.schema)
+        if snap is not None:
+            log = log.where(F.col(BATCH_ID) > snap)
+        if upto is not None:
+            log = log.where(F.col(BATCH_ID) <= upto)
+        log = log.select(*cols, BATCH_ID)
+        if snap is not None:
+            base = spark.read.parquet(f"{self.snapshots}/{SNAPSHOT_UPTO}={snap}")
+            log = base.select(*cols, F.lit(snap).cast("long").alias(BATCH_ID)).unionByName(log)
+        values = [c for c in cols if c not in self.keys]
+        latest = F.max_by(F.struct(*values), BATCH_ID).alias("row")
+        return log.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"row.{c}") for c in values])
+
+
+def batch_partitions_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function for append-only outputs: each batch into its own ``batch_id`` partition."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
@@ -153,17 +220,6 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The current table of a changelog: per key, the row of its latest batch."""
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = F.max_by(F.struct(*values), BATCH_ID).alias("row")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"row.{c}") for c in values])
-
-
 def start(df: DataFrame, checkpoint: str, *, path: str | None = None,
           batch_fn: Callable[[DataFrame, int], None] | None = None, output_mode: str = "append",
           available_now: bool = False, trigger_interval: str = TRIGGER_INTERVAL):
@@ -196,7 +252,7 @@ def parse_job(messages: DataFrame, events_out: str, quarantine_out: str, checkpo
               available_now: bool = False):
     """Parse payloads into gate events; unparsable messages go to a quarantine table."""
 
-    events_writer, quarantine_writer = changelog_writer(events_out), changelog_writer(quarantine_out)
+    events_writer, quarantine_writer = batch_partitions_writer(events_out), batch_partitions_writer(quarantine_out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = parsed(batch).persist()
@@ -209,15 +265,25 @@ def parse_job(messages: DataFrame, events_out: str, quarantine_out: str, checkpo
     return start(messages, checkpoint, batch_fn=write, available_now=available_now)
 
 
-def dedup_job(messages: DataFrame, output: str, checkpoint: str, available_now: bool = False):
+def first_delivery_log(output: str, compact_every: int = 100) -> Changelog:
+    return Changelog(output, ["key", "value"], FIRST_DELIVERY_SCHEMA, compact_every)
+
+
+def daily_count_log(output: str, compact_every: int = 100) -> Changelog:
+    return Changelog(output, ["courtid", "event_day", "event"], DAILY_COUNT_SCHEMA, compact_every)
+
+
+def dedup_job(messages: DataFrame, output: str, checkpoint: str, available_now: bool = False,
+              compact_every: int = 100):
     """Keep the first delivery of each payload; results update as earlier copies arrive."""
-    return start(first_deliveries(messages), checkpoint, batch_fn=changelog_writer(output),
+    return start(first_deliveries(messages), checkpoint, batch_fn=first_delivery_log(output, compact_every).write,
                  output_mode="update", available_now=available_now)
 
 
-def daily_counts_job(messages: DataFrame, output: str, checkpoint: str, available_now: bool = False):
+def daily_counts_job(messages: DataFrame, output: str, checkpoint: str, available_now: bool = False,
+                     compact_every: int = 100):
     """Per community, event day and direction, counts updated as (late) messages arrive."""
-    return start(daily_counts(messages), checkpoint, batch_fn=changelog_writer(output),
+    return start(daily_counts(messages), checkpoint, batch_fn=daily_count_log(output, compact_every).write,
                  output_mode="update", available_now=available_now)
 
 
@@ -225,7 +291,7 @@ def preview_job(messages: DataFrame, output: str, checkpoint: str, available_now
                 rows: int = PREVIEW_ROWS):
     """Print the first ``rows`` decoded messages of every micro-batch, and keep them in ``output``."""
 
-    keep = changelog_writer(output)
+    keep = batch_partitions_writer(output)
 
     def show(batch: DataFrame, batch_id: int) -> None:
         head = decoded(batch).orderBy("partition", "offset").limit(rows).persist()

@@ -39,14 +39,14 @@ def car_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """First delivery of each distinct (key, value)."""
     out, ckpt = _folders(spark, "stream-dedup")
     cm.run_until_caught_up(cm.dedup_job(cm.file_source(spark, data_dir), out, ckpt, available_now=True))
-    return cm.read_latest(spark, out, ["key", "value"], cm.FIRST_DELIVERY_SCHEMA)
+    return cm.first_delivery_log(out).read(spark)
 
 
 def car_stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate events per community, event day and direction, copies counted once."""
     out, ckpt = _folders(spark, "stream-counts")
     cm.run_until_caught_up(cm.daily_counts_job(cm.file_source(spark, data_dir), out, ckpt, available_now=True))
-    return cm.read_latest(spark, out, ["courtid", "event_day", "event"], cm.DAILY_COUNT_SCHEMA)
+    return cm.daily_count_log(out).read(spark)
 
 
 def car_message_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,11 +85,10 @@ def test_parse_and_quarantine(spark, odd):
 
 
 def test_first_delivery_and_daily_counts(spark, odd):
-    work = _run_in_two_goes(
-        spark, odd, lambda s, w, c: cm.dedup_job(s, os.path.join(w, "out"), c, available_now=True))
+    work = _run_in_two_goes(spark, odd, lambda s, w, c: cm.dedup_job(
+        s, os.path.join(w, "out"), c, available_now=True, compact_every=2))
     got = {(r.key, r.value): (r.timestamp, r.partition, r.offset)
-           for r in cm.read_latest(spark, os.path.join(work, "out"), ["key", "value"],
-                                   cm.FIRST_DELIVERY_SCHEMA).collect()}
+           for r in cm.first_delivery_log(os.path.join(work, "out")).read(spark).collect()}
     want = {}
     for m in _messages(odd):
         if m["value"] is None:
@@ -99,10 +98,11 @@ def test_first_delivery_and_daily_counts(spark, odd):
         want[k] = min(want.get(k, cand), cand)
     assert {k: (v[0].replace(tzinfo=None), v[1], v[2]) for k, v in got.items()} == want
 
-    work = _run_in_two_goes(
-        spark, odd, lambda s, w, c: cm.daily_counts_job(s, os.path.join(w, "out"), c, available_now=True))
-    got_counts = {(r.courtid, r.event_day, r.event): r.events for r in cm.read_latest(
-        spark, os.path.join(work, "out"), ["courtid", "event_day", "event"], cm.DAILY_COUNT_SCHEMA).collect()}
+    work = _run_in_two_goes(spark, odd, lambda s, w, c: cm.daily_counts_job(
+        s, os.path.join(w, "out"), c, available_now=True, compact_every=2))
+    assert os.path.isdir(os.path.join(work, "out", "_snapshots"))
+    got_counts = {(r.courtid, r.event_day, r.event): r.events
+                  for r in cm.daily_count_log(os.path.join(work, "out")).read(spark).collect()}
     want_counts = Counter()
     for key, value in {(m["key"], m["value"]) for m in _messages(odd)}:
         p = _payload(_text(value))
