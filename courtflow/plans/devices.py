@@ -169,6 +169,12 @@ def device_access_usertype_incremental(spark: SparkSession, data_dir: str, run_d
     return access_usertype(access_labelled(spark, data_dir, INCREMENTAL, run_date))
 
 
+def device_access_hour_band_incremental(spark: SparkSession, data_dir: str,
+                                        run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """One day's passages per device, hour band and community, as the daily increment loads them."""
+    return access_hour_band(access_labelled(spark, data_dir, INCREMENTAL, run_date))
+
+
 def device_access_devicetype_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily passages per device and community with estimated distinct counts."""
     return approx_count_distinct_rows(access_labelled(spark, data_dir), ("devicename", "updatetimeDay", "courtuuid"))
@@ -207,3 +213,7 @@ DEVICE_ACCESS_LABELLED_SQL = (
 DEVICE_AUTH_LABELLED_SQL = (
     f"SELECT rowkey, courtuuid, {sql_rules.user_type('usertype')} AS usertype, devicename, subdevicename, "
     f"credencetype FROM device_auth WHERE {sql_rules.AUTH_KEEP}")
+DEVICE_ACCESS_HOUR_BAND_INCREMENTAL_SQL = sql_rules.count_report(
+    "device_access", f"{_ACCESS_KEEP} AND {_AUTH_WINDOW}",
+    {"devicename": "devicename", "updatetimeLevel": sql_rules.access_band("updatetime"),
+     "updatetimeDay": _ACCESS_DAY, "courtuuid": "courtuuid"})

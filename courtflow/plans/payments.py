@@ -49,6 +49,11 @@ def payment_money_incremental(spark: SparkSession, data_dir: str, run_date: str
     return payments.payment_money(daily(spark, data_dir, INCREMENTAL, run_date))
 
 
+def payment_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments with no order and orders with no payment, counted per community or pay day."""
+    return payments.unmatched(records(spark, data_dir), orders(spark, data_dir))
+
+
 def label_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment order with its payment type name."""
     return orders(spark, data_dir).select(
@@ -104,3 +109,9 @@ PROVINCE_PAYMENT_SUMMARY_SQL = (
 LABEL_PAYMENT_TYPE_SQL = (
     f"SELECT out_trade_no, payment_type, {sql_rules.payment_type('payment_type')} AS payment_type_name "
     "FROM payment_order")
+PAYMENT_UNMATCHED_SQL = (
+    "SELECT 'payment_without_order' AS kind, CAST(NULL AS VARCHAR) AS court_uuid, "
+    f"{sql_rules.date_text('r.pay_time')} AS pay_date, COUNT(*) AS rows FROM payment_record r "
+    "WHERE NOT EXISTS (SELECT 1 FROM payment_order o WHERE o.out_trade_no = r.out_trade_no) GROUP BY 3 "
+    "UNION ALL SELECT 'order_without_payment', o.court_uuid, CAST(NULL AS VARCHAR), COUNT(*) FROM payment_order o "
+    "WHERE NOT EXISTS (SELECT 1 FROM payment_record r WHERE r.out_trade_no = o.out_trade_no) GROUP BY 2")
