@@ -11,6 +11,10 @@ Every sink offers three loads:
                     other days are left untouched, so a rerun of a day never
                     appends a second copy.
 
+Old rows leave a target through the target's own operations (``INSERT
+OVERWRITE`` of a catalog table, ``TRUNCATE``/``DELETE`` in a database, a new
+version of a Parquet folder table); no sink deletes files itself.
+
 A report is always computed before its target is touched: it is first
 written to a staging folder under the shared checkpoint folder, and only the
 staged rows are loaded.  A failing computation therefore leaves the old rows
@@ -23,6 +27,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from courtflow.functions.text import lit
 from courtflow.operators.cleaning import FULL, INCREMENTAL, check_mode
@@ -141,12 +146,17 @@ class CatalogSink(ReportSink):
 
 
 class ParquetSink(ReportSink):
-    """Report tables as folders of Parquet files under ``root`` (``root/<table>``).
+    """Report tables as folders of Parquet files under ``root`` (``root/<table>``), kept as versions.
 
-    Day slices are partition folders ``load_date=<day>``; a day is replaced by
-    overwriting exactly that partition folder.
+    A full load, or the replacement of a day slice, writes a complete new
+    version (``version=<n>``); appends add files to the latest version;
+    readers see the latest version only.  Earlier versions are never
+    rewritten or deleted, so a reader is never disturbed and a failed load
+    leaves the previous version current.
     """
 
+    VERSION = "version"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -154,19 +164,35 @@ class ParquetSink(ReportSink):
     def path(self, table: str) -> str:
         return f"{self.root}/{identifier(table)}"
 
+    def latest_version(self, table: str) -> int | None:
+        try:
+            versions = self.spark.read.parquet(self.path(table)).select(self.VERSION)
+        except AnalysisException:
+            return None
+        return versions.agg(F.max(self.VERSION)).first()[0]
+
+    def _version_path(self, table: str, version: int) -> str:
+        return f"{self.path(table)}/{self.VERSION}={version}"
+
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        version = self.latest_version(table)
+        if version is None:
+            raise LookupError(f"no report table {table!r} under {self.root}")
+        return self.spark.read.parquet(self._version_path(table, version))
 
     def _replace_all(self, table: str, staged: DataFrame) -> None:
-        staged.write.mode("overwrite").parquet(self.path(table))
+        staged.write.parquet(self._version_path(table, (self.latest_version(table) or 0) + 1))
 
     def _append(self, table: str, staged: DataFrame) -> None:
-        staged.write.mode("append").parquet(self.path(table))
+        staged.write.mode("append").parquet(self._version_path(table, self.latest_version(table) or 1))
 
     def _replace_day(self, table: str, staged: DataFrame, load_date: str) -> None:
-        day = day_literal(load_date)
-        part = f"{self.path(table)}/{LOAD_DATE}={day}"
-        staged.drop(LOAD_DATE).write.mode("overwrite").parquet(part)
+        current = self.latest_version(table)
+        rows = staged
+        if current is not None:
+            kept = self.read(table).where(F.col(LOAD_DATE) != F.lit(day_literal(load_date)))
+            rows = kept.unionByName(staged.select(*kept.columns))
+        rows.write.parquet(self._version_path(table, (current or 0) + 1))
 
 
 class JdbcSink(ReportSink):

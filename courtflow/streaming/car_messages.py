@@ -13,10 +13,11 @@ Delivery is exactly once across restarts:
 
 * append-only outputs use Spark's file sink, whose commit log makes a
   replayed batch invisible;
-* update-mode results (counts, first deliveries) are written per micro-batch
-  into a ``Changelog`` partitioned by batch id; a replayed batch overwrites
-  its own partition, readers take each key's row from its latest batch, and
-  periodic snapshots keep reads bounded.
+* other outputs are written per micro-batch as an ``AttemptLog``: each
+  attempt in its own folder, made visible by a commit marker, one committed
+  attempt read per batch; update-mode results (counts, first deliveries)
+  are a ``Changelog`` of such batches, read as each key's latest row, with
+  periodic snapshots keeping reads bounded.
 
 Micro-batches fire every five seconds by default; ``available_now=True``
 consumes everything available and stops, which is how a backfill (or a
@@ -25,6 +26,7 @@ test) runs the same job.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -143,19 +145,63 @@ def daily_counts(messages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+COMMITS = "_commits"
+ATTEMPT = "attempt"
 SNAPSHOTS = "_snapshots"
-SNAPSHOT_UPTO = "upto"
+
+
+class AttemptLog:
+    """Micro-batch outputs written once per attempt, made visible by a commit marker.
+
+    Batch ``n`` is written to a new folder ``batch_id=<n>/attempt=<id>`` and,
+    once that write has finished, a marker row (n, id) is appended to
+    ``_commits``.  A batch replayed after a failure writes a new attempt; the
+    reader takes exactly one committed attempt per batch.  Nothing is ever
+    overwritten or deleted, so exactly-once delivery does not depend on
+    removing earlier files.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        attempt = "a" + uuid.uuid4().hex
+        batch.write.parquet(f"{self.path}/{BATCH_ID}={batch_id}/{ATTEMPT}={attempt}")
+        marker = batch.sparkSession.createDataFrame([(batch_id, attempt)], f"{BATCH_ID} long, {ATTEMPT} string")
+        marker.write.mode("append").parquet(f"{self.path}/{COMMITS}")
+
+    def committed(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+        """One committed attempt per batch (the first by id), or None before the first commit."""
+        try:
+            marks = spark.read.parquet(f"{self.path}/{COMMITS}")
+        except AnalysisException:
+            return None
+        if upto is not None:
+            marks = marks.where(F.col(BATCH_ID) <= upto)
+        return marks.groupBy(BATCH_ID).agg(F.min(ATTEMPT).alias(ATTEMPT))
+
+    def read(self, spark: SparkSession, schema: T.StructType, upto: int | None = None) -> DataFrame:
+        """Committed rows of every batch (up to ``upto``), with their ``batch_id``."""
+        empty = spark.createDataFrame([], T.StructType(schema.fields + [T.StructField(BATCH_ID, T.LongType())]))
+        marks = self.committed(spark, upto)
+        if marks is None:
+            return empty
+        full = T.StructType(schema.fields + [T.StructField(BATCH_ID, T.LongType()),
+                                             T.StructField(ATTEMPT, T.StringType())])
+        try:
+            data = spark.read.schema(full).parquet(self.path)
+        except AnalysisException:
+            return empty
+        return data.join(marks, [BATCH_ID, ATTEMPT], "left_semi").select(*schema.fieldNames(), BATCH_ID)
 
 
 class Changelog:
-    """An update-mode result kept as per-batch partitions plus periodic snapshots.
-
-    Each micro-batch writes the rows it changed into partition
-    ``batch_id=<n>``; a replayed batch overwrites its own partition, so
-    delivery is exactly once.  Every ``compact_every`` batches the current
-    table (latest row per key) is written as snapshot ``_snapshots/upto=<n>``,
-    so a reader touches one snapshot and the batches after it, not the whole
-    history.  The snapshot folder is hidden from the batch partitions.
+    """An update-mode result kept as per-batch changes plus periodic snapshots.
+
+    Each micro-batch appends the rows it changed (an ``AttemptLog``); readers
+    take each key's row from its latest batch.  Every ``compact_every``
+    batches the current table is written as a snapshot, so a reader touches
+    one snapshot and the batches after it, not the whole history.
     """
 
     def __init__(self, path: str, keys: list[str], schema: T.StructType, compact_every: int = 100):
@@ -163,63 +209,29 @@ class Changelog:
         self.keys = list(keys)
         self.schema = schema
         self.compact_every = compact_every
-
-    @property
-    def snapshots(self) -> str:
-        return f"{self.path}/{SNAPSHOTS}"
+        self.changes = AttemptLog(self.path)
+        self.snapshots = AttemptLog(f"{self.path}/{SNAPSHOTS}")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch function: write this batch's rows, and a snapshot when one is due."""
-        (batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_ID).parquet(self.path))
+        """foreachBatch function: record this batch's changes, and a snapshot when one is due."""
+        self.changes.write(batch, batch_id)
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            spark = batch.sparkSession
-            self.read(spark, upto=batch_id).write.mode("overwrite").parquet(
-                f"{self.snapshots}/{SNAPSHOT_UPTO}={batch_id}")
-
-    def _latest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
-        try:
-            snaps = spark.read.parquet(self.snapshots).select(SNAPSHOT_UPTO).distinct()
-        except AnalysisException:
-            return None
-        if upto is not None:
-            snaps = snaps.where(F.col(SNAPSHOT_UPTO) <= upto)
-        row = snaps.agg(F.max(SNAPSHOT_UPTO)).first()
-        return None if row is None else row[0]
+            self.snapshots.write(self.read(batch.sparkSession, upto=batch_id), batch_id)
 
     def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """The current table: per key, the row of its latest batch (up to batch ``upto``)."""
         cols = self.schema.fieldNames()
-        snap = self._latest_snapshot(spark, upto)
-        try:
-            log = spark.read.parquet(self.path)
-        except AnalysisException:
-            return spark.createDataFrame([], self.schema)
-        if snap is not None:
-            log = log.where(F.col(BATCH_ID) > snap)
-        if upto is not None:
-            log = log.where(F.col(BATCH_ID) <= upto)
-        log = log.select(*cols, BATCH_ID)
+        snaps = self.snapshots.committed(spark, upto)
+        snap = None if snaps is None else snaps.agg(F.max(BATCH_ID)).first()[0]
+        log = self.changes.read(spark, self.schema, upto)
         if snap is not None:
-            base = spark.read.parquet(f"{self.snapshots}/{SNAPSHOT_UPTO}={snap}")
-            log = base.select(*cols, F.lit(snap).cast("long").alias(BATCH_ID)).unionByName(log)
+            base = self.snapshots.read(spark, self.schema, snap).where(F.col(BATCH_ID) == snap)
+            log = base.unionByName(log.where(F.col(BATCH_ID) > snap))
         values = [c for c in cols if c not in self.keys]
         latest = F.max_by(F.struct(*values), BATCH_ID).alias("row")
         return log.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"row.{c}") for c in values])
 
 
-def batch_partitions_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function for append-only outputs: each batch into its own ``batch_id`` partition."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_ID).parquet(path))
-
-    return write
-
-
 def start(df: DataFrame, checkpoint: str, *, path: str | None = None,
           batch_fn: Callable[[DataFrame, int], None] | None = None, output_mode: str = "append",
           available_now: bool = False, trigger_interval: str = TRIGGER_INTERVAL):
@@ -252,7 +264,7 @@ def parse_job(messages: DataFrame, events_out: str, quarantine_out: str, checkpo
               available_now: bool = False):
     """Parse payloads into gate events; unparsable messages go to a quarantine table."""
 
-    events_writer, quarantine_writer = batch_partitions_writer(events_out), batch_partitions_writer(quarantine_out)
+    events_writer, quarantine_writer = AttemptLog(events_out).write, AttemptLog(quarantine_out).write
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = parsed(batch).persist()
@@ -291,7 +303,7 @@ def preview_job(messages: DataFrame, output: str, checkpoint: str, available_now
                 rows: int = PREVIEW_ROWS):
     """Print the first ``rows`` decoded messages of every micro-batch, and keep them in ``output``."""
 
-    keep = batch_partitions_writer(output)
+    keep = AttemptLog(output).write
 
     def show(batch: DataFrame, batch_id: int) -> None:
         head = decoded(batch).orderBy("partition", "offset").limit(rows).persist()
@@ -319,6 +331,11 @@ GATE_EVENT_SCHEMA = T.StructType(
     + [T.StructField(f, T.StringType()) for f in PAYLOAD_FIELDS]
     + [T.StructField("timestamp", T.TimestampType())]
 )
+PREVIEW_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("key", T.StringType()), T.StructField("value", T.StringType()),
+    T.StructField("timestamp", T.TimestampType()),
+])
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
     T.StructField("raw", T.StringType()), T.StructField("timestamp", T.TimestampType()),

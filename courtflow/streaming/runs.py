@@ -32,7 +32,7 @@ def car_message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_folder(spark, "stream-parse")
     events, bad, ckpt = f"{root}/events", f"{root}/quarantine", f"{root}/checkpoint"
     cm.run_until_caught_up(cm.parse_job(cm.file_source(spark, data_dir), events, bad, ckpt, available_now=True))
-    return spark.read.schema(cm.GATE_EVENT_SCHEMA).parquet(events).select(*cm.GATE_EVENT_SCHEMA.fieldNames())
+    return cm.AttemptLog(events).read(spark, cm.GATE_EVENT_SCHEMA).select(*cm.GATE_EVENT_SCHEMA.fieldNames())
 
 
 def car_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def car_message_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The printed head of every micro-batch, as kept beside the console output."""
     out, ckpt = _folders(spark, "stream-preview")
     cm.run_until_caught_up(cm.preview_job(cm.file_source(spark, data_dir), out, ckpt, available_now=True))
-    return spark.read.parquet(out).select("batch_id", "partition", "offset", "key", "value", "timestamp")
+    return cm.AttemptLog(out).read(spark, cm.PREVIEW_SCHEMA).select(
+        "batch_id", "partition", "offset", "key", "value", "timestamp")
 
 
 def car_stream_stay_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,3 +144,21 @@ def test_command_line_runs_one_job(spark, sf001):
     spark.sql(f"CREATE DATABASE {db} LOCATION '{tempfile.mkdtemp(prefix='cli-')}/{db}'")
     assert main(["ic-card", "--data", sf001, "--database", db, "--run-date", "2024-02-15", "--mode", "full"]) == 0
     assert rows(spark.table(f"{db}.ic_card_user_result")) == rows(cards.ic_card_user(spark, sf001))
+
+
+def test_parquet_sink_versions_loads(spark, sf001):
+    sink = ParquetSink(spark, tempfile.mkdtemp(prefix="psink-"))
+    day1 = parking.stoptime(parking.labelled(spark, sf001, INCREMENTAL, "2024-02-15"))
+    day2 = parking.stoptime(parking.labelled(spark, sf001, INCREMENTAL, "2024-02-16"))
+    sink.write("stays", day1, INCREMENTAL, load_date="2024-02-14")
+    sink.write("stays", day2, INCREMENTAL, load_date="2024-02-15")
+    sink.write("stays", day1, INCREMENTAL, load_date="2024-02-14")
+    want = Counter({("2024-02-14", *r): n for r, n in rows(day1).items()})
+    want += Counter({("2024-02-15", *r): n for r, n in rows(day2).items()})
+    got = rows(sink.read("stays").select("load_date", "stopTimeLevel", "courtid", "countNum"))
+    assert got == want and sink.latest_version("stays") == 3
+    sink.write("full", day1, FULL)
+    sink.write("full", day2, INCREMENTAL)
+    assert rows(sink.read("full")) == rows(day1) + rows(day2)
+    sink.write("full", day2, FULL)
+    assert rows(sink.read("full")) == rows(day2)

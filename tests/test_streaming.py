@@ -70,8 +70,8 @@ def test_tail_delivers_each_message_once(spark, sf001):
 def test_parse_and_quarantine(spark, odd):
     work = _run_in_two_goes(spark, odd, lambda s, w, c: cm.parse_job(
         s, os.path.join(w, "events"), os.path.join(w, "bad"), c, available_now=True))
-    events = spark.read.parquet(os.path.join(work, "events"))
-    bad = spark.read.parquet(os.path.join(work, "bad"))
+    events = cm.AttemptLog(os.path.join(work, "events")).read(spark, cm.GATE_EVENT_SCHEMA)
+    bad = cm.AttemptLog(os.path.join(work, "bad")).read(spark, cm.QUARANTINE_SCHEMA)
     got = Counter((r.partition, r.offset, r.carnum, r.event) for r in events.collect())
     want, want_bad = Counter(), Counter()
     for m in _messages(odd):
@@ -84,6 +84,16 @@ def test_parse_and_quarantine(spark, odd):
     assert Counter((r.partition, r.offset) for r in bad.collect()) == want_bad
 
 
+def test_replayed_batch_is_read_once(spark):
+    log = cm.AttemptLog(tempfile.mkdtemp(prefix="attempts-"))
+    batch = spark.createDataFrame([("a", 1)], "k string, n int")
+    log.write(batch, 0)
+    log.write(batch, 0)
+    log.write(spark.createDataFrame([("b", 2)], "k string, n int"), 1)
+    got = Counter(tuple(r) for r in log.read(spark, batch.schema).collect())
+    assert got == Counter({("a", 1, 0): 1, ("b", 2, 1): 1})
+
+
 def test_first_delivery_and_daily_counts(spark, odd):
     work = _run_in_two_goes(spark, odd, lambda s, w, c: cm.dedup_job(
         s, os.path.join(w, "out"), c, available_now=True, compact_every=2))
