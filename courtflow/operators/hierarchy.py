@@ -19,14 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtflow.sources.workspace import new_work_folder
-
-
-def _materialise(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a round's result to the shared work folder and read it back (cuts lineage)."""
-    path = new_work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+from courtflow.sources.workspace import materialise as _materialise
 
 
 def parent_links(units: DataFrame, id_col: str = "uuid", parent_col: str = "parent_uuid") -> DataFrame:

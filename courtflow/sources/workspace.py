@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -37,3 +37,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new folder of the shared work area and read it back.
+
+    Cuts lineage (a lost executor repeats only the read) and lets several
+    consumers share one computation instead of each recomputing its shuffles.
+    """
+    path = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

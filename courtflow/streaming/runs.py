@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtflow.sources.tables import read_table
-from courtflow.sources.workspace import new_work_folder
+from courtflow.sources.workspace import materialise, new_work_folder
 from courtflow.streaming import car_messages as cm
 
 
@@ -60,4 +60,5 @@ def car_message_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def car_stream_stay_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays rebuilt from the topic: each entry with the plate's next exit at that community."""
     unique = cm.first_deliveries(read_table(spark, data_dir, "car_messages"))
-    return cm.stay_pairs(cm.gate_events(cm.parsed(unique)))
+    events = materialise(cm.gate_events(cm.parsed(unique)), "gate-events")
+    return cm.stay_pairs(events)
