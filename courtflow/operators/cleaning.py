@@ -137,13 +137,34 @@ def rejects(df: DataFrame, rule: CleaningRule) -> DataFrame:
 
 
 def rejected_rows(df: DataFrame, rule: CleaningRule) -> DataFrame:
-    """Rows the cleaning drops, one row per failed check, tagged with the failing column."""
+    """Rows the cleaning drops, one per dropped row: the row as JSON and the checks it failed."""
     failed = ", ".join(
         f"CASE WHEN NOT ({check}) THEN struct({lit(c)} AS column, {lit(name)} AS rule) END"
         for c, name, check in rule.checks())
     return (
         df.where(f"NOT ({rule.keep_sql()})")
         .selectExpr(f"{lit(rule.source)} AS source", "to_json(struct(*)) AS row",
-                    f"explode(filter(array({failed}), x -> x IS NOT NULL)) AS failed")
-        .selectExpr("source", "failed.column", "failed.rule", "row")
+                    f"filter(array({failed}), x -> x IS NOT NULL) AS failed")
+    )
+
+
+def rejects_from_quarantine(quarantine: DataFrame, rule: CleaningRule, total_rows: int) -> DataFrame:
+    """The audit counts of ``rejects``, derived from the dropped rows and the table's row count.
+
+    Only the (usually small) quarantine is aggregated, so auditing costs one
+    pass over the table, the one that writes the quarantine.
+    """
+    spark = quarantine.sparkSession
+    checks = spark.createDataFrame([(rule.source, c, name) for c, name, _ in rule.checks()],
+                                   "source string, column string, rule string")
+    mine = quarantine.where(F.col("source") == F.lit(rule.source))
+    failing = (mine.selectExpr("source", "inline(failed)").groupBy("source", "column", "rule")
+               .agg(F.count(F.lit(1)).alias("failing_rows")))
+    dropped = mine.groupBy("source").agg(F.count(F.lit(1)).alias("dropped"))
+    return (
+        checks.join(failing, ["source", "column", "rule"], "left").join(dropped, "source", "left")
+        .select("source", "column", "rule",
+                F.coalesce("failing_rows", F.lit(0)).cast("bigint").alias("failing_rows"),
+                F.lit(total_rows).cast("bigint").alias("total_rows"),
+                (F.lit(total_rows) - F.coalesce("dropped", F.lit(0))).cast("bigint").alias("kept_rows"))
     )

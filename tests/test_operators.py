@@ -116,3 +116,15 @@ def test_payment_pairs_multiply_and_money_rounds_half_away_from_zero(spark):
     assert str(money[("c1", "临时停车")]) == "-0.01"
     assert money[("c2", None)] is None and money[("c2", "月保停车")] is None
     assert payments.join_detail(records, orders).count() == 7
+
+
+def test_audit_from_quarantine_equals_direct_counts(spark, odd):
+    from courtflow.operators.cleaning import RULES, rejected_rows, rejects, rejects_from_quarantine
+    from courtflow.sources.tables import read_table
+
+    for source, rule in RULES.items():
+        table = read_table(spark, odd, source)
+        dropped = rejected_rows(table, rule)
+        direct = Counter(tuple(r) for r in rejects(table, rule).collect())
+        derived = Counter(tuple(r) for r in rejects_from_quarantine(dropped, rule, table.count()).collect())
+        assert derived == direct, source
