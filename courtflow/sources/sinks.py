@@ -199,10 +199,11 @@ class JdbcSink(ReportSink):
     """Report tables in a relational database reached over JDBC.
 
     ``options`` carry the URL, driver and credentials and always come from
-    the caller.  A full load clears the table then appends, so the table
-    definition is kept: ``clear="truncate"`` uses Spark's truncating
-    overwrite, ``clear="delete"`` runs ``DELETE FROM`` for accounts that may
-    not truncate.  ``batchsize`` and ``numPartitions`` bound the writers.
+    the caller.  A full load clears the table with a statement, then
+    appends, so the table definition is always kept (a dropping overwrite is
+    never used): ``clear="truncate"`` runs ``TRUNCATE TABLE``, ``clear="delete"``
+    runs ``DELETE FROM`` for accounts that may not truncate.  ``batchsize``
+    in the options and ``write_partitions`` bound the writers.
     """
 
     def __init__(self, spark: SparkSession, options: dict[str, str], clear: str = "truncate",
@@ -245,11 +246,9 @@ class JdbcSink(ReportSink):
             conn.close()
 
     def _replace_all(self, table: str, staged: DataFrame) -> None:
-        if self.clear == "truncate":
-            self._writer(table, staged).mode("overwrite").option("truncate", "true").save()
-        else:
-            self.execute(f"DELETE FROM {identifier(table)}")
-            self._writer(table, staged).mode("append").save()
+        verb = "TRUNCATE TABLE" if self.clear == "truncate" else "DELETE FROM"
+        self.execute(f"{verb} {identifier(table)}")
+        self._writer(table, staged).mode("append").save()
 
     def _append(self, table: str, staged: DataFrame) -> None:
         self._writer(table, staged).mode("append").save()

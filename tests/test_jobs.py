@@ -46,15 +46,18 @@ def test_full_refresh_replaces_and_incremental_appends(spark, sf001):
     assert sink.read("ic_card_status_result").columns == ["cardtype", "cardstatustext", "courtid", "countNum"]
 
 
-def test_jdbc_delete_refresh_keeps_definition_and_chinese_text(spark, sf001):
-    sink = JdbcSink(spark, derby(), clear="delete")
+@pytest.mark.parametrize("clear", ["delete", "truncate"])
+def test_jdbc_refresh_keeps_definition_and_chinese_text(spark, sf001, clear):
+    sink = JdbcSink(spark, derby(), clear=clear)
     old = cards.card_status(cards.cleaned(spark, sf001, INCREMENTAL, "2024-02-15"))
     old.write.format("jdbc").options(**sink.options).option("dbtable", "status").save()
+    sink.execute('ALTER TABLE status ADD COLUMN "note" VARCHAR(20) DEFAULT \'kept\'')
     new = cards.ic_card_status(spark, sf001)
     assert sink.write("status", new, FULL) == new.count()
     back = sink.read("status")
+    assert back.columns == ["cardtype", "cardstatustext", "courtid", "countNum", "note"]
     assert rows(back.select(*new.columns)) == rows(new)
-    assert [f.dataType.simpleString() for f in back.schema][-1] == "bigint"
+    assert [f.dataType.simpleString() for f in back.schema][3] == "bigint"
 
 
 def test_failed_clear_raises_and_failed_compute_keeps_old_rows(spark, sf001):
