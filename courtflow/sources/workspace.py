@@ -28,9 +28,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; a cluster run needs a shared folder for checkpoints"
         )
-    local = tempfile.mkdtemp(prefix="courtflow-ckpt-")
-    sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="courtflow-ckpt-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
