@@ -128,3 +128,26 @@ def test_audit_from_quarantine_equals_direct_counts(spark, odd):
         direct = Counter(tuple(r) for r in rejects(table, rule).collect())
         derived = Counter(tuple(r) for r in rejects_from_quarantine(dropped, rule, table.count()).collect())
         assert derived == direct, source
+
+
+def test_usage_clusters_assign_each_community_to_its_nearest_centre(spark, sf001):
+    import numpy as np
+
+    from courtflow.plans import analytics
+
+    activity = analytics.court_daily_activity(spark, sf001).collect()
+    profiles = {}
+    for r in activity:
+        profiles.setdefault(r.court_uuid, []).append((r.passages, r.exits, r.payments))
+    want = {c: np.mean(np.array(v, dtype=float), axis=0) for c, v in profiles.items()}
+    out = analytics.court_usage_clusters(spark, sf001, k=3).collect()
+    assert sorted(r.court_uuid for r in out) == sorted(want)
+    feats = np.array([[r.avg_passages, r.avg_exits, r.avg_payments] for r in out])
+    assert np.allclose(feats, np.array([want[r.court_uuid] for r in out]))
+    assert {r.cluster for r in out} <= {0, 1, 2}
+    scaled = (feats - feats.mean(axis=0)) / feats.std(axis=0, ddof=1)
+    labels = np.array([r.cluster for r in out])
+    centres = {k: scaled[labels == k].mean(axis=0) for k in set(labels)}
+    for x, k in zip(scaled, labels):
+        nearest = min(centres, key=lambda c: np.sum((x - centres[c]) ** 2))
+        assert np.isclose(np.sum((x - centres[k]) ** 2), np.sum((x - centres[nearest]) ** 2))

@@ -150,3 +150,36 @@ def test_stay_pairs_match_a_sorted_walk(spark, sf001):
     assert got == want
 
 
+
+
+def test_preview_keeps_the_first_ten_of_every_batch(spark, sf001):
+    staging, files = _split_topic(sf001, 3)
+    work = tempfile.mkdtemp(prefix="preview-")
+    cm.run_until_caught_up(cm.preview_job(cm.file_source(spark, staging, "*.parquet", 1),
+                                          os.path.join(work, "out"), os.path.join(work, "ckpt"), available_now=True))
+    got = cm.AttemptLog(os.path.join(work, "out")).read(spark, cm.PREVIEW_SCHEMA)
+    per_batch = {}
+    for r in got.collect():
+        per_batch.setdefault(r.batch_id, set()).add((r.partition, r.offset))
+    want = []
+    for f in files:
+        table = pq.read_table(f).to_pylist()
+        want.append(set(sorted((m["partition"], m["offset"]) for m in table)[:10]))
+    assert sorted(map(sorted, per_batch.values())) == sorted(map(sorted, want))
+
+
+def test_five_second_trigger_then_resume(spark, sf001):
+    staging, files = _split_topic(sf001, 2)
+    source = tempfile.mkdtemp(prefix="topic-src-")
+    os.link(files[0], os.path.join(source, os.path.basename(files[0])))
+    work = tempfile.mkdtemp(prefix="tail-")
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    query = cm.tail_job(cm.file_source(spark, source, "*.parquet"), out, ckpt)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    os.link(files[1], os.path.join(source, os.path.basename(files[1])))
+    cm.run_until_caught_up(cm.tail_job(cm.file_source(spark, source, "*.parquet"), out, ckpt, available_now=True))
+    got = Counter((r.partition, r.offset) for r in spark.read.parquet(out).collect())
+    assert got == Counter((m["partition"], m["offset"]) for m in _messages(sf001))
