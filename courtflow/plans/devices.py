@@ -9,7 +9,7 @@ from courtflow.functions import labels
 from courtflow.operators.aggregates import approx_count_distinct_rows, count_distinct_rows
 from courtflow.operators.cleaning import DEVICE_ACCESS, DEVICE_AUTH, FULL, INCREMENTAL, clean, previous_day
 from courtflow.plans import DEFAULT_RUN_DATE, sql_rules
-from courtflow.sources.tables import read_table
+from courtflow.sources.tables import Location, read_table
 
 # ---------------------------------------------------------------------------
 # Device permissions
@@ -24,7 +24,7 @@ def label_auth(rows: DataFrame) -> DataFrame:
     )
 
 
-def auth_labelled(spark: SparkSession, data_dir: str, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def auth_labelled(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     return label_auth(clean(read_table(spark, data_dir, "device_auth"), DEVICE_AUTH, mode, run_date))
 
 
@@ -66,27 +66,27 @@ def credential_label(detail: DataFrame) -> DataFrame:
     )
 
 
-def device_auth_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_auth_labelled(spark: SparkSession, data_dir: Location) -> DataFrame:
     return auth_labelled(spark, data_dir)
 
 
-def device_auth_usertype(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_auth_usertype(spark: SparkSession, data_dir: Location) -> DataFrame:
     return auth_usertype(auth_labelled(spark, data_dir))
 
 
-def device_auth_devicetype(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_auth_devicetype(spark: SparkSession, data_dir: Location) -> DataFrame:
     return auth_devicetype(auth_labelled(spark, data_dir))
 
 
-def device_auth_credencetype(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_auth_credencetype(spark: SparkSession, data_dir: Location) -> DataFrame:
     return auth_credencetype(auth_labelled(spark, data_dir))
 
 
-def device_auth_usertype_incremental(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def device_auth_usertype_incremental(spark: SparkSession, data_dir: Location, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     return auth_usertype(auth_labelled(spark, data_dir, INCREMENTAL, run_date))
 
 
-def device_auth_credential_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_auth_credential_label(spark: SparkSession, data_dir: Location) -> DataFrame:
     return credential_label(auth_labelled(spark, data_dir))
 
 
@@ -107,7 +107,7 @@ def label_access(rows: DataFrame) -> DataFrame:
     )
 
 
-def access_labelled(spark: SparkSession, data_dir: str, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def access_labelled(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     return label_access(clean(read_table(spark, data_dir, "device_access"), DEVICE_ACCESS, mode, run_date))
 
 
@@ -141,41 +141,41 @@ ACCESS_REPORTS = {
 }
 
 
-def device_access_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_access_labelled(spark: SparkSession, data_dir: Location) -> DataFrame:
     return access_labelled(spark, data_dir)
 
 
-def device_access_usertype(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_access_usertype(spark: SparkSession, data_dir: Location) -> DataFrame:
     return access_usertype(access_labelled(spark, data_dir))
 
 
-def device_access_devicetype(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_access_devicetype(spark: SparkSession, data_dir: Location) -> DataFrame:
     return access_devicetype(access_labelled(spark, data_dir))
 
 
-def device_access_description(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_access_description(spark: SparkSession, data_dir: Location) -> DataFrame:
     return access_description(access_labelled(spark, data_dir))
 
 
-def device_access_updatetime(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_access_updatetime(spark: SparkSession, data_dir: Location) -> DataFrame:
     return access_updatetime(access_labelled(spark, data_dir))
 
 
-def device_access_hour_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_access_hour_band(spark: SparkSession, data_dir: Location) -> DataFrame:
     return access_hour_band(access_labelled(spark, data_dir))
 
 
-def device_access_usertype_incremental(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def device_access_usertype_incremental(spark: SparkSession, data_dir: Location, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     return access_usertype(access_labelled(spark, data_dir, INCREMENTAL, run_date))
 
 
-def device_access_hour_band_incremental(spark: SparkSession, data_dir: str,
+def device_access_hour_band_incremental(spark: SparkSession, data_dir: Location,
                                         run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """One day's passages per device, hour band and community, as the daily increment loads them."""
     return access_hour_band(access_labelled(spark, data_dir, INCREMENTAL, run_date))
 
 
-def device_access_devicetype_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_access_devicetype_approx(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Daily passages per device and community with estimated distinct counts."""
     return approx_count_distinct_rows(access_labelled(spark, data_dir), ("devicename", "updatetimeDay", "courtuuid"))
 

@@ -9,14 +9,14 @@ from courtflow.functions import labels
 from courtflow.functions.text import date_text
 from courtflow.operators.cleaning import FULL, INCREMENTAL, check_mode, on_day, previous_day
 from courtflow.plans import DEFAULT_RUN_DATE, sql_rules
-from courtflow.sources.tables import read_table
+from courtflow.sources.tables import Location, read_table
 
 COURT_COLUMNS = ("uuid", "name", "province", "city", "district", "update_time")
 ORG_COLUMNS = ("uuid", "name", "parent_uuid", "description", "court_uuid", "court_name", "org_type", "update_time")
 KEPT_ORG_FLAG = 1
 
 
-def courts(spark: SparkSession, data_dir: str, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def courts(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     df = read_table(spark, data_dir, "base_court")
     if check_mode(mode) == INCREMENTAL:
         df = df.where(on_day("update_time", previous_day(run_date)))
@@ -31,7 +31,7 @@ def court_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def orgs(spark: SparkSession, data_dir: str, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def orgs(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Kept organisation units (delete_flag = 1); incremental runs also need a change on the day before."""
     cond = F.col("delete_flag") == KEPT_ORG_FLAG
     if check_mode(mode) == INCREMENTAL:
@@ -47,30 +47,30 @@ def org_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def court_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def court_dimension(spark: SparkSession, data_dir: Location) -> DataFrame:
     return court_rows(courts(spark, data_dir))
 
 
-def court_dimension_incremental(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def court_dimension_incremental(spark: SparkSession, data_dir: Location, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     return court_rows(courts(spark, data_dir, INCREMENTAL, run_date))
 
 
-def org_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_dimension(spark: SparkSession, data_dir: Location) -> DataFrame:
     return org_rows(orgs(spark, data_dir))
 
 
-def org_dimension_incremental(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def org_dimension_incremental(spark: SparkSession, data_dir: Location, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     return org_rows(orgs(spark, data_dir, INCREMENTAL, run_date))
 
 
-def label_province(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_province(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Every community with its normalised province name."""
     return read_table(spark, data_dir, "base_court").select(
         "uuid", "province", labels.province("province").alias("province_label")
     )
 
 
-def label_org_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_org_type(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Every organisation unit, whatever its delete flag, with its level name."""
     return read_table(spark, data_dir, "erp_org").select(
         "uuid", "org_type", labels.org_type("org_type").alias("org_type_label")

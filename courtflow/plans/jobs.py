@@ -23,6 +23,7 @@ from courtflow.operators.payments import payment_money, payment_times
 from courtflow.plans import DEFAULT_RUN_DATE, cards, devices, dimensions, parking
 from courtflow.plans import payments as payment_plans
 from courtflow.sources.sinks import CatalogSink, ReportSink
+from courtflow.sources.tables import Location
 from courtflow.sources.workspace import new_work_folder
 
 RESULT_SUFFIX = "_result"
@@ -80,7 +81,7 @@ def _result(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
-def ic_card_job(spark: SparkSession, data_dir: str, sink: ReportSink | None = None, mode: str = FULL,
+def ic_card_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None, mode: str = FULL,
                 run_date: str = DEFAULT_RUN_DATE, day_slices: bool = False) -> DataFrame:
     """Card counts by holder type and by card status."""
     sink = sink or fresh_sink(spark)
@@ -89,7 +90,7 @@ def ic_card_job(spark: SparkSession, data_dir: str, sink: ReportSink | None = No
     return _result(spark, _run_shared(detail, reports, sink, mode, run_date, day_slices))
 
 
-def car_parking_job(spark: SparkSession, data_dir: str, sink: ReportSink | None = None, mode: str = FULL,
+def car_parking_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None, mode: str = FULL,
                     run_date: str = DEFAULT_RUN_DATE, day_slices: bool = False) -> DataFrame:
     """Six parking reports from one labelled detail."""
     sink = sink or fresh_sink(spark)
@@ -97,7 +98,7 @@ def car_parking_job(spark: SparkSession, data_dir: str, sink: ReportSink | None
     return _result(spark, _run_shared(detail, parking.REPORTS, sink, mode, run_date, day_slices))
 
 
-def device_auth_job(spark: SparkSession, data_dir: str, sink: ReportSink | None = None, mode: str = FULL,
+def device_auth_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None, mode: str = FULL,
                     run_date: str = DEFAULT_RUN_DATE, day_slices: bool = False) -> DataFrame:
     """Permission counts by person type, device list and credential list."""
     sink = sink or fresh_sink(spark)
@@ -105,7 +106,7 @@ def device_auth_job(spark: SparkSession, data_dir: str, sink: ReportSink | None
     return _result(spark, _run_shared(detail, devices.AUTH_REPORTS, sink, mode, run_date, day_slices))
 
 
-def device_access_job(spark: SparkSession, data_dir: str, sink: ReportSink | None = None, mode: str = FULL,
+def device_access_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None, mode: str = FULL,
                       run_date: str = DEFAULT_RUN_DATE, day_slices: bool = False) -> DataFrame:
     """Four daily passage reports from one labelled detail."""
     sink = sink or fresh_sink(spark)
@@ -113,7 +114,7 @@ def device_access_job(spark: SparkSession, data_dir: str, sink: ReportSink | Non
     return _result(spark, _run_shared(detail, devices.ACCESS_REPORTS, sink, mode, run_date, day_slices))
 
 
-def payment_job(spark: SparkSession, data_dir: str, sink: ReportSink | None = None, mode: str = FULL,
+def payment_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None, mode: str = FULL,
                 run_date: str = DEFAULT_RUN_DATE, day_slices: bool = False) -> DataFrame:
     """Daily payment counts and amounts: one join and one aggregate feed both reports."""
     sink = sink or fresh_sink(spark)
@@ -122,7 +123,7 @@ def payment_job(spark: SparkSession, data_dir: str, sink: ReportSink | None = No
     return _result(spark, _run_shared(daily, reports, sink, mode, run_date, day_slices))
 
 
-def court_dimension_job(spark: SparkSession, data_dir: str, sink: ReportSink | None = None, mode: str = FULL,
+def court_dimension_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None, mode: str = FULL,
                         run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """The community list; incremental loads append the day's changed rows as a change log."""
     sink = sink or fresh_sink(spark)
@@ -130,7 +131,7 @@ def court_dimension_job(spark: SparkSession, data_dir: str, sink: ReportSink | N
     return _result(spark, _publish(sink, {"base_court": lambda: rows}, mode, None))
 
 
-def org_dimension_job(spark: SparkSession, data_dir: str, sink: ReportSink | None = None, mode: str = FULL,
+def org_dimension_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None, mode: str = FULL,
                       run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Kept organisation units with level labels."""
     sink = sink or fresh_sink(spark)
@@ -143,7 +144,7 @@ def choose_mode(run_date: str, go_live: str = DEFAULT_GO_LIVE) -> str:
     return INCREMENTAL if run_date > go_live else FULL
 
 
-def daily_refresh(spark: SparkSession, data_dir: str, sink: ReportSink | None = None, run_date: str = DEFAULT_RUN_DATE,
+def daily_refresh(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None, run_date: str = DEFAULT_RUN_DATE,
                   go_live: str = DEFAULT_GO_LIVE, mode: str | None = None,
                   include_device_auth: bool = False) -> DataFrame:
     """Run the daily jobs in order with one mode and run date; stop and report on a failure."""
@@ -164,7 +165,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, sink: ReportSink | None =
     return spark.createDataFrame(written, "target string, row_count bigint, mode string")
 
 
-def rerun_day_replace(spark: SparkSession, data_dir: str, sink: ReportSink | None = None,
+def rerun_day_replace(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None,
                       run_dates: tuple[str, ...] = ("2024-02-15", "2024-02-15", "2024-02-16")) -> DataFrame:
     """Run the parking job as day slices for ``run_dates`` (a day may repeat); return the stay report.
 

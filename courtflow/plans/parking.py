@@ -13,7 +13,7 @@ from courtflow.functions import labels
 from courtflow.operators.aggregates import approx_count_distinct_rows, count_distinct_rows, sum_amounts
 from courtflow.operators.cleaning import CAR_PARKING, FULL, INCREMENTAL, clean, previous_day
 from courtflow.plans import DEFAULT_RUN_DATE, sql_rules
-from courtflow.sources.tables import read_table
+from courtflow.sources.tables import Location, read_table
 
 LABELLED_COLUMNS = (
     "rowkey", "carnum", "car_energy", "car_sub_energy", "stopTimeLevel", "intimeLevel", "outtime",
@@ -34,7 +34,7 @@ def label(stays: DataFrame) -> DataFrame:
     )
 
 
-def labelled(spark: SparkSession, data_dir: str, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def labelled(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """The shared input of all parking reports."""
     return label(clean(read_table(spark, data_dir, "car_parking"), CAR_PARKING, mode, run_date))
 
@@ -114,51 +114,51 @@ def new_energy_share(detail: DataFrame) -> DataFrame:
     )
 
 
-def car_parking_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+def car_parking_labelled(spark: SparkSession, data_dir: Location) -> DataFrame:
     return labelled(spark, data_dir)
 
 
-def car_parking_stoptime(spark: SparkSession, data_dir: str) -> DataFrame:
+def car_parking_stoptime(spark: SparkSession, data_dir: Location) -> DataFrame:
     return stoptime(labelled(spark, data_dir))
 
 
-def car_parking_intime(spark: SparkSession, data_dir: str) -> DataFrame:
+def car_parking_intime(spark: SparkSession, data_dir: Location) -> DataFrame:
     return intime(labelled(spark, data_dir))
 
 
-def car_parking_exitmode(spark: SparkSession, data_dir: str) -> DataFrame:
+def car_parking_exitmode(spark: SparkSession, data_dir: Location) -> DataFrame:
     return exitmode(labelled(spark, data_dir))
 
 
-def car_parking_parkingtype(spark: SparkSession, data_dir: str) -> DataFrame:
+def car_parking_parkingtype(spark: SparkSession, data_dir: Location) -> DataFrame:
     return parkingtype(labelled(spark, data_dir))
 
 
-def car_parking_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+def car_parking_pay(spark: SparkSession, data_dir: Location) -> DataFrame:
     return pay(labelled(spark, data_dir))
 
 
-def car_parking_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+def car_parking_energy(spark: SparkSession, data_dir: Location) -> DataFrame:
     return energy(labelled(spark, data_dir))
 
 
-def car_parking_energy_incremental(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def car_parking_energy_incremental(spark: SparkSession, data_dir: Location, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     return energy(labelled(spark, data_dir, INCREMENTAL, run_date))
 
 
-def car_parking_pay_incremental(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def car_parking_pay_incremental(spark: SparkSession, data_dir: Location, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     return pay(labelled(spark, data_dir, INCREMENTAL, run_date))
 
 
-def car_parking_daily_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+def car_parking_daily_vehicles(spark: SparkSession, data_dir: Location) -> DataFrame:
     return daily_vehicles(labelled(spark, data_dir))
 
 
-def car_parking_daily_vehicles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def car_parking_daily_vehicles_approx(spark: SparkSession, data_dir: Location) -> DataFrame:
     return daily_vehicles_approx(labelled(spark, data_dir))
 
 
-def new_energy_share_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_energy_share_by_court(spark: SparkSession, data_dir: Location) -> DataFrame:
     return new_energy_share(labelled(spark, data_dir))
 
 

@@ -9,10 +9,10 @@ from courtflow.functions import labels
 from courtflow.operators import payments
 from courtflow.operators.cleaning import FULL, INCREMENTAL, check_mode, on_day, previous_day
 from courtflow.plans import DEFAULT_RUN_DATE, sql_rules
-from courtflow.sources.tables import read_table
+from courtflow.sources.tables import Location, read_table
 
 
-def records(spark: SparkSession, data_dir: str, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def records(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Payment records; an incremental run keeps the payments made on the day before ``run_date``."""
     df = read_table(spark, data_dir, "payment_record")
     if check_mode(mode) == INCREMENTAL:
@@ -20,41 +20,41 @@ def records(spark: SparkSession, data_dir: str, mode: str = FULL, run_date: str
     return df
 
 
-def orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders(spark: SparkSession, data_dir: Location) -> DataFrame:
     return read_table(spark, data_dir, "payment_order")
 
 
-def daily(spark: SparkSession, data_dir: str, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def daily(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Joined payments per day, community and raw payment code (both measures)."""
     return payments.daily_payments(records(spark, data_dir, mode, run_date), orders(spark, data_dir))
 
 
-def payment_join_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_join_detail(spark: SparkSession, data_dir: Location) -> DataFrame:
     return payments.join_detail(records(spark, data_dir), orders(spark, data_dir))
 
 
-def payment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_times(spark: SparkSession, data_dir: Location) -> DataFrame:
     return payments.payment_times(daily(spark, data_dir))
 
 
-def payment_money(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_money(spark: SparkSession, data_dir: Location) -> DataFrame:
     return payments.payment_money(daily(spark, data_dir))
 
 
-def payment_times_incremental(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def payment_times_incremental(spark: SparkSession, data_dir: Location, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     return payments.payment_times(daily(spark, data_dir, INCREMENTAL, run_date))
 
 
-def payment_money_incremental(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def payment_money_incremental(spark: SparkSession, data_dir: Location, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     return payments.payment_money(daily(spark, data_dir, INCREMENTAL, run_date))
 
 
-def payment_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_unmatched(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Payments with no order and orders with no payment, counted per community or pay day."""
     return payments.unmatched(records(spark, data_dir), orders(spark, data_dir))
 
 
-def label_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_payment_type(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Every payment order with its payment type name."""
     return orders(spark, data_dir).select(
         "out_trade_no", "payment_type", labels.payment_type("payment_type").alias("payment_type_name")
@@ -80,7 +80,7 @@ def province_summary(daily_payments: DataFrame, courts: DataFrame) -> DataFrame:
     )
 
 
-def province_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def province_payment_summary(spark: SparkSession, data_dir: Location) -> DataFrame:
     return province_summary(daily(spark, data_dir), read_table(spark, data_dir, "base_court"))
 
 

@@ -6,14 +6,18 @@ it names (Parquet column pruning) while filters reach the scan.
 
 Event tables keep every value as text, the way the source stores them.
 
-A data location is either a folder of Parquet files (``<dir>/<table>.parquet``)
-or a catalog database written ``catalog:<db>``, whose tables are read as
-``<db>.<table>`` (warehouse tables, Hive-backed when deployed).  Both give the
-same columns in the same order, so every report runs on either.
+A data location is a folder of Parquet files (``<dir>/<table>.parquet``), a
+catalog database written ``catalog:<db>`` whose tables are read as
+``<db>.<table>`` (warehouse tables, Hive-backed when deployed), or a
+``TableSource`` object such as ``sources.jdbc.JdbcTables`` for relations in a
+remote database.  All give the same columns in the same order, so every
+report runs on any of them.
 """
 
 from __future__ import annotations
 
+from typing import Protocol, Union
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -85,13 +89,29 @@ def table_path(data_dir: str, name: str) -> str:
 CATALOG_PREFIX = "catalog:"
 
 
+class TableSource(Protocol):
+    """Anything that reads an input table by name, with its declared columns."""
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame: ...
+
+
+Location = Union[str, TableSource]
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """The declared columns of table ``name``, in order and with declared types."""
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name]])
+
+
 def catalog_location(database: str) -> str:
     """The data location naming catalog database ``database``."""
     return CATALOG_PREFIX + database
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from a Parquet folder or a ``catalog:<db>`` location with its declared schema."""
+def read_table(spark: SparkSession, data_dir: Location, name: str) -> DataFrame:
+    """Read table ``name`` from a Parquet folder, a ``catalog:<db>`` location or a ``TableSource``."""
+    if not isinstance(data_dir, str):
+        return data_dir.read(spark, name)
     if data_dir.startswith(CATALOG_PREFIX):
         return read_catalog_table(spark, f"{data_dir[len(CATALOG_PREFIX):]}.{name}", name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
@@ -103,6 +123,4 @@ def read_catalog_table(spark: SparkSession, qualified_name: str, schema_name: st
     The column list doubles as the projection, so pruning and pushed
     filters still apply; a type differing from the declaration is cast.
     """
-    return spark.table(qualified_name).select(
-        *[spark.table(qualified_name)[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[schema_name]]
-    )
+    return conform(spark.table(qualified_name), schema_name)
