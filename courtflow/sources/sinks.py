@@ -224,7 +224,12 @@ class JdbcSink(ReportSink):
         return staged.write.format("jdbc").options(**self.options).option("dbtable", identifier(table))
 
     def execute(self, statement: str, *params) -> int:
-        """Run one data-changing statement on the target database; errors are raised."""
+        """Run one data-changing statement on the target database; errors are raised.
+
+        Spark's JDBC source reads and appends but runs no other statements, so
+        the statement goes through the JVM's JDBC driver manager in the driver
+        process, with the same driver and options Spark uses for the writes.
+        """
         jvm = self.spark.sparkContext._gateway.jvm
         props = jvm.java.util.Properties()
         for k, v in self.options.items():
