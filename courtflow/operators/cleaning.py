@@ -148,23 +148,27 @@ def rejected_rows(df: DataFrame, rule: CleaningRule) -> DataFrame:
     )
 
 
-def rejects_from_quarantine(quarantine: DataFrame, rule: CleaningRule, total_rows: int) -> DataFrame:
-    """The audit counts of ``rejects``, derived from the dropped rows and the table's row count.
+def audit_counts(quarantine: DataFrame, rules: list[CleaningRule], totals: DataFrame) -> DataFrame:
+    """The audit counts of ``rejects`` for several tables, from their dropped rows and row counts.
 
-    Only the (usually small) quarantine is aggregated, so auditing costs one
-    pass over the table, the one that writes the quarantine.
+    ``quarantine`` holds ``rejected_rows`` of every table; ``totals`` has one
+    (source, total_rows) row per table.  Only the (usually small) quarantine
+    is aggregated, so auditing costs the one pass over each table that writes
+    its dropped rows.
     """
     spark = quarantine.sparkSession
-    checks = spark.createDataFrame([(rule.source, c, name) for c, name, _ in rule.checks()],
-                                   "source string, column string, rule string")
-    mine = quarantine.where(F.col("source") == F.lit(rule.source))
-    failing = (mine.selectExpr("source", "inline(failed)").groupBy("source", "column", "rule")
+    checks = spark.createDataFrame(
+        [(r.source, c, name) for r in rules for c, name, _ in r.checks()],
+        "source string, column string, rule string")
+    failing = (quarantine.selectExpr("source", "inline(failed)").groupBy("source", "column", "rule")
                .agg(F.count(F.lit(1)).alias("failing_rows")))
-    dropped = mine.groupBy("source").agg(F.count(F.lit(1)).alias("dropped"))
+    dropped = quarantine.groupBy("source").agg(F.count(F.lit(1)).alias("dropped"))
     return (
-        checks.join(failing, ["source", "column", "rule"], "left").join(dropped, "source", "left")
+        checks.join(failing, ["source", "column", "rule"], "left")
+        .join(dropped, "source", "left")
+        .join(totals, "source", "inner")
         .select("source", "column", "rule",
                 F.coalesce("failing_rows", F.lit(0)).cast("bigint").alias("failing_rows"),
-                F.lit(total_rows).cast("bigint").alias("total_rows"),
-                (F.lit(total_rows) - F.coalesce("dropped", F.lit(0))).cast("bigint").alias("kept_rows"))
+                F.col("total_rows").cast("bigint").alias("total_rows"),
+                (F.col("total_rows") - F.coalesce("dropped", F.lit(0))).cast("bigint").alias("kept_rows"))
     )

@@ -119,14 +119,14 @@ def test_payment_pairs_multiply_and_money_rounds_half_away_from_zero(spark):
 
 
 def test_audit_from_quarantine_equals_direct_counts(spark, odd):
-    from courtflow.operators.cleaning import RULES, rejected_rows, rejects, rejects_from_quarantine
+    from courtflow.operators.cleaning import RULES, audit_counts, rejected_rows, rejects
     from courtflow.sources.tables import read_table
 
     for source, rule in RULES.items():
         table = read_table(spark, odd, source)
-        dropped = rejected_rows(table, rule)
+        totals = spark.createDataFrame([(source, table.count())], "source string, total_rows bigint")
         direct = Counter(tuple(r) for r in rejects(table, rule).collect())
-        derived = Counter(tuple(r) for r in rejects_from_quarantine(dropped, rule, table.count()).collect())
+        derived = Counter(tuple(r) for r in audit_counts(rejected_rows(table, rule), [rule], totals).collect())
         assert derived == direct, source
 
 
