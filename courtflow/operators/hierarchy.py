@@ -10,8 +10,9 @@ so lineage stays one round deep and a lost executor only repeats a round.
   longer than the number of units) leaves only units whose walk loops.
 * ``ancestor_pairs`` builds the (descendant, ancestor) closure semi-naively:
   each round extends only the pairs found in the round before, and a pair
-  seen before is not extended again, so cycles terminate.  Its size is the
-  sum of all depths.
+  seen before is not extended again, so cycles terminate.  Each round's new
+  pairs are written once; the closure is the union of those written rounds.
+  Its size is the sum of all depths.
 """
 
 from __future__ import annotations
@@ -82,18 +83,17 @@ def ancestor_pairs(links: DataFrame) -> DataFrame:
     """Every (uuid, ancestor) pair reachable by one or more parent steps (cycle-safe)."""
     edges = links.where(F.col("parent").isNotNull()).select(
         F.col("uuid").alias("e_child"), F.col("parent").alias("e_parent"))
-    pairs = _materialise(
+    delta = _materialise(
         edges.select(F.col("e_child").alias("uuid"), F.col("e_parent").alias("ancestor")).distinct(),
         "closure-round")
-    delta = pairs
+    pairs = delta
     while delta.limit(1).count() > 0:
         step = (
             delta.join(edges, F.col("ancestor") == F.col("e_child"))
             .select("uuid", F.col("e_parent").alias("ancestor")).distinct()
         )
-        fresh = _materialise(step.join(pairs, ["uuid", "ancestor"], "left_anti"), "closure-round")
-        pairs = _materialise(pairs.unionByName(fresh), "closure-round")
-        delta = fresh
+        delta = _materialise(step.join(pairs, ["uuid", "ancestor"], "left_anti"), "closure-round")
+        pairs = pairs.unionByName(delta)
     return pairs
 
 

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 from courtflow.operators import hierarchy
 from courtflow.plans import analytics
 
-# Units: (uuid, parent_uuid, court_uuid).  A chain, a cycle with a tail leading
-# into it, a self-loop, unknown and blank parents, repeated courts.
+# Units made up for the test: (uuid, parent_uuid, court_uuid).  A chain, a cycle
+# with a tail leading into it, a self-loop, unknown and blank parents, repeated courts.
 UNITS = [
     ("r1", None, "c1"), ("a", "r1", "c2"), ("b", "a", "c2"), ("c", "b", ""), ("d", "c", None),
     ("r2", "", "c3"), ("e", "r2", "c3"), ("f", "missing", "c4"),
