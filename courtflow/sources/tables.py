@@ -124,3 +124,15 @@ def read_catalog_table(spark: SparkSession, qualified_name: str, schema_name: st
     filters still apply; a type differing from the declaration is cast.
     """
     return conform(spark.table(qualified_name), schema_name)
+
+
+def register_views(spark: SparkSession, data_dir: Location, names: list[str] | None = None) -> list[str]:
+    """Register input tables as temporary views under their own names, for SQL users.
+
+    ``spark.sql("SELECT ... FROM car_parking ...")`` then reads the declared
+    columns of the location, with the same pushdown as the DataFrame readers.
+    """
+    names = list(names or SCHEMAS)
+    for name in names:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return names

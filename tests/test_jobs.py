@@ -165,3 +165,15 @@ def test_parquet_sink_versions_loads(spark, sf001):
     assert rows(sink.read("full")) == rows(day1) + rows(day2)
     sink.write("full", day2, FULL)
     assert rows(sink.read("full")) == rows(day2)
+
+
+def test_views_serve_sql_users(spark, sf001):
+    from courtflow.sources.tables import register_views
+
+    register_views(spark, sf001, ["car_parking"])
+    counted = spark.sql("SELECT count(*) AS n FROM car_parking WHERE courtid IS NOT NULL").first().n
+    assert counted == parking.labelled(spark, sf001).count() + spark.sql(
+        "SELECT count(*) AS n FROM car_parking WHERE courtid IS NOT NULL AND NOT ("
+        + " AND ".join(f"{c} IS NOT NULL AND {c} != ''" for c in (
+            "carporttypetext", "exitmodetext", "entermodetext", "stoptime", "intime", "outtime", "courtid",
+            "carnum", "payedmoney")) + ")").first().n
