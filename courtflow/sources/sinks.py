@@ -258,8 +258,14 @@ class JdbcSink(ReportSink):
     def _append(self, table: str, staged: DataFrame) -> None:
         self._writer(table, staged).mode("append").save()
 
+    def quote_column(self, name: str) -> str:
+        """A column name quoted as Spark quotes it when it creates a table (case kept)."""
+        mark = "`" if self.options.get("url", "").startswith("jdbc:mysql") else '"'
+        return f"{mark}{identifier(name)}{mark}"
+
     def _replace_day(self, table: str, staged: DataFrame, load_date: str) -> None:
-        self.execute(f"DELETE FROM {identifier(table)} WHERE {LOAD_DATE} = ?", day_literal(load_date))
+        self.execute(f"DELETE FROM {identifier(table)} WHERE {self.quote_column(LOAD_DATE)} = ?",
+                     day_literal(load_date))
         self._writer(table, staged).mode("append").save()
 
 

@@ -177,3 +177,18 @@ def test_views_serve_sql_users(spark, sf001):
         + " AND ".join(f"{c} IS NOT NULL AND {c} != ''" for c in (
             "carporttypetext", "exitmodetext", "entermodetext", "stoptime", "intime", "outtime", "courtid",
             "carnum", "payedmoney")) + ")").first().n
+
+
+def test_jdbc_day_slice_replaces_only_its_day(spark, sf001):
+    sink = JdbcSink(spark, derby(), clear="delete")
+    day1 = parking.stoptime(parking.labelled(spark, sf001, INCREMENTAL, "2024-02-15"))
+    day2 = parking.stoptime(parking.labelled(spark, sf001, INCREMENTAL, "2024-02-16"))
+    # The day column is declared VARCHAR: this embedded database cannot compare its default CLOB strings.
+    day1.select(F.lit("2024-02-14").alias("load_date"), *day1.columns).limit(0).write.format("jdbc").options(
+        **sink.options).option("dbtable", "stays").option("createTableColumnTypes", "load_date VARCHAR(10)").save()
+    sink.write("stays", day1, INCREMENTAL, load_date="2024-02-14")
+    sink.write("stays", day2, INCREMENTAL, load_date="2024-02-15")
+    sink.write("stays", day1, INCREMENTAL, load_date="2024-02-14")
+    want = Counter({("2024-02-14", *r): n for r, n in rows(day1).items()})
+    want += Counter({("2024-02-15", *r): n for r, n in rows(day2).items()})
+    assert rows(sink.read("stays").select("load_date", *day1.columns)) == want
