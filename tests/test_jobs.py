@@ -192,3 +192,14 @@ def test_jdbc_day_slice_replaces_only_its_day(spark, sf001):
     want = Counter({("2024-02-14", *r): n for r, n in rows(day1).items()})
     want += Counter({("2024-02-15", *r): n for r, n in rows(day2).items()})
     assert rows(sink.read("stays").select("load_date", *day1.columns)) == want
+
+
+def test_distinct_counts_shuffle_on_keys_and_row_id(spark, sf001):
+    import re
+
+    plan = _plan(cards.ic_card_user(spark, sf001))
+    first = re.search(r"hashpartitioning\(([^)]*)\)", plan).group(1)
+    assert re.fullmatch(r"cardtype#\d+, ownertypetext#\d+, courtid#\d+, rowkey#\d+, \d+", first)
+    aggregates = [int(n) for n in re.findall(r"HashAggregate \((\d+)\)", plan)]
+    exchanges = [int(n) for n in re.findall(r"Exchange \((\d+)\)", plan)]
+    assert min(aggregates) < min(exchanges)
