@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.functions import labels
+from courtflow.functions.text import decimal_amount
 from courtflow.operators.aggregates import approx_count_distinct_rows, count_distinct_rows, sum_amounts
 from courtflow.operators.cleaning import CAR_PARKING, FULL, INCREMENTAL, clean, previous_day
 from courtflow.plans import DEFAULT_RUN_DATE, sql_rules
@@ -114,6 +115,23 @@ def new_energy_share(detail: DataFrame) -> DataFrame:
     )
 
 
+def fee_gap(detail: DataFrame) -> DataFrame:
+    """Per exit day and community: fees charged, fees paid, the unpaid difference, underpaid stays.
+
+    Amounts are read as in ``pay``; the difference is summed per stay over
+    stays with both amounts readable, and a stay is underpaid when it paid
+    less than it was charged.
+    """
+    charged, paid = decimal_amount("consumemoney"), decimal_amount("payedmoney")
+    both = charged.isNotNull() & paid.isNotNull()
+    return detail.groupBy("outtime", "courtid").agg(
+        F.sum(charged).cast("double").alias("charged_total"),
+        F.sum(paid).cast("double").alias("paid_total"),
+        F.sum(F.when(both, charged - paid)).cast("double").alias("unpaid_total"),
+        F.count(F.when(both & (paid < charged), 1)).alias("underpaid_stays"),
+    )
+
+
 def car_parking_labelled(spark: SparkSession, data_dir: Location) -> DataFrame:
     return labelled(spark, data_dir)
 
@@ -150,6 +168,10 @@ def car_parking_pay_incremental(spark: SparkSession, data_dir: Location, run_dat
     return pay(labelled(spark, data_dir, INCREMENTAL, run_date))
 
 
+def car_parking_fee_gap(spark: SparkSession, data_dir: Location) -> DataFrame:
+    return fee_gap(labelled(spark, data_dir))
+
+
 def car_parking_daily_vehicles(spark: SparkSession, data_dir: Location) -> DataFrame:
     return daily_vehicles(labelled(spark, data_dir))
 
@@ -201,3 +223,11 @@ CAR_PARKING_LABELLED_SQL = (
     f"{sql_rules.plate_subtype('carnum')} AS car_sub_energy, {sql_rules.stay_band('stoptime')} AS stopTimeLevel, "
     f"{sql_rules.entry_band('intime')} AS intimeLevel, {_DAY} AS outtime, entermodetext, exitmodetext, "
     f"carporttypetext, consumemoney, payedmoney, courtid FROM car_parking WHERE {_KEEP}")
+_CHARGED, _PAID = sql_rules.amount("consumemoney"), sql_rules.amount("payedmoney")
+CAR_PARKING_FEE_GAP_SQL = (
+    f"SELECT {_DAY} AS outtime, courtid, CAST(SUM({_CHARGED}) AS DOUBLE) AS charged_total, "
+    f"CAST(SUM({_PAID}) AS DOUBLE) AS paid_total, "
+    f"CAST(SUM(CASE WHEN {_CHARGED} IS NOT NULL AND {_PAID} IS NOT NULL THEN {_CHARGED} - {_PAID} END) AS DOUBLE) "
+    "AS unpaid_total, "
+    f"COUNT(*) FILTER (WHERE {_PAID} < {_CHARGED}) AS underpaid_stays "
+    f"FROM car_parking WHERE {_KEEP} GROUP BY 1, 2")
