@@ -6,18 +6,27 @@
 ``--data`` is a folder of ``<table>.parquet`` inputs or ``catalog:<db>``;
 reports are published into catalog database ``--database``.  Without
 ``--run-date`` the day is today, so the run loads yesterday.
+
+``--remote-config`` names a JSON file read by the caller's deployment, with
+the JDBC ``options`` (url, driver, user, password …), the ``relations``
+holding tables read remotely (table name to remote relation) and optional
+``ranges`` (table name to [partition column, number of ranges]); those
+tables are read from the database, all others from ``--data``.
 """
 
 from __future__ import annotations
 
 import argparse
 import datetime as _dt
+import json
 import sys
 
 from pyspark.sql import SparkSession
 
 from courtflow.plans import jobs
+from courtflow.sources.jdbc import JdbcTables
 from courtflow.sources.sinks import CatalogSink
+from courtflow.sources.tables import Location, RoutedTables
 
 JOBS = {
     "ic-card": jobs.ic_card_job,
@@ -30,6 +39,17 @@ JOBS = {
 }
 
 
+def location(data: str, remote_config: str | None) -> Location:
+    """The data location: ``data``, with the tables named in the remote configuration read over JDBC."""
+    if not remote_config:
+        return data
+    with open(remote_config, encoding="utf-8") as f:
+        config = json.load(f)
+    remote = JdbcTables(config["options"], config["relations"],
+                        {name: (col, int(n)) for name, (col, n) in config.get("ranges", {}).items()})
+    return RoutedTables(data, {name: remote for name in config["relations"]})
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="courtflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=["daily-refresh", *JOBS])
@@ -39,16 +59,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--mode", choices=["full", "incremental"], help="default: from the go-live date")
     parser.add_argument("--go-live", default=jobs.DEFAULT_GO_LIVE)
     parser.add_argument("--include-device-auth", action="store_true")
+    parser.add_argument("--remote-config", help="JSON file: JDBC options and the tables read remotely")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"courtflow-{args.job}").getOrCreate()
     sink = CatalogSink(spark, args.database)
+    data = location(args.data, args.remote_config)
     if args.job == "daily-refresh":
-        result = jobs.daily_refresh(spark, args.data, sink, run_date=args.run_date, go_live=args.go_live,
+        result = jobs.daily_refresh(spark, data, sink, run_date=args.run_date, go_live=args.go_live,
                                     mode=args.mode, include_device_auth=args.include_device_auth)
     else:
         mode = args.mode or jobs.choose_mode(args.run_date, args.go_live)
-        result = JOBS[args.job](spark, args.data, sink, mode=mode, run_date=args.run_date)
+        result = JOBS[args.job](spark, data, sink, mode=mode, run_date=args.run_date)
     result.show(100, truncate=False)
     return 0
 

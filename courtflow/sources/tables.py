@@ -136,3 +136,19 @@ def register_views(spark: SparkSession, data_dir: Location, names: list[str] | N
     for name in names:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
     return names
+
+
+class RoutedTables:
+    """A data location that reads some tables from other locations.
+
+    For example event tables from the warehouse and payment and community
+    tables from an operations database:
+    ``RoutedTables("catalog:community", {"payment_record": remote, ...})``.
+    """
+
+    def __init__(self, default: Location, routes: dict[str, Location]):
+        self.default = default
+        self.routes = dict(routes)
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return read_table(spark, self.routes.get(name, self.default), name)
