@@ -1,4 +1,4 @@
-"""Command line: run the daily refresh or one daily job as a scheduled Spark application.
+"""Command line: run the daily refresh, one daily job or a stream job as a Spark application.
 
     spark-submit --py-files courtflow.zip courtflow/__main__.py daily-refresh \\
         --data s3a://bucket/community --database community_reports --run-date 2024-02-15
@@ -7,6 +7,11 @@
 reports are published into catalog database ``--database``.  Without
 ``--run-date`` the day is today, so the run loads yesterday.
 
+Stream jobs (``stream-tail``, ``stream-parse``, ``stream-dedup``,
+``stream-counts``, ``stream-preview``) read the topic from ``--brokers`` (or
+stored topic files in ``--source-folder``) and run on five-second
+micro-batches until stopped, or with ``--available-now`` until caught up.
+
 ``--remote-config`` names a JSON file read by the caller's deployment, with
 the JDBC ``options`` (url, driver, user, password …), the ``relations``
 holding tables read remotely (table name to remote relation) and optional
@@ -24,6 +29,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from courtflow.plans import jobs
+from courtflow.streaming import car_messages as cm
 from courtflow.sources.jdbc import JdbcTables
 from courtflow.sources.sinks import CatalogSink
 from courtflow.sources.tables import Location, RoutedTables
@@ -39,6 +45,29 @@ JOBS = {
 }
 
 
+STREAMS = {
+    "stream-tail": lambda src, out, ckpt, now: cm.tail_job(src, out, ckpt, available_now=now),
+    "stream-parse": lambda src, out, ckpt, now: cm.parse_job(src, f"{out}/events", f"{out}/quarantine", ckpt,
+                                                             available_now=now),
+    "stream-dedup": lambda src, out, ckpt, now: cm.dedup_job(src, out, ckpt, available_now=now),
+    "stream-counts": lambda src, out, ckpt, now: cm.daily_counts_job(src, out, ckpt, available_now=now),
+    "stream-preview": lambda src, out, ckpt, now: cm.preview_job(src, out, ckpt, available_now=now),
+}
+
+
+def run_stream(spark: SparkSession, args) -> int:
+    """Start a stream job on the broker topic (or stored topic files) and run it until stopped."""
+    if args.brokers:
+        source = cm.broker_source(spark, {"kafka.bootstrap.servers": args.brokers}, args.topic)
+    elif args.source_folder:
+        source = cm.file_source(spark, args.source_folder)
+    else:
+        raise SystemExit("stream jobs need --brokers or --source-folder")
+    query = STREAMS[args.job](source, args.output, args.checkpoint, args.available_now)
+    cm.run_until_caught_up(query)
+    return 0
+
+
 def location(data: str, remote_config: str | None) -> Location:
     """The data location: ``data``, with the tables named in the remote configuration read over JDBC."""
     if not remote_config:
@@ -52,17 +81,29 @@ def location(data: str, remote_config: str | None) -> Location:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="courtflow", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=["daily-refresh", *JOBS])
-    parser.add_argument("--data", required=True, help="input folder or catalog:<db>")
-    parser.add_argument("--database", required=True, help="catalog database receiving the reports")
+    parser.add_argument("job", choices=["daily-refresh", *JOBS, *STREAMS])
+    parser.add_argument("--data", help="input folder or catalog:<db> (report jobs)")
+    parser.add_argument("--database", help="catalog database receiving the reports (report jobs)")
     parser.add_argument("--run-date", default=_dt.date.today().isoformat())
     parser.add_argument("--mode", choices=["full", "incremental"], help="default: from the go-live date")
     parser.add_argument("--go-live", default=jobs.DEFAULT_GO_LIVE)
     parser.add_argument("--include-device-auth", action="store_true")
     parser.add_argument("--remote-config", help="JSON file: JDBC options and the tables read remotely")
+    parser.add_argument("--brokers", help="message broker servers (stream jobs)")
+    parser.add_argument("--topic", default=cm.TOPIC)
+    parser.add_argument("--source-folder", help="stored topic files instead of a broker (stream jobs)")
+    parser.add_argument("--output", help="output folder (stream jobs)")
+    parser.add_argument("--checkpoint", help="checkpoint folder on shared storage (stream jobs)")
+    parser.add_argument("--available-now", action="store_true", help="consume what is there, then stop")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"courtflow-{args.job}").getOrCreate()
+    if args.job in STREAMS:
+        if not (args.output and args.checkpoint):
+            parser.error("stream jobs need --output and --checkpoint")
+        return run_stream(spark, args)
+    if not (args.data and args.database):
+        parser.error("report jobs need --data and --database")
     sink = CatalogSink(spark, args.database)
     data = location(args.data, args.remote_config)
     if args.job == "daily-refresh":

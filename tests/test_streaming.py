@@ -183,3 +183,15 @@ def test_five_second_trigger_then_resume(spark, sf001):
     cm.run_until_caught_up(cm.tail_job(cm.file_source(spark, source, "*.parquet"), out, ckpt, available_now=True))
     got = Counter((r.partition, r.offset) for r in spark.read.parquet(out).collect())
     assert got == Counter((m["partition"], m["offset"]) for m in _messages(sf001))
+
+
+def test_command_line_stream_tail(spark, sf001):
+    from courtflow.__main__ import main
+
+    work = tempfile.mkdtemp(prefix="cli-stream-")
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    for _ in range(2):
+        assert main(["stream-tail", "--source-folder", sf001, "--output", out, "--checkpoint", ckpt,
+                     "--available-now"]) == 0
+    got = Counter((r.partition, r.offset) for r in spark.read.parquet(out).collect())
+    assert got == Counter((m["partition"], m["offset"]) for m in _messages(sf001))
