@@ -24,8 +24,9 @@ in place, and a failing clear raises instead of being ignored.
 from __future__ import annotations
 
 import re
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -52,12 +53,16 @@ def day_literal(day: str) -> str:
 
 
 def stage(df: DataFrame, purpose: str = "staged") -> tuple[DataFrame, int]:
-    """Compute ``df`` once into a new folder of the shared work area; return it re-read and its row count."""
+    """Compute ``df`` once into a new folder of the shared work area; return it re-read and its row count.
+
+    The row count is observed while the rows are written, so it costs no
+    extra pass.
+    """
     spark = df.sparkSession
     path = new_work_folder(spark, purpose)
-    df.write.parquet(path)
-    staged = spark.read.parquet(path)
-    return staged, staged.count()
+    seen = Observation(f"{purpose}-{uuid.uuid4().hex[:8]}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.parquet(path), int(seen.get["rows"])
 
 
 class ReportSink:
