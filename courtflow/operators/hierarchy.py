@@ -17,12 +17,21 @@ so lineage stays one round deep and a lost executor only repeats a round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from courtflow.sources.workspace import materialise as _materialise
 
 
+def _written(df: DataFrame, purpose: str, **measures) -> tuple[DataFrame, dict]:
+    """Write a round (see ``materialise``) and return the ``measures`` observed while writing it."""
+    seen = Observation(f"{purpose}-{uuid.uuid4().hex[:8]}")
+    out = _materialise(df.observe(seen, *[m.alias(k) for k, m in measures.items()]), purpose)
+    return out, seen.get
+
+
 def parent_links(units: DataFrame, id_col: str = "uuid", parent_col: str = "parent_uuid") -> DataFrame:
     """(uuid, parent) where parent is the unit whose id equals parent_uuid exactly, else NULL."""
     ids = units.select(F.col(id_col).alias("parent")).distinct()
@@ -38,7 +47,6 @@ def roots_and_depths(links: DataFrame, max_rounds: int | None = None) -> DataFra
 
     Units whose walk revisits a unit get NULL root and depth and in_cycle true.
     """
-    n = links.count()
     state = links.select(
         "uuid",
         F.col("parent").alias("jump"),
@@ -46,10 +54,11 @@ def roots_and_depths(links: DataFrame, max_rounds: int | None = None) -> DataFra
         F.when(F.col("parent").isNull(), F.col("uuid")).alias("root"),
         F.when(F.col("parent").isNull(), F.lit(0)).alias("depth"),
     )
-    state = _materialise(state, "tree-round")
+    unresolved_now = F.count_if(F.col("root").isNull())
+    state, seen = _written(state, "tree-round", units=F.count(F.lit(1)), unresolved=unresolved_now)
+    n, unresolved = seen["units"], seen["unresolved"]
     reach, rounds = 1, 0
     limit = max_rounds if max_rounds is not None else n.bit_length() + 3
-    unresolved = state.where(F.col("root").isNull()).count()
     while rounds < limit and reach <= 2 * n and unresolved > 0:
         t = state.select(
             F.col("uuid").alias("t_uuid"), F.col("jump").alias("t_jump"), F.col("dist").alias("t_dist"),
@@ -67,10 +76,10 @@ def roots_and_depths(links: DataFrame, max_rounds: int | None = None) -> DataFra
             F.when(resolved, F.col("depth"))
             .when(target_resolved, F.col("dist") + F.col("t_depth")).alias("depth"),
         )
-        state = _materialise(state, "tree-round")
+        state, seen = _written(state, "tree-round", unresolved=unresolved_now)
         reach *= 2
         rounds += 1
-        still = state.where(F.col("root").isNull()).count()
+        still = seen["unresolved"]
         if still == unresolved:
             break
         unresolved = still
@@ -83,16 +92,17 @@ def ancestor_pairs(links: DataFrame) -> DataFrame:
     """Every (uuid, ancestor) pair reachable by one or more parent steps (cycle-safe)."""
     edges = links.where(F.col("parent").isNotNull()).select(
         F.col("uuid").alias("e_child"), F.col("parent").alias("e_parent"))
-    delta = _materialise(
+    delta, seen = _written(
         edges.select(F.col("e_child").alias("uuid"), F.col("e_parent").alias("ancestor")).distinct(),
-        "closure-round")
+        "closure-round", pairs=F.count(F.lit(1)))
     pairs = delta
-    while delta.limit(1).count() > 0:
+    while seen["pairs"] > 0:
         step = (
             delta.join(edges, F.col("ancestor") == F.col("e_child"))
             .select("uuid", F.col("e_parent").alias("ancestor")).distinct()
         )
-        delta = _materialise(step.join(pairs, ["uuid", "ancestor"], "left_anti"), "closure-round")
+        delta, seen = _written(step.join(pairs, ["uuid", "ancestor"], "left_anti"), "closure-round",
+                               pairs=F.count(F.lit(1)))
         pairs = pairs.unionByName(delta)
     return pairs
 
