@@ -45,6 +45,11 @@ JOBS = {
 }
 
 
+UPSERTS = {
+    "court-dimension-upsert": jobs.court_dimension_upsert_job,
+    "org-dimension-upsert": jobs.org_dimension_upsert_job,
+}
+
 STREAMS = {
     "stream-tail": lambda src, out, ckpt, now: cm.tail_job(src, out, ckpt, available_now=now),
     "stream-parse": lambda src, out, ckpt, now: cm.parse_job(src, f"{out}/events", f"{out}/quarantine", ckpt,
@@ -81,7 +86,7 @@ def location(data: str, remote_config: str | None) -> Location:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="courtflow", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=["daily-refresh", *JOBS, *STREAMS])
+    parser.add_argument("job", choices=["daily-refresh", *JOBS, *UPSERTS, *STREAMS])
     parser.add_argument("--data", help="input folder or catalog:<db> (report jobs)")
     parser.add_argument("--database", help="catalog database receiving the reports (report jobs)")
     parser.add_argument("--run-date", default=_dt.date.today().isoformat())
@@ -106,7 +111,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("report jobs need --data and --database")
     sink = CatalogSink(spark, args.database)
     data = location(args.data, args.remote_config)
-    if args.job == "daily-refresh":
+    if args.job in UPSERTS:
+        result = UPSERTS[args.job](spark, data, sink, run_date=args.run_date)
+    elif args.job == "daily-refresh":
         result = jobs.daily_refresh(spark, data, sink, run_date=args.run_date, go_live=args.go_live,
                                     mode=args.mode, include_device_auth=args.include_device_auth)
     else:

@@ -139,6 +139,22 @@ def org_dimension_job(spark: SparkSession, data_dir: Location, sink: ReportSink
     return _result(spark, _publish(sink, {"erp_org": lambda: rows}, mode, None))
 
 
+def court_dimension_upsert_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None,
+                               run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Merge the communities changed on the day before ``run_date`` into the current table by uuid."""
+    sink = sink or fresh_sink(spark)
+    rows = dimensions.court_rows(dimensions.courts(spark, data_dir, INCREMENTAL, run_date))
+    return _result(spark, [("base_court_current", sink.merge("base_court_current", rows, ["uuid"]))])
+
+
+def org_dimension_upsert_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None,
+                             run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Merge the kept organisation units changed on the day before ``run_date`` into the current table."""
+    sink = sink or fresh_sink(spark)
+    rows = dimensions.org_rows(dimensions.orgs(spark, data_dir, INCREMENTAL, run_date))
+    return _result(spark, [("erp_org_current", sink.merge("erp_org_current", rows, ["uuid"]))])
+
+
 def choose_mode(run_date: str, go_live: str = DEFAULT_GO_LIVE) -> str:
     """Incremental once ``run_date`` is past the go-live date, full before."""
     return INCREMENTAL if run_date > go_live else FULL

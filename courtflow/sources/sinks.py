@@ -83,6 +83,28 @@ class ReportSink:
             self._append(table, staged)
         return rows
 
+    def merge(self, table: str, updates: DataFrame, keys: list[str]) -> int:
+        """Merge ``updates`` into ``table`` by ``keys``: matching rows are replaced, others inserted.
+
+        The merged table is computed and staged before the target is
+        replaced (a table cannot be overwritten while it is being read), so
+        a failure leaves the old rows; merging the same updates again
+        changes nothing.  Returns the number of update rows.
+        """
+        identifier(table)
+        staged_updates, rows = stage(updates, f"merge-{table}")
+        if self.exists(table):
+            current = self.read(table)
+            kept = current.join(staged_updates.select(*keys).distinct(), keys, "left_anti")
+            merged, _ = stage(kept.unionByName(staged_updates.select(*current.columns)), f"merged-{table}")
+        else:
+            merged = staged_updates
+        self._replace_all(table, merged)
+        return rows
+
+    def exists(self, table: str) -> bool:
+        raise NotImplementedError
+
     def read(self, table: str) -> DataFrame:
         raise NotImplementedError
 
@@ -170,11 +192,16 @@ class ParquetSink(ReportSink):
         return f"{self.root}/{identifier(table)}"
 
     def latest_version(self, table: str) -> int | None:
+        """The newest version written, found from the table's files (an empty version still has one)."""
         try:
-            versions = self.spark.read.parquet(self.path(table)).select(self.VERSION)
+            files = self.spark.read.parquet(self.path(table)).inputFiles()
         except AnalysisException:
             return None
-        return versions.agg(F.max(self.VERSION)).first()[0]
+        found = [int(m.group(1)) for f in files if (m := re.search(rf"/{self.VERSION}=(\d+)/", f))]
+        return max(found) if found else None
+
+    def exists(self, table: str) -> bool:
+        return self.latest_version(table) is not None
 
     def _version_path(self, table: str, version: int) -> str:
         return f"{self.path(table)}/{self.VERSION}={version}"

@@ -203,3 +203,22 @@ def test_distinct_counts_shuffle_on_keys_and_row_id(spark, sf001):
     aggregates = [int(n) for n in re.findall(r"HashAggregate \((\d+)\)", plan)]
     exchanges = [int(n) for n in re.findall(r"Exchange \((\d+)\)", plan)]
     assert min(aggregates) < min(exchanges)
+
+
+@pytest.mark.parametrize("kind", ["catalog", "parquet"])
+def test_daily_upsert_jobs_keep_a_current_dimension(spark, sf001, kind):
+    import datetime as dt
+
+    from courtflow.plans import dimensions
+
+    sink = jobs.fresh_sink(spark) if kind == "catalog" else ParquetSink(spark, tempfile.mkdtemp(prefix="dim-"))
+    day = dt.date(2024, 1, 2)
+    while day <= dt.date(2024, 1, 16):
+        jobs.court_dimension_upsert_job(spark, sf001, sink, run_date=day.isoformat())
+        if day.day == 9:
+            jobs.court_dimension_upsert_job(spark, sf001, sink, run_date=day.isoformat())
+        day += dt.timedelta(days=1)
+    changed = dimensions.courts(spark, sf001).where(
+        (F.col("update_time") >= F.lit("2024-01-01").cast("timestamp_ntz"))
+        & (F.col("update_time") < F.lit("2024-01-16").cast("timestamp_ntz")))
+    assert rows(sink.read("base_court_current")) == rows(dimensions.court_rows(changed))
