@@ -93,12 +93,12 @@ class ReportSink:
         """
         identifier(table)
         staged_updates, rows = stage(updates, f"merge-{table}")
-        if self.exists(table):
-            current = self.read(table)
-            kept = current.join(staged_updates.select(*keys).distinct(), keys, "left_anti")
-            merged, _ = stage(kept.unionByName(staged_updates.select(*current.columns)), f"merged-{table}")
-        else:
-            merged = staged_updates
+        if not self.exists(table):
+            self._append(table, staged_updates)
+            return rows
+        current = self.read(table)
+        kept = current.join(staged_updates.select(*keys).distinct(), keys, "left_anti")
+        merged, _ = stage(kept.unionByName(staged_updates.select(*current.columns)), f"merged-{table}")
         self._replace_all(table, merged)
         return rows
 
@@ -250,6 +250,14 @@ class JdbcSink(ReportSink):
     def read(self, table: str) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self.options).option("dbtable", identifier(table)).load()
 
+    def exists(self, table: str) -> bool:
+        """True when the table answers a schema probe."""
+        try:
+            self.read(table).schema
+        except Exception:
+            return False
+        return True
+
     def _writer(self, table: str, staged: DataFrame):
         if self.write_partitions:
             staged = staged.coalesce(self.write_partitions)

@@ -222,3 +222,15 @@ def test_daily_upsert_jobs_keep_a_current_dimension(spark, sf001, kind):
         (F.col("update_time") >= F.lit("2024-01-01").cast("timestamp_ntz"))
         & (F.col("update_time") < F.lit("2024-01-16").cast("timestamp_ntz")))
     assert rows(sink.read("base_court_current")) == rows(dimensions.court_rows(changed))
+
+
+def test_jdbc_merge_replaces_by_key(spark, sf001):
+    from courtflow.plans import dimensions
+
+    sink = JdbcSink(spark, derby(), clear="delete")
+    first = dimensions.court_dimension_incremental(spark, sf001, "2024-01-10")
+    second = dimensions.court_dimension_incremental(spark, sf001, "2024-01-11")
+    sink.merge("courts", first, ["uuid"])
+    sink.merge("courts", second, ["uuid"])
+    sink.merge("courts", second, ["uuid"])
+    assert rows(sink.read("courts").select(*first.columns)) == rows(first) + rows(second)
