@@ -66,7 +66,7 @@ def stage(df: DataFrame, purpose: str = "staged") -> tuple[DataFrame, int]:
 
 
 class ReportSink:
-    """Base class: subclasses implement the three loads on staged rows."""
+    """Base class: subclasses read, probe and load staged rows; ``write`` and ``merge`` are shared."""
 
     def write(self, table: str, df: DataFrame, mode: str = FULL, load_date: str | None = None) -> int:
         """Load ``df`` into ``table``; returns the number of rows written."""
