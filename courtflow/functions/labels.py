@@ -152,9 +152,17 @@ def _sql_value(v) -> str:
 
 
 def band_label_sql(value: str, bands: Sequence[tuple[int, int, str]], other: str = OTHER) -> str:
-    """Label an int by the first half-open band [lo, hi) holding it; NULL or no band gives ``other``."""
-    arms = " ".join(f"WHEN {value} >= {lo} AND {value} < {hi} THEN {lit(label)}" for lo, hi, label in bands)
-    return f"CASE {arms} ELSE {lit(other)} END"
+    """Label an int by the first half-open band [lo, hi) holding it; NULL or no band gives ``other``.
+
+    The bands are expanded into a map from each covered integer to its label,
+    so ``value`` (often a parsing expression) is evaluated once per row.
+    """
+    covered: dict[int, str] = {}
+    for lo, hi, label in bands:
+        for v in range(lo, hi):
+            covered.setdefault(v, label)
+    pairs = ", ".join(f"{v}, {lit(label)}" for v, label in covered.items())
+    return f"coalesce(try_element_at(map({pairs}), {value}), {lit(other)})"
 
 
 def code_label_sql(code: str, mapping: dict, other: str = OTHER, null_label: str | None = None) -> str:
