@@ -5,7 +5,7 @@ is data (integer bands, code maps, keyword lists) that a builder turns into
 one Spark SQL ``CASE`` expression, wrapped as a ``Column``:
 
 * ``band_label_sql`` - an int falls into the first half-open range that holds it;
-* ``code_label_sql`` - a code is looked up in a map;
+* ``code_label_sql`` - a code is looked up in a map (one lookup per row);
 * ``province``       - an exact alias, else the first keyword contained.
 
 Rules take the name of the column they label.
@@ -168,8 +168,9 @@ def band_label_sql(value: str, bands: Sequence[tuple[int, int, str]], other: str
 def code_label_sql(code: str, mapping: dict, other: str = OTHER, null_label: str | None = None) -> str:
     """Look a code up in ``mapping``; unknown codes give ``other``, NULL gives ``null_label``."""
     on_null = "CAST(NULL AS STRING)" if null_label is None else lit(null_label)
-    arms = " ".join(f"WHEN {code} = {_sql_value(k)} THEN {lit(v)}" for k, v in mapping.items())
-    return f"CASE WHEN {code} IS NULL THEN {on_null} {arms} ELSE {lit(other)} END"
+    pairs = ", ".join(f"{_sql_value(k)}, {lit(v)}" for k, v in mapping.items())
+    return (f"CASE WHEN {code} IS NULL THEN {on_null} "
+            f"ELSE coalesce(try_element_at(map({pairs}), {code}), {lit(other)}) END")
 
 
 # ---------------------------------------------------------------------------
