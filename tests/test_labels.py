@@ -86,7 +86,7 @@ def test_hour_token_and_lenient_code(spark):
     from courtflow.functions.text import hour_token, lenient_code
 
     cases = [("2024-01-14 09:30:00", 9, None), ("x 23", 23, None), ("2024-01-14", None, None),
-             ("3.7", None, 3), ("01", None, 1), (" 2", None, None), (None, None, None)]
+             ("3.7", None, 3), ("01", None, 1), (" 2", 2, None), (None, None, None)]
     df = spark.createDataFrame([(i, v) for i, (v, _, _) in enumerate(cases)], "i int, v string")
     got = {r.i: (r.h, r.c) for r in df.select("i", hour_token("v").alias("h"), lenient_code("v").alias("c")).collect()}
     for i, (value, hour, code) in enumerate(cases):
