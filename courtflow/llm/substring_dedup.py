@@ -6,9 +6,10 @@ fixed split of all names.  A name is a hash of what it stands for, so all tasks
 same names without asking each other, and equal passages get equal symbols but for a few
 at their ends.
 
-Every window of ``size`` words picks one of the symbols that its own words settle.  Only
-symbols that several documents pick can lie in a repeated window, so windows around other
-symbols are dropped at once, and the few that remain are compared as a whole.
+Every window of ``size`` words picks one of the symbols that its own words settle, and the
+neighbouring windows that pick the same symbol form a stretch.  Equal stretches of two
+documents settle all their windows at once.  Windows are compared one by one only where
+documents share a symbol but not the stretch around it, and only once per distinct stretch.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from courtflow.llm.texts import (
 from courtflow.sources.workspace import materialise
 
 OTHER = np.uint64(0xBF58476D1CE4E5B9)
+LEVELS = 4
 PART = 1_000_000  # words handled at once
 WORD = re.compile(rb"[ \t-\r]*[^ \t-\r]+")
 
@@ -35,22 +37,25 @@ WORD = re.compile(rb"[ \t-\r]*[^ \t-\r]+")
 class Symbols:
     """Symbols of a row of words: their names, and the words that settle each of them.
 
-    ``since`` and ``until`` bound the words from which it follows that the symbol is there.
+    ``since`` and ``until`` bound the words from which it follows that the symbol is there, and
+    ``lengths`` count the words that it stands for.
     """
 
     def __init__(self, names: np.ndarray):
         self.names = names
+        self.lengths = np.ones(len(names), np.int64)
         self.since = np.arange(len(names))
         self.until = self.since + 1
 
     def name_runs(self) -> None:
         starts = np.flatnonzero(np.r_[True, self.names[1:] != self.names[:-1]])
         ends = np.r_[starts[1:], len(self.names)] - 1
-        lengths = (ends - starts + 1).astype(np.uint64)
+        repeats = (ends - starts + 1).astype(np.uint64)
         names = self.names[starts]
         # Where a run ends depends on the symbols around it.
         since, until = self.since[np.maximum(starts - 1, 0)], self.until[np.minimum(ends + 1, len(self.names) - 1)]
-        self.names = np.where(lengths > 1, mix(names * ODD + lengths), names)
+        self.names = np.where(repeats > 1, mix(names * ODD + repeats), names)
+        self.lengths = np.add.reduceat(self.lengths, starts)
         self.since, self.until = since, until
 
     def name_pairs(self, level: int, breaks: np.ndarray) -> None:
@@ -66,6 +71,7 @@ class Symbols:
         since = np.where(left[first], self.since[first], self.since[np.maximum(first - 1, 0)])
         until = np.where(left[first], self.until[after], self.until[first])
         self.names, self.since, self.until = names, since, until
+        self.lengths = np.add.reduceat(self.lengths, first)
 
 
 def recompress(words: np.ndarray, levels: int) -> Symbols:
@@ -76,10 +82,14 @@ def recompress(words: np.ndarray, levels: int) -> Symbols:
     return symbols
 
 
-def least(names: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    """The place of the name with the lowest hash in each range, the first of equals; no range is empty."""
+def longest(names: np.ndarray, lengths: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """The place of the longest symbol in each range, of equals that with the lowest hash, then the first.
+
+    Long symbols are rare by themselves, so few texts share one by chance.  No range is empty.
+    """
     place = np.uint64(2**24 - 1)
-    tables = [mix(names) & ~place | np.arange(len(names), dtype=np.uint64)]
+    order = (63 - np.minimum(lengths, 63)).astype(np.uint64) << np.uint64(58) | mix(names) >> np.uint64(6)
+    tables = [order & ~place | np.arange(len(names), dtype=np.uint64)]
     size = np.frexp(stop - start)[1] - 1
     for k in range(int(size.max(initial=0))):
         tables.append(np.minimum(tables[-1], np.r_[tables[-1][2**k:], tables[-1][-(2**k):]]))
@@ -99,15 +109,15 @@ def picks(words: np.ndarray, size: int, levels: int) -> tuple[np.ndarray, np.nda
     # A window whose words settle no symbol, such as one within a run, picks a word.
     high = stop > start
     names, places = np.empty(len(windows), np.uint64), np.empty(len(windows), np.int64)
-    at = least(symbols.names, start[high], stop[high])
+    at = longest(symbols.names, symbols.lengths, start[high], stop[high])
     names[high], places[high] = symbols.names[at], at
-    at = least(words, windows[~high], windows[~high] + size)
+    at = longest(words, np.ones(len(words), np.int64), windows[~high], windows[~high] + size)
     names[~high], places[~high] = words[at], ~at
     return names, places
 
 
 def picked(rows: DataFrame, size: int, levels: int) -> DataFrame:
-    """The symbols that windows pick, with the first and last window that picks each: key, id, name, first, last."""
+    """Stretches of windows that pick the same symbol: key, id, name, content (a hash), first, last window."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,27 +146,35 @@ def picked(rows: DataFrame, size: int, levels: int) -> DataFrame:
         first = np.r_[True, (places[1:] != places[:-1]) | (owner[1:] != owner[:-1])]
         last = np.r_[first[1:], True]
         at = pa.array(np.array(part)[owner[first]])
+        # All these windows hold the symbol, so the first and the last of them cover the whole stretch.
+        hashes = window_hashes(words, size)[whole]
+        content = mix(mix(hashes[first] * ODD + hashes[last]) + (window[last] - window[first]).astype(np.uint64))
         return pa.RecordBatch.from_arrays(
             [batch.column("key").take(at), batch.column("id").take(at), pa.array(names[first].view(np.int64)),
-             pa.array(window[first].astype(np.int32)), pa.array(window[last].astype(np.int32))],
-            ["key", "id", "name", "first", "last"],
+             pa.array(content.view(np.int64)), pa.array(window[first].astype(np.int32)), pa.array(window[last].astype(np.int32))],
+            ["key", "id", "name", "content", "first", "last"],
         )
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"key bigint, id {id_type}, name bigint, first int, last int")
+    return rows.mapInArrow(run, f"key bigint, id {id_type}, name bigint, content bigint, first int, last int")
+
+
+def spans(stretches: list[dict], settled: bool) -> np.ndarray:
+    """The windows of all stretches that are, or are not, settled as repeats."""
+    found = [np.arange(s["first"], s["last"] + 1) for s in stretches if s["settled"] == settled]
+    return np.concatenate(found) if found else np.empty(0, np.int64)
 
 
 def windows(rows: DataFrame, size: int) -> DataFrame:
-    """Both hashes of the windows listed in ``ranges``: key, id, window, hash, check."""
+    """Both hashes of the windows in ``stretches`` that are still open: key, id, window, hash, check."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, (text, ranges) in enumerate(zip(byte_texts(batch.column("text")), batch.column("ranges").to_pylist())):
+            for i, (text, stretches) in enumerate(zip(byte_texts(batch.column("text")), batch.column("stretches").to_pylist())):
+                at = spans(stretches, False)
+                if not len(at):
+                    continue
                 words = hash_words(text.split())
-                wanted = np.zeros(len(words) - size + 1, bool)
-                for r in ranges:
-                    wanted[r["first"]:r["last"] + 1] = True
-                at = np.flatnonzero(wanted)
                 own = pa.array(np.full(len(at), i))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("key").take(own), batch.column("id").take(own), pa.array(at.astype(np.int32)),
@@ -170,15 +188,17 @@ def windows(rows: DataFrame, size: int) -> DataFrame:
 
 
 def cut(rows: DataFrame, size: int, shown: Callable[[bytes], str]) -> DataFrame:
-    """Texts without the words that the windows in ``repeats`` cover: key, n_words, n_removed, kept."""
+    """Texts without the words in ``repeats`` and settled ``stretches``: key, n_words, n_removed, kept."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts, removed, kept = [], [], []
-        for text, repeats in zip(byte_texts(batch.column("text")), batch.column("repeats").to_pylist()):
+        columns = [batch.column(c).to_pylist() for c in ("repeats", "stretches")]
+        for text, repeats, stretches in zip(byte_texts(batch.column("text")), *columns):
             words = WORD.findall(text)
+            covering = np.concatenate([spans(stretches, True), np.array(repeats or [], np.int64)])
             edges = np.zeros(len(words) + 1, np.int64)
-            np.add.at(edges, repeats, 1)
-            np.add.at(edges, np.array(repeats) + size, -1)
+            np.add.at(edges, covering, 1)
+            np.add.at(edges, covering + size, -1)
             left = [w for w, covered in zip(words, np.cumsum(edges).tolist()) if not covered]
             counts.append(len(words))
             removed.append(len(words) - len(left))
@@ -196,29 +216,31 @@ def keyed(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
                        F.col(text_column).alias("text"))
 
 
-def repeated_windows(rows: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 50,
-                     levels: int = 3) -> DataFrame:
-    """Rows with a window that a row with a smaller id holds too: key, text and all such windows as ``repeats``.
+def repeated_windows(rows: DataFrame, size: int, levels: int) -> DataFrame:
+    """Rows of (key, id, text) that may repeat a row with a smaller id: key, text, stretches, repeats.
 
-    ``row_key`` gives the key.  Texts shorter than a window and null texts have none.  Rows with a
-    null id are compared with no other.  Repeated rows give one result.
+    Settled stretches and the windows in ``repeats`` are all repeats.
     """
-    rows = keyed(rows, id_column, text_column)
-    symbols = materialise(picked(rows.where("id IS NOT NULL"), size, levels), "recompression")
-    shared = symbols.groupBy("name").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("name")
-    ranges = materialise(
-        symbols.join(shared, "name").groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("ranges")),
-        "shared-symbols",
+    found = materialise(picked(rows.where("id IS NOT NULL"), size, levels), "recompression")
+    contents = found.groupBy("name", "content").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    contents = materialise(contents, "stretches")
+    several = contents.groupBy("name").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a <> b")
+    shared = contents.join(several.select("name", F.lit(True).alias("open")), "name", "left").where("open OR low < high")
+    stretches = materialise(
+        found.join(shared.select("name", "content", "low", "open"), ["name", "content"]).where("id > low OR open")
+        .groupBy("key").agg(F.collect_set(F.struct("first", "last", (F.col("id") > F.col("low")).alias("settled"))).alias("stretches")),
+        "shared-stretches",
     )
-    texts = passing(rows, KeyFilter(ranges)).dropDuplicates(["key"])
-    texts = materialise(texts.join(ranges, "key"), "shared-texts")
-    found = windows(texts, size)
-    earliest = found.groupBy("hash", "check").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    texts = passing(rows, KeyFilter(stretches)).dropDuplicates(["key"])
+    texts = materialise(texts.join(stretches, "key"), "shared-texts")
+    open_windows = windows(texts, size)
+    earliest = open_windows.groupBy("hash", "check").agg(F.min("id").alias("low"))
     repeats = (
-        found.join(earliest.select("hash", "check", "low"), ["hash", "check"]).where("id > low")
+        open_windows.join(earliest, ["hash", "check"]).where("id > low")
         .groupBy("key").agg(F.collect_list("window").alias("repeats"))
     )
-    return texts.select("key", "text").join(repeats, "key")
+    settled = F.exists("stretches", lambda s: s["settled"])
+    return texts.join(repeats, "key", "left").where(settled | F.col("repeats").isNotNull())
 
 
 def remove_repeats(rows: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 50,
@@ -227,9 +249,10 @@ def remove_repeats(rows: DataFrame, id_column: str = "doc_id", text_column: str
 
     A word goes if it lies in a window of ``size`` words that a row with a smaller id holds too; the
     others keep their white space.  ``shown`` turns what is left into the value of kept.  Rows that lose
-    nothing are not returned, and rows that repeat both id and text give one result.
+    nothing are not returned, and rows that repeat both id and text give one result.  Null texts, texts
+    shorter than a window and rows with a null id lose nothing and take nothing from others.
     """
-    return cut(repeated_windows(rows, id_column, text_column, size), size, shown)
+    return cut(repeated_windows(keyed(rows, id_column, text_column), size, LEVELS), size, shown)
 
 
 def words_digest(text: bytes) -> str:

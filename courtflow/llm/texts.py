@@ -84,7 +84,7 @@ class KeyFilter:
     to drop most rows before a join.  The join itself decides.
     """
 
-    def __init__(self, keys: DataFrame, column: str = "key", bits: int = 2**26):
+    def __init__(self, keys: DataFrame, column: str = "key", bits: int = 2**25):
         self.mask = np.uint64(bits - 1)
         slot = F.col(column).bitwiseAND(F.lit(bits - 1))
         found = (
