@@ -28,7 +28,7 @@ from courtflow.llm.texts import (
 )
 from courtflow.sources.workspace import materialise
 
-SLOTS = 2**23
+SLOTS = 2**22
 BLOCK = 2**17
 FRAGMENT_BITS = 2
 
@@ -81,15 +81,15 @@ def frequencies(blocks: DataFrame) -> np.ndarray:
         for batch in batches:
             for block, data in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
                 part = np.frombuffer(data, f"u{len(data) // BLOCK}")
-                sums[block] = sums.get(block, np.zeros(BLOCK, np.int64)) + part
+                sums[block] = sums.get(block, np.zeros(BLOCK, np.uint64)) + part
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
+            [pa.array(list(sums), pa.int32()), pa.array([np.minimum(s, 2**32 - 1).astype(np.uint32).tobytes() for s in sums.values()], pa.binary())],
             ["block", "counts"])
 
-    total = np.zeros((SLOTS // BLOCK, BLOCK), np.int64)
+    total = np.zeros((SLOTS // BLOCK, BLOCK), np.uint32)
     merged = blocks.repartition("block").mapInArrow(run, "block int, counts binary")
     for row in merged.toLocalIterator():
-        total[row["block"]] = np.frombuffer(row["counts"], np.int64)
+        total[row["block"]] = np.frombuffer(row["counts"], np.uint32)
     return np.minimum(total - total.min(), 2**16 - 1).astype(np.uint16).ravel()
 
 
