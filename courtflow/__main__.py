@@ -4,7 +4,10 @@
         --data s3a://bucket/community --database community_reports --run-date 2024-02-15
 
 ``--data`` is a folder of ``<table>.parquet`` inputs or ``catalog:<db>``;
-reports are published into catalog database ``--database``.  Without
+reports are published into database ``--database`` of the Hive catalog, or
+into the relational database whose JDBC options the JSON file
+``--target-config`` holds.  Every run tags its rows with the day it loads, so
+that a rerun replaces them; ``--append`` adds them without a tag.  Without
 ``--run-date`` the day is today, so the run loads yesterday.
 
 Stream jobs (``stream-tail``, ``stream-parse``, ``stream-dedup``,
@@ -31,7 +34,7 @@ from pyspark.sql import SparkSession
 from courtflow.plans import jobs
 from courtflow.streaming import car_messages as cm
 from courtflow.sources.jdbc import JdbcTables
-from courtflow.sources.sinks import CatalogSink
+from courtflow.sources.sinks import CatalogSink, JdbcSink
 from courtflow.sources.tables import Location, RoutedTables
 
 JOBS = {
@@ -100,25 +103,32 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="output folder (stream jobs)")
     parser.add_argument("--checkpoint", help="checkpoint folder on shared storage (stream jobs)")
     parser.add_argument("--available-now", action="store_true", help="consume what is there, then stop")
+    parser.add_argument("--target-config", help="JSON file: JDBC options of the database receiving the reports")
+    parser.add_argument("--append", action="store_true", help="append incremental rows instead of replacing their day")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"courtflow-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"courtflow-{args.job}").enableHiveSupport().getOrCreate()
     if args.job in STREAMS:
         if not (args.output and args.checkpoint):
             parser.error("stream jobs need --output and --checkpoint")
         return run_stream(spark, args)
-    if not (args.data and args.database):
-        parser.error("report jobs need --data and --database")
-    sink = CatalogSink(spark, args.database)
+    if not (args.data and (args.database or args.target_config)):
+        parser.error("report jobs need --data, and --database or --target-config")
+    if args.target_config:
+        with open(args.target_config, encoding="utf-8") as f:
+            sink = JdbcSink(spark, json.load(f))
+    else:
+        sink = CatalogSink(spark, args.database)
+    day_slices = not args.append
     data = location(args.data, args.remote_config)
     if args.job in UPSERTS:
         result = UPSERTS[args.job](spark, data, sink, run_date=args.run_date)
     elif args.job == "daily-refresh":
         result = jobs.daily_refresh(spark, data, sink, run_date=args.run_date, go_live=args.go_live,
-                                    mode=args.mode, include_device_auth=args.include_device_auth)
+                                    mode=args.mode, include_device_auth=args.include_device_auth, day_slices=day_slices)
     else:
         mode = args.mode or jobs.choose_mode(args.run_date, args.go_live)
-        result = JOBS[args.job](spark, data, sink, mode=mode, run_date=args.run_date)
+        result = JOBS[args.job](spark, data, sink, mode=mode, run_date=args.run_date, day_slices=day_slices)
     result.show(100, truncate=False)
     return 0
 

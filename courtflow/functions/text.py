@@ -28,6 +28,12 @@ LENIENT_CODE_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
 # A decimal amount: optional sign, digits, optional fraction.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
+JSON_END = "end of value 7f3a"
+
+# Amounts are exact up to 10 decimal places and 18 places before the point.
+AMOUNT_TYPE = "DECIMAL(28,10)"
+TOO_FINE_PATTERN = r"\.[0-9]{10}0*[1-9]"
+
 # Characters up to U+0020: what counts as blank, and what is trimmed from amounts.
 EDGE_BLANKS_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 BLANK_PATTERN = r"^[\x00-\x20]*\z"
@@ -67,10 +73,16 @@ def lenient_code_sql(text: str) -> str:
     return f"try_cast(regexp_extract({text}, {pattern(LENIENT_CODE_PATTERN)}, 1) AS INT)"
 
 
-def decimal_amount_sql(text: str, scale: int = 6) -> str:
+def decimal_amount_sql(text: str) -> str:
     trimmed = f"regexp_replace({text}, {pattern(EDGE_BLANKS_PATTERN)}, '')"
+    exact = f"CASE WHEN NOT {trimmed} rlike {pattern(TOO_FINE_PATTERN)} THEN try_cast({trimmed} AS {AMOUNT_TYPE}) END"
     return (f"CASE WHEN {trimmed} rlike {pattern(DECIMAL_PATTERN)} "
-            f"THEN try_cast({trimmed} AS DECIMAL(38,{scale})) END")
+            f"THEN {held_sql(exact, AMOUNT_TYPE, trimmed)} END")
+
+
+def held_sql(value: str, kind: str, shown: str) -> str:
+    """``value``, or an error in every ANSI mode when it is NULL because ``kind`` cannot hold it."""
+    return f"coalesce({value}, raise_error(concat({lit(f'{kind} cannot hold ')}, CAST({shown} AS STRING))))"
 
 
 def only_spaces_sql(c: str) -> str:
@@ -113,9 +125,24 @@ def lenient_code(name: str) -> Column:
     return F.expr(lenient_code_sql(ref(name)))
 
 
-def decimal_amount(name: str, scale: int = 6) -> Column:
-    """Money text, trimmed of characters up to U+0020, as an exact decimal; NULL when not a number."""
-    return F.expr(decimal_amount_sql(ref(name), scale))
+def decimal_amount(name: str) -> Column:
+    """Money text, trimmed of characters up to U+0020, as an exact decimal; NULL when not a number.
+
+    An amount that ``AMOUNT_TYPE`` cannot hold exactly raises.
+    """
+    return F.expr(decimal_amount_sql(ref(name)))
+
+
+def whole_json(text: Column, opening: str) -> Column:
+    """True when the text is one JSON value that starts with ``opening``, and nothing follows it.
+
+    Spark's parser ignores what follows a value, so the text is read as the first of two
+    array elements; only a whole value leaves the second one in place.
+    """
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{JSON_END}"]')), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(
+        text.rlike("^[ \\t\\r\\n]*\\" + opening) & ~text.contains(JSON_END) & (F.size(parts) == 2)
+        & (F.element_at(parts, -1) == JSON_END), F.lit(False))
 
 
 def day_part(name: str) -> Column:

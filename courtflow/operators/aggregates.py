@@ -27,14 +27,14 @@ def count_distinct_rows(df: DataFrame, keys: Sequence[str], id_col: str = ID, al
 
 
 def approx_count_distinct_rows(
-    df: DataFrame, keys: Sequence[str], id_col: str = ID, alias: str = COUNT, rsd: float = 0.01
+    df: DataFrame, keys: Sequence[str], id_col: str = ID, alias: str = COUNT, lg_k: int = 14
 ) -> DataFrame:
-    """As ``count_distinct_rows`` but with a HyperLogLog++ estimate (relative error ``rsd``).
+    """As ``count_distinct_rows`` but with a HyperLogLog sketch of ``2 ** lg_k`` slots.
 
-    One shuffle of fixed-size sketches per group and task instead of one row
-    per distinct id: the choice for histories too large to count exactly.
+    A group and task send one sketch, which stays small while it holds few ids,
+    instead of one row per distinct id: the choice for histories too large to count exactly.
     """
-    return df.groupBy(*keys).agg(F.approx_count_distinct(id_col, rsd).cast("double").alias(alias))
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(id_col, lg_k)).cast("double").alias(alias))
 
 
 def sum_amounts(df: DataFrame, keys: Sequence[str], amounts: dict[str, str]) -> DataFrame:

@@ -136,6 +136,9 @@ def rejects(df: DataFrame, rule: CleaningRule) -> DataFrame:
     return totals.selectExpr(f"{lit(rule.source)} AS source", f"inline(array({rows}))", "total_rows", "kept_rows")
 
 
+REJECTED_SCHEMA = "source string, row string, failed array<struct<column: string, rule: string>>"
+
+
 def rejected_rows(df: DataFrame, rule: CleaningRule) -> DataFrame:
     """Rows the cleaning drops, one per dropped row: the row as JSON and the checks it failed."""
     failed = ", ".join(

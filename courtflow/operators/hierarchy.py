@@ -42,7 +42,7 @@ def parent_links(units: DataFrame, id_col: str = "uuid", parent_col: str = "pare
     )
 
 
-def roots_and_depths(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def roots_and_depths(links: DataFrame) -> DataFrame:
     """Per unit: root_uuid, depth (parent steps to the root) and in_cycle.
 
     Units whose walk revisits a unit get NULL root and depth and in_cycle true.
@@ -57,9 +57,8 @@ def roots_and_depths(links: DataFrame, max_rounds: int | None = None) -> DataFra
     unresolved_now = F.count_if(F.col("root").isNull())
     state, seen = _written(state, "tree-round", units=F.count(F.lit(1)), unresolved=unresolved_now)
     n, unresolved = seen["units"], seen["unresolved"]
-    reach, rounds = 1, 0
-    limit = max_rounds if max_rounds is not None else n.bit_length() + 3
-    while rounds < limit and reach <= 2 * n and unresolved > 0:
+    reach = 1
+    while reach <= 2 * n and unresolved > 0:
         t = state.select(
             F.col("uuid").alias("t_uuid"), F.col("jump").alias("t_jump"), F.col("dist").alias("t_dist"),
             F.col("root").alias("t_root"), F.col("depth").alias("t_depth"),
@@ -78,7 +77,6 @@ def roots_and_depths(links: DataFrame, max_rounds: int | None = None) -> DataFra
         )
         state, seen = _written(state, "tree-round", unresolved=unresolved_now)
         reach *= 2
-        rounds += 1
         still = seen["unresolved"]
         if still == unresolved:
             break

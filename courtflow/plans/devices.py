@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.functions import labels
+from courtflow.functions.text import whole_json
 from courtflow.operators.aggregates import approx_count_distinct_rows, count_distinct_rows
 from courtflow.operators.cleaning import DEVICE_ACCESS, DEVICE_AUTH, FULL, INCREMENTAL, clean, previous_day
 from courtflow.plans import DEFAULT_RUN_DATE, sql_rules
@@ -53,7 +54,7 @@ def credential_codes(rows: DataFrame) -> DataFrame:
     Text that is not such an array (a bare code, '[x]', junk), NULL and '[]'
     give no row.  Columns: the input's columns plus ``code``.
     """
-    codes = F.from_json("credencetype", "array<int>")
+    codes = F.when(whole_json(F.col("credencetype"), "["), F.from_json("credencetype", "array<int>"))
     return rows.select("*", F.explode(codes).alias("code"))
 
 

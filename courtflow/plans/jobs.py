@@ -124,19 +124,21 @@ def payment_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None
 
 
 def court_dimension_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None, mode: str = FULL,
-                        run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+                        run_date: str = DEFAULT_RUN_DATE, day_slices: bool = False) -> DataFrame:
     """The community list; incremental loads append the day's changed rows as a change log."""
     sink = sink or fresh_sink(spark)
     rows = dimensions.court_rows(dimensions.courts(spark, data_dir, check_mode(mode), run_date))
-    return _result(spark, _publish(sink, {"base_court": lambda: rows}, mode, None))
+    return _result(spark, _publish(sink, {"base_court": lambda: rows}, mode,
+                                    previous_day(run_date) if day_slices else None))
 
 
 def org_dimension_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None, mode: str = FULL,
-                      run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+                      run_date: str = DEFAULT_RUN_DATE, day_slices: bool = False) -> DataFrame:
     """Kept organisation units with level labels."""
     sink = sink or fresh_sink(spark)
     rows = dimensions.org_rows(dimensions.orgs(spark, data_dir, check_mode(mode), run_date))
-    return _result(spark, _publish(sink, {"erp_org": lambda: rows}, mode, None))
+    return _result(spark, _publish(sink, {"erp_org": lambda: rows}, mode,
+                                    previous_day(run_date) if day_slices else None))
 
 
 def court_dimension_upsert_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None,
@@ -162,8 +164,11 @@ def choose_mode(run_date: str, go_live: str = DEFAULT_GO_LIVE) -> str:
 
 def daily_refresh(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None, run_date: str = DEFAULT_RUN_DATE,
                   go_live: str = DEFAULT_GO_LIVE, mode: str | None = None,
-                  include_device_auth: bool = False) -> DataFrame:
-    """Run the daily jobs in order with one mode and run date; stop and report on a failure."""
+                  include_device_auth: bool = False, day_slices: bool = False) -> DataFrame:
+    """Run the daily jobs in order with one mode and run date; stop and report on a failure.
+
+    ``day_slices`` makes a rerun of an incremental day replace that day's rows.
+    """
     mode = check_mode(mode or choose_mode(run_date, go_live))
     sink = sink or fresh_sink(spark)
     jobs: list[tuple[str, Callable[..., DataFrame]]] = [("ic_card_job", ic_card_job), ("car_parking_job", car_parking_job)]
@@ -174,7 +179,7 @@ def daily_refresh(spark: SparkSession, data_dir: Location, sink: ReportSink | No
     written: list[tuple[str, int, str]] = []
     for name, job in jobs:
         try:
-            rows = job(spark, data_dir, sink, mode=mode, run_date=run_date).collect()
+            rows = job(spark, data_dir, sink, mode=mode, run_date=run_date, day_slices=day_slices).collect()
         except Exception as exc:
             raise JobFailed(name, written, exc) from exc
         written += [(r.target, r.row_count, mode) for r in rows]

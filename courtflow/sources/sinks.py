@@ -69,13 +69,17 @@ class ReportSink:
     """Base class: subclasses read, probe and load staged rows; ``write`` and ``merge`` are shared."""
 
     def write(self, table: str, df: DataFrame, mode: str = FULL, load_date: str | None = None) -> int:
-        """Load ``df`` into ``table``; returns the number of rows written."""
+        """Load ``df`` into ``table``; returns the number of rows written.
+
+        With ``load_date`` the rows carry that day: an incremental load replaces
+        the day's rows only, a full load still replaces all rows.
+        """
         identifier(table)
         check_mode(mode)
         if load_date is not None:
             df = df.select(F.lit(day_literal(load_date)).alias(LOAD_DATE), *df.columns)
         staged, rows = stage(df, f"stage-{table}")
-        if load_date is not None:
+        if load_date is not None and (mode != FULL or not self.exists(table)):
             self._replace_day(table, staged, load_date)
         elif mode == FULL:
             self._replace_all(table, staged)

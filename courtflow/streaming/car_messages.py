@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
+from courtflow.functions.text import whole_json
 from courtflow.sources.tables import SCHEMAS
 
 TOPIC = "community_car"
@@ -85,8 +86,8 @@ def decoded(messages: DataFrame) -> DataFrame:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when text is a well-formed JSON object (not an array, scalar, '' or cut short)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when text is one whole JSON object (not an array, scalar, '', cut short or followed by more)."""
+    return whole_json(text, "{")
 
 
 def parsed(messages: DataFrame) -> DataFrame:
@@ -96,8 +97,8 @@ def parsed(messages: DataFrame) -> DataFrame:
     return messages.select(
         "partition", "offset", "key", "value", "timestamp",
         is_json_object(text).alias("parsed"),
-        *[payload.getField(f).alias(f) for f in PAYLOAD_FIELDS],
-    ).withColumn("parsed", F.coalesce("parsed", F.lit(False)))
+        *[F.when(is_json_object(text), payload.getField(f)).alias(f) for f in PAYLOAD_FIELDS],
+    )
 
 
 def gate_events(parsed_rows: DataFrame) -> DataFrame:
