@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from courtflow.llm.components import connected
 from courtflow.llm.texts import (
-    KeyFilter, byte_texts, documents, hash_words, map_batches, mix, passing, window_hashes,
+    KeyFilter, byte_texts, documents, hash_words, map_batches, mix, passing, slices, window_hashes,
 )
 from courtflow.sources.workspace import materialise
 
@@ -53,7 +53,7 @@ def summarise(rows: DataFrame, size: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, counts, id_type = ["id", "node", "n", "block", "counts"], np.zeros(SLOTS, np.uint32), None
-        for batch in batches:
+        for batch in slices(batches):
             nodes, sizes, id_type = [], [], batch.schema.field("id").type
             for text in byte_texts(batch.column("text")):
                 grams = ngrams(text, size)
@@ -102,7 +102,7 @@ def first_grams(rows: DataFrame, size: int, percent: int, order: np.ndarray) ->
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in slices(batches):
             found, nodes, sizes = [], [], []
             for text in byte_texts(batch.column("text")):
                 grams = ngrams(text, size)

@@ -109,12 +109,19 @@ def passing(rows: DataFrame, keys: KeyFilter) -> DataFrame:
     return map_batches(rows, choose, rows.schema)
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Cut batches into pieces, so that what a step makes of a piece stays small."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch],
                 schema: str | StructType) -> DataFrame:
-    """Apply ``fn`` to every Arrow batch of ``df``."""
+    """Apply ``fn`` to every small Arrow batch of ``df``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield fn(batch)
 
     return df.mapInArrow(run, schema)
