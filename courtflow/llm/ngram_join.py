@@ -186,14 +186,11 @@ def similar_groups(rows: DataFrame, size: int = 5, percent: int = 80, id_column:
     order = frequencies(summary.where("block IS NOT NULL").select("block", "counts"))
     grams = materialise(first_grams(rows.where("id IS NOT NULL"), size, percent, order), "first-ngrams")
 
-    held = grams.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    shared = materialise(grams.join(held.select("gram"), "gram"), "shared-ngrams")
-    # The hub of an n-gram is the most typical text there: few n-grams come before the first one it shares.
-    # Texts of one family mostly agree on their hub, so each is compared with few others.
-    rarer = shared.groupBy("node").agg(F.min(F.col("n") - F.col("rest")).alias("rarer"))
-    hubs = shared.join(rarer, "node").groupBy("gram").agg(F.min(F.struct("rarer", "node", "n", "rest")).alias("hub"))
-    hubs = shared.join(hubs, "gram")
-    stars = hubs.where(F.col("node") != F.col("hub.node")).where(
+    # The hub of an n-gram has the fewest rarer n-grams before it: it is the most typical text there.
+    typical = F.struct((F.col("n") - F.col("rest")).alias("rarer"), "node", "n", "rest")
+    hubs = grams.groupBy("gram").agg(F.min(typical).alias("hub"), F.min("node").alias("low"), F.max("node").alias("high"))
+    shared = materialise(grams.join(hubs.where("low <> high").select("gram", "hub"), "gram"), "shared-ngrams")
+    stars = shared.where(F.col("node") != F.col("hub.node")).where(
         enough(F.least("rest", "hub.rest"), F.col("n"), F.col("hub.n"), percent)
     ).select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
     stars = materialise(stars.distinct(), "ngram-pairs")
