@@ -39,11 +39,13 @@ class ByteIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known = UnitCache(self.solve, 700_000)
+        self.known = UnitCache(self.solve, 500_000)
 
     def solve(self, units: list[str]) -> Iterator[bytes]:
-        for found in self.tokenizer.encode_batch_fast(units, add_special_tokens=False):
-            yield b"".join([i.to_bytes(4, "little") for i in found.ids])
+        # The library's results take far more room than the ids, so a few thousand are made at a time.
+        for start in range(0, len(units), 4000):
+            for found in self.tokenizer.encode_batch_fast(units[start:start + 4000], add_special_tokens=False):
+                yield b"".join([i.to_bytes(4, "little") for i in found.ids])
 
     @staticmethod
     def cut(text: str) -> list[str]:

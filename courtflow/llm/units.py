@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 MAX_UNITS = 1_000_000
-CHUNK = 4_000_000
+CHUNK = 2_000_000
 
 
 class UnitCache(dict):
