@@ -64,7 +64,12 @@ STREAMS = {
 
 
 def run_stream(spark: SparkSession, args) -> int:
-    """Start a stream job on the broker topic (or stored topic files) and run it until stopped."""
+    """Start a stream job on the broker topic (or stored topic files) and run it until stopped.
+
+    State is kept in RocksDB, on disk, as de-duplication remembers every payload.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     if args.brokers:
         source = cm.broker_source(spark, {"kafka.bootstrap.servers": args.brokers}, args.topic)
     elif args.source_folder:

@@ -124,11 +124,6 @@ def access_description(detail: DataFrame) -> DataFrame:
     return count_distinct_rows(detail, ("description", "updatetimeDay", "courtuuid"))
 
 
-def access_updatetime(detail: DataFrame) -> DataFrame:
-    """The published time-distribution report: the same rows as the per-device report."""
-    return access_devicetype(detail)
-
-
 def access_hour_band(detail: DataFrame) -> DataFrame:
     """Passages per device, hour band, day and community."""
     return count_distinct_rows(detail, ("devicename", "updatetimeLevel", "updatetimeDay", "courtuuid"))
@@ -138,7 +133,8 @@ ACCESS_REPORTS = {
     "device_access_usertype": access_usertype,
     "device_access_devicetype": access_devicetype,
     "device_access_description": access_description,
-    "device_access_updatetime": access_updatetime,
+    # The time-distribution report is published with the rows of the per-device report.
+    "device_access_updatetime": access_devicetype,
 }
 
 
@@ -159,7 +155,7 @@ def device_access_description(spark: SparkSession, data_dir: Location) -> DataFr
 
 
 def device_access_updatetime(spark: SparkSession, data_dir: Location) -> DataFrame:
-    return access_updatetime(access_labelled(spark, data_dir))
+    return access_devicetype(access_labelled(spark, data_dir))
 
 
 def device_access_hour_band(spark: SparkSession, data_dir: Location) -> DataFrame:

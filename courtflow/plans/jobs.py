@@ -1,8 +1,8 @@
 """Daily jobs: clean, label, report and publish, in full or for one day.
 
-Each job reads its input once, cleans and labels it, keeps that shared detail
-persisted (memory, spilling to disk) while its reports are computed, and
-publishes every report through a ``ReportSink``.  A job returns one row per
+Each job reads its input once, cleans and labels it, writes that shared detail
+to the shared work folder, and publishes every report of it through a
+``ReportSink``; a lost executor repeats no part of the detail.  A job returns one row per
 target written: the target's name and its row count.
 
 ``daily_refresh`` picks the mode from a go-live date and runs the enabled
@@ -12,10 +12,10 @@ failure.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from courtflow.operators.cleaning import FULL, INCREMENTAL, check_mode, previous_day
@@ -24,7 +24,7 @@ from courtflow.plans import DEFAULT_RUN_DATE, cards, devices, dimensions, parkin
 from courtflow.plans import payments as payment_plans
 from courtflow.sources.sinks import CatalogSink, ReportSink
 from courtflow.sources.tables import Location
-from courtflow.sources.workspace import new_work_folder
+from courtflow.sources.workspace import materialise, new_work_folder
 
 RESULT_SUFFIX = "_result"
 RESULT_SCHEMA = "target string, row_count bigint"
@@ -40,6 +40,14 @@ class JobFailed(RuntimeError):
         self.written = written
 
 
+class PublishFailed(RuntimeError):
+    """A report could not be published; carries the job's targets that were written all the same."""
+
+    def __init__(self, target: str, written: list[tuple[str, int]], cause: BaseException):
+        super().__init__(f"{target}: {cause}")
+        self.written = written
+
+
 PARALLEL_REPORTS = 4
 
 
@@ -50,25 +58,23 @@ def _publish(sink: ReportSink, reports: dict[str, Callable[[], DataFrame]], mode
     Each target is still computed before it is touched, and the first
     failure is raised once the running loads have finished.
     """
-    if len(reports) == 1:
-        (target, build), = reports.items()
-        return [(target, sink.write(target, build(), mode, load_date))]
     with ThreadPoolExecutor(max_workers=min(PARALLEL_REPORTS, len(reports))) as pool:
         futures = {t: pool.submit(sink.write, t, build(), mode, load_date) for t, build in reports.items()}
-    return [(t, f.result()) for t, f in futures.items()]
+    written = [(t, f.result()) for t, f in futures.items() if not f.exception()]
+    for target, future in futures.items():
+        if error := future.exception():
+            raise PublishFailed(target, written, error) from error
+    return written
 
 
 def _run_shared(detail: DataFrame, reports: dict[str, Callable[[DataFrame], DataFrame]], sink: ReportSink,
                 mode: str, run_date: str, day_slices: bool) -> list[tuple[str, int]]:
-    """Persist the shared detail, publish each report of it, then release it."""
+    """Write the shared detail once and publish each report of it; a report with several targets is computed once."""
     load_date = previous_day(run_date) if day_slices else None
-    detail = detail.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _publish(
-            sink, {name + RESULT_SUFFIX: (lambda f=f: f(detail)) for name, f in reports.items()}, mode, load_date
-        )
-    finally:
-        detail.unpersist()
+    detail = materialise(detail, "job-detail")
+    repeated = {f: materialise(f(detail), "job-report") for f, n in Counter(reports.values()).items() if n > 1}
+    builds = {name + RESULT_SUFFIX: (lambda f=f: repeated[f] if f in repeated else f(detail)) for name, f in reports.items()}
+    return _publish(sink, builds, mode, load_date)
 
 
 def fresh_sink(spark: SparkSession, purpose: str = "reports") -> CatalogSink:
@@ -180,6 +186,8 @@ def daily_refresh(spark: SparkSession, data_dir: Location, sink: ReportSink | No
     for name, job in jobs:
         try:
             rows = job(spark, data_dir, sink, mode=mode, run_date=run_date, day_slices=day_slices).collect()
+        except PublishFailed as exc:
+            raise JobFailed(name, written + [(t, n, mode) for t, n in exc.written], exc) from exc
         except Exception as exc:
             raise JobFailed(name, written, exc) from exc
         written += [(r.target, r.row_count, mode) for r in rows]

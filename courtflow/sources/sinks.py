@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -255,35 +256,47 @@ class JdbcSink(ReportSink):
         return self.spark.read.format("jdbc").options(**self.options).option("dbtable", identifier(table)).load()
 
     def exists(self, table: str) -> bool:
-        """True when the table answers a schema probe."""
-        try:
-            self.read(table).schema
-        except Exception:
+        """Whether the database lists the table; a database that cannot be asked raises."""
+        with self._connection() as conn:
+            meta = conn.getMetaData()
+            name = identifier(table)
+            if meta.storesUpperCaseIdentifiers():
+                name = name.upper()
+            elif meta.storesLowerCaseIdentifiers():
+                name = name.lower()
+            listed = meta.getTables(conn.getCatalog(), conn.getSchema(), name, None)
+            while listed.next():  # an underscore in the name also matches other letters
+                if listed.getString("TABLE_NAME") == name:
+                    return True
             return False
-        return True
 
     def _writer(self, table: str, staged: DataFrame):
         if self.write_partitions:
             staged = staged.coalesce(self.write_partitions)
         return staged.write.format("jdbc").options(**self.options).option("dbtable", identifier(table))
 
-    def execute(self, statement: str, *params) -> int:
-        """Run one data-changing statement on the target database; errors are raised.
+    @contextmanager
+    def _connection(self):
+        """A connection of the driver process, with the same driver and options Spark uses for the writes.
 
-        Spark's JDBC source reads and appends but runs no other statements, so
-        the statement goes through the JVM's JDBC driver manager in the driver
-        process, with the same driver and options Spark uses for the writes.
+        Spark registers the driver class, so that one passed with ``--jars`` is found too.
         """
         jvm = self.spark.sparkContext._gateway.jvm
         props = jvm.java.util.Properties()
         for k, v in self.options.items():
             if k not in ("url", "dbtable", "query"):
                 props.setProperty(k, str(v))
-        driver = self.options.get("driver")
-        if driver:
-            jvm.java.lang.Class.forName(driver)
+        if driver := self.options.get("driver"):
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(driver)
         conn = jvm.java.sql.DriverManager.getConnection(self.options["url"], props)
         try:
+            yield conn
+        finally:
+            conn.close()
+
+    def execute(self, statement: str, *params) -> int:
+        """Run one data-changing statement on the target database, which Spark's JDBC source cannot; errors are raised."""
+        with self._connection() as conn:
             stmt = conn.prepareStatement(statement)
             try:
                 for i, p in enumerate(params, start=1):
@@ -291,8 +304,6 @@ class JdbcSink(ReportSink):
                 return stmt.executeUpdate()
             finally:
                 stmt.close()
-        finally:
-            conn.close()
 
     def _replace_all(self, table: str, staged: DataFrame) -> None:
         verb = "TRUNCATE TABLE" if self.clear == "truncate" else "DELETE FROM"

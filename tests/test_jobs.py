@@ -234,3 +234,38 @@ def test_jdbc_merge_replaces_by_key(spark, sf001):
     sink.merge("courts", second, ["uuid"])
     sink.merge("courts", second, ["uuid"])
     assert rows(sink.read("courts").select(*first.columns)) == rows(first) + rows(second)
+
+
+def test_failed_job_lists_the_targets_it_had_written(spark, sf001):
+    sink = jobs.fresh_sink(spark)
+    write = sink.write
+
+    def refuse_one(table, *args):
+        if table == "ic_card_status_result":
+            raise OSError("no room left")
+        return write(table, *args)
+
+    sink.write = refuse_one
+    with pytest.raises(jobs.JobFailed, match="ic_card_status_result: no room left") as failed:
+        jobs.daily_refresh(spark, sf001, sink)
+    assert failed.value.written == [("ic_card_user_result", sink.read("ic_card_user_result").count(), INCREMENTAL)]
+
+
+def test_device_targets_hold_their_reports(spark, sf001):
+    from courtflow.plans import devices
+
+    sink = jobs.fresh_sink(spark)
+    jobs.device_access_job(spark, sf001, sink)
+    want = rows(devices.device_access_devicetype(spark, sf001))
+    assert rows(sink.read("device_access_devicetype_result")) == want
+    assert rows(sink.read("device_access_updatetime_result")) == want
+
+
+def test_an_unreachable_database_is_not_a_missing_table(spark):
+    sink = JdbcSink(spark, derby())
+    assert not sink.exists("stay_s")
+    sink.execute("CREATE TABLE stayxs (n INT)")
+    assert not sink.exists("stay_s") and sink.exists("stayxs")
+    gone = JdbcSink(spark, {"url": "jdbc:derby:memory:never_created", "driver": DERBY})
+    with pytest.raises(Exception, match="never_created"):
+        gone.exists("stays")
