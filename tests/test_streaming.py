@@ -195,3 +195,18 @@ def test_command_line_stream_tail(spark, sf001):
                      "--available-now"]) == 0
     got = Counter((r.partition, r.offset) for r in spark.read.parquet(out).collect())
     assert got == Counter((m["partition"], m["offset"]) for m in _messages(sf001))
+
+
+def test_command_line_stream_counts_resume_from_stored_state(spark, sf001):
+    from courtflow.__main__ import main
+    from courtflow.streaming.runs import car_stream_daily_counts
+
+    want = Counter(tuple(r) for r in car_stream_daily_counts(spark, sf001).collect())
+    work = tempfile.mkdtemp(prefix="cli-counts-")
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    for _ in range(2):
+        assert main(["stream-counts", "--source-folder", sf001, "--output", out, "--checkpoint", ckpt,
+                     "--available-now"]) == 0
+    assert Counter(tuple(r) for r in cm.daily_count_log(out).read(spark).collect()) == want
+    state = [name for _, _, names in os.walk(os.path.join(ckpt, "state")) for name in names]
+    assert any(name.endswith(".zip") or name.endswith(".changelog") for name in state)
