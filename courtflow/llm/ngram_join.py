@@ -11,6 +11,10 @@ good the order is, never which pairs are found.
 Large families of near copies are not compared all with all: every candidate is first
 compared with the most typical text that shares an n-gram with it, and after that only
 texts that are still in different groups are.
+
+Before sets are compared, their parity sketches are: one bit for each few n-grams, which
+tells whether an odd number of them fell there.  Sketches never differ in more bits than
+the sets differ in n-grams, so no pair that reaches the similarity is lost.
 """
 
 from __future__ import annotations
@@ -47,30 +51,47 @@ def slots(grams: np.ndarray) -> np.ndarray:
     return (grams & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
+def parity_sketch(grams: np.ndarray) -> bytes:
+    """Two to four bits for each n-gram, a power of two in all: whether an odd number fell on each."""
+    bits = max(64, 2 << (2 * len(grams) - 1).bit_length() - 1)
+    counts = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits(counts.astype(np.uint8) & 1, bitorder="little").tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """A number of n-grams in which two sketched sets differ at least."""
+    a, b = sorted((x, y), key=len)
+    while len(b) > len(a):
+        half = len(b) // 2
+        b = (int.from_bytes(b[:half], "little") ^ int.from_bytes(b[half:], "little")).to_bytes(half, "little")
+    return (int.from_bytes(a, "little") ^ int.from_bytes(b, "little")).bit_count()
+
+
 def summarise(rows: DataFrame, size: int) -> DataFrame:
-    """A row for each text (id, node, n), and each task's n-gram counts in blocks (block, counts)."""
+    """A row for each text (id, node, n, sketch), and each task's n-gram counts in blocks (block, counts)."""
     kind = rows.schema["id"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, counts, id_type = ["id", "node", "n", "block", "counts"], np.zeros(SLOTS, np.uint32), None
+        names, counts, id_type = ["id", "node", "n", "sketch", "block", "counts"], np.zeros(SLOTS, np.uint32), None
         for batch in slices(batches):
-            nodes, sizes, id_type = [], [], batch.schema.field("id").type
+            nodes, sizes, sketches, id_type = [], [], [], batch.schema.field("id").type
             for text in byte_texts(batch.column("text")):
                 grams = ngrams(text, size)
                 np.add.at(counts, slots(grams), 1)
                 nodes.append(set_digest(grams) if len(grams) else None)
                 sizes.append(len(grams))
+                sketches.append(parity_sketch(grams) if len(grams) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
+                [batch.column("id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()),
                  pa.nulls(len(nodes), pa.int32()), pa.nulls(len(nodes), pa.binary())], names)
         for block, part in enumerate(counts.reshape(-1, BLOCK)):
             if part.any():
                 kind = np.min_scalar_type(part.max())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(1, id_type), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
+                    [pa.nulls(1, id_type), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
                      pa.array([block], pa.int32()), pa.array([part.astype(kind).tobytes()], pa.binary())], names)
 
-    return rows.mapInArrow(run, f"id {kind}, node bigint, n bigint, block int, counts binary")
+    return rows.mapInArrow(run, f"id {kind}, node bigint, n bigint, sketch binary, block int, counts binary")
 
 
 def frequencies(blocks: DataFrame) -> np.ndarray:
@@ -130,6 +151,21 @@ def enough(overlap: Column, n: Column, m: Column, percent: int) -> Column:
     return (100 + percent) * overlap.cast("bigint") >= percent * (n.cast("bigint") + m)
 
 
+def promising(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches (node, n, sketch) allow the similarity."""
+
+    def choose(batch: pa.RecordBatch) -> pa.RecordBatch:
+        both = zip(*[batch.column(c).to_pylist() for c in ("n", "m", "left", "right")])
+        near = [(100 + percent) * least_difference(x, y) <= (100 - percent) * (n + m) for n, m, x, y in both]
+        return batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    both = (
+        pairs.join(sketches.select(F.col("node").alias("a"), "n", F.col("sketch").alias("left")), "a")
+        .join(sketches.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("sketch").alias("right")), "b")
+    )
+    return map_batches(both.select("a", "b", "n", "m", "left", "right"), choose, "a bigint, b bigint")
+
+
 def linked(pairs: DataFrame, rows: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) that reach the similarity, by overlaps summed over the fragments of the order."""
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
@@ -193,7 +229,8 @@ def similar_groups(rows: DataFrame, size: int = 5, percent: int = 80, id_column:
     stars = shared.where(F.col("node") != F.col("hub.node")).where(
         enough(F.least("rest", "hub.rest"), F.col("n"), F.col("hub.n"), percent)
     ).select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
-    stars = materialise(stars.distinct(), "ngram-pairs")
+    sketches = summary.where("node IS NOT NULL").select("node", "n", "sketch").dropDuplicates(["node"])
+    stars = materialise(promising(stars.distinct(), sketches, percent), "ngram-pairs")
     links = materialise(linked(stars, rows, members, size, percent), "ngram-links")
     labels = connected(links)
 
@@ -210,7 +247,7 @@ def similar_groups(rows: DataFrame, size: int = 5, percent: int = 80, id_column:
     pairs = spread.join(other, "gram").where("node < other_node AND label <> other_label").where(
         enough(F.least("rest", "other_rest"), F.col("n"), F.col("other_n"), percent)
     ).select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
-    pairs = materialise(pairs, "ngram-pairs")
+    pairs = materialise(promising(pairs, sketches, percent), "ngram-pairs")
     if not pairs.isEmpty():
         labels = connected(links.union(linked(pairs, rows, members, size, percent)))
 

@@ -112,6 +112,15 @@ def test_similar_groups_equal_brute_force(rows, texts, size, percent):
     assert {r.id: (r.n_ngrams, r.group_id) for r in found} == {i: (len(sets[i]), group[i]) for i in texts}
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    draw = np.random.default_rng(3)
+    for n, m in ((1, 1), (1, 2), (40, 44), (300, 250), (1000, 3000)):
+        pool = np.unique(draw.integers(0, 2**63, n + m, np.uint64))
+        x, y = pool[:n], pool[n // 2:n // 2 + m]
+        least = ngram_join.least_difference(ngram_join.parity_sketch(x), ngram_join.parity_sketch(y))
+        assert least <= len(np.setxor1d(x, y)) and ngram_join.least_difference(*[ngram_join.parity_sketch(x)] * 2) == 0
+
+
 def test_removed_words_equal_brute_force(rows, texts):
     first: dict[tuple, int] = {}
     split = {i: texts[i].split() for i in sorted(texts)}
