@@ -20,6 +20,7 @@ OTHER = "其他"  # "other": the fallback label of every rule
 # and nothing else.  ``\z`` anchors at the very end (``$`` would let a
 # trailing newline through).
 STRICT_INT_PATTERN = r"^([+-]?[0-9]+)\z"
+EXACT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # A numeric code as the lenient text-to-int cast reads it: an integer part,
 # optionally followed by a dot and fraction digits that are dropped.
@@ -154,6 +155,11 @@ def day_part(name: str) -> Column:
     return F.expr(day_part_sql(ref(name)))
 
 
+def exact_time(name: str) -> Column:
+    """Text written exactly yyyy-MM-dd HH:mm:ss as a wall-clock time; NULL when it is no valid time."""
+    return F.expr(f"CASE WHEN {ref(name)} rlike {pattern(EXACT_TIME_PATTERN)} THEN try_cast({ref(name)} AS TIMESTAMP_NTZ) END")
+
+
 def hour_token(name: str) -> Column:
     """The hour of time text: after the first space, up to the next space or colon, as int."""
     return F.expr(hour_token_sql(ref(name)))

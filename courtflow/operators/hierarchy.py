@@ -105,17 +105,20 @@ def ancestor_pairs(links: DataFrame) -> DataFrame:
     return pairs
 
 
-def subtree_sizes(units: DataFrame, links: DataFrame, court_col: str = "court_uuid") -> DataFrame:
-    """Per unit: descendants (other units below it) and courts (distinct non-empty court ids in its subtree)."""
-    pairs = ancestor_pairs(links)
-    courts = units.select(F.col("uuid").alias("member"), F.col(court_col).alias("court"))
-    members = (
-        pairs.where(F.col("uuid") != F.col("ancestor"))
+def subtree_members(links: DataFrame) -> DataFrame:
+    """Every (uuid, member) pair of a unit and itself or a unit below it."""
+    return (
+        ancestor_pairs(links).where(F.col("uuid") != F.col("ancestor"))
         .select(F.col("ancestor").alias("uuid"), F.col("uuid").alias("member"))
         .unionByName(links.select("uuid", F.col("uuid").alias("member")))
         .distinct()
     )
-    with_courts = members.join(courts, "member", "left")
+
+
+def subtree_sizes(units: DataFrame, links: DataFrame, court_col: str = "court_uuid") -> DataFrame:
+    """Per unit: descendants (other units below it) and courts (distinct non-empty court ids in its subtree)."""
+    courts = units.select(F.col("uuid").alias("member"), F.col(court_col).alias("court"))
+    with_courts = subtree_members(links).join(courts, "member", "left")
     has_court = F.col("court").isNotNull() & (F.col("court") != F.lit(""))
     return with_courts.groupBy("uuid").agg(
         (F.count_distinct("member") - F.lit(1)).cast("bigint").alias("descendants"),

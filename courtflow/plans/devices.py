@@ -108,8 +108,12 @@ def label_access(rows: DataFrame) -> DataFrame:
     )
 
 
+def access_rows(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    return clean(read_table(spark, data_dir, "device_access"), DEVICE_ACCESS, mode, run_date)
+
+
 def access_labelled(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    return label_access(clean(read_table(spark, data_dir, "device_access"), DEVICE_ACCESS, mode, run_date))
+    return label_access(access_rows(spark, data_dir, mode, run_date))
 
 
 def access_usertype(detail: DataFrame) -> DataFrame:

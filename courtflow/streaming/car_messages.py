@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
-from courtflow.functions.text import whole_json
+from courtflow.functions.text import exact_time, present, whole_json
 from courtflow.sources.tables import SCHEMAS
 
 TOPIC = "community_car"
@@ -123,19 +123,25 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     )
 
 
-def daily_counts(messages: DataFrame) -> DataFrame:
-    """Gate events per community, event day and direction; copies count once.
+def distinct_payloads(messages: DataFrame) -> DataFrame:
+    """One message of each (key, value).
 
-    A message counts for the day of its own event time, however late it arrives.
     Copies are recognised by SHA-256 digests of key and value, so the
     de-duplication state holds two fixed-size digests per distinct payload.
     """
-    unique = (
+    return (
         messages.withColumn("key_digest", F.sha2(F.col("key"), 256))
         .withColumn("value_digest", F.sha2(F.col("value"), 256))
         .dropDuplicates(["key_digest", "value_digest"])
     )
-    events = gate_events(parsed(unique)).where(
+
+
+def daily_counts(messages: DataFrame) -> DataFrame:
+    """Gate events per community, event day and direction; copies count once.
+
+    A message counts for the day of its own event time, however late it arrives.
+    """
+    events = gate_events(parsed(distinct_payloads(messages))).where(
         F.col("courtid").isNotNull() & F.col("event").isNotNull() & F.col("eventtime").isNotNull())
     return events.groupBy("courtid", F.substring("eventtime", 1, 10).alias("event_day"), "event").agg(
         F.count(F.lit(1)).alias("events"))
@@ -327,6 +333,10 @@ DAILY_COUNT_SCHEMA = T.StructType([
     T.StructField("courtid", T.StringType()), T.StructField("event_day", T.StringType()),
     T.StructField("event", T.StringType()), T.StructField("events", T.LongType()),
 ])
+HOURLY_MOVE_SCHEMA = T.StructType([
+    T.StructField("courtid", T.StringType()), T.StructField("hour", T.StringType()),
+    T.StructField("entries", T.LongType()), T.StructField("exits", T.LongType()),
+])
 GATE_EVENT_SCHEMA = T.StructType(
     [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())]
     + [T.StructField(f, T.StringType()) for f in PAYLOAD_FIELDS]
@@ -349,41 +359,73 @@ QUARANTINE_SCHEMA = T.StructType([
 
 
 def stay_pairs(events: DataFrame, bucket_chars: int = 13) -> DataFrame:
-    """Pair each entry with the next event of the same plate and community when that is an exit.
+    """Pair each entry with the next exit of the same plate and community.
 
     One row per entry event: its time and gate, and the exit's time, gate and
-    payment when the plate's next event there is an exit (NULL otherwise, an
-    open stay).  Events lacking plate, community, direction or time are not
-    paired.
-
-    Skew-safe "next event": events are ordered within (plate, community,
-    time bucket), where a bucket is the first ``bucket_chars`` characters of
-    the event time (13 = the hour).  The last event of a bucket looks up the
-    first event of the plate's next non-empty bucket from a per-bucket
-    summary, which holds one row per bucket however busy the plate (a
-    no-plate placeholder may carry a large share of all events).
+    payment (NULL while there is none, an open stay).  Entries in a row, as
+    after a missed exit, share the exit that follows them.  Events lacking
+    plate, community, direction or time are not paired.
+
+    Exits are looked up within (plate, community, time bucket), where a bucket
+    is the first ``bucket_chars`` characters of the event time (13 = the
+    hour), and then in the first later bucket that has one.  So no task orders
+    all events of a busy plate (a no-plate placeholder may carry a large share).
     """
     key = ["carnum", "courtid"]
     order = ["eventtime", "partition", "offset"]
+    latest_first = [F.col(c).desc() for c in order]
     e = events.where(
         F.col("carnum").isNotNull() & F.col("courtid").isNotNull()
         & F.col("event").isNotNull() & F.col("eventtime").isNotNull()
     ).select(*key, "event", "eventtime", "gate", "payedmoney", "partition", "offset",
              F.substring("eventtime", 1, bucket_chars).alias("bucket"))
-    nxt_fields = F.struct(*order, "event", "gate", "payedmoney")
-    within = Window.partitionBy(*key, "bucket").orderBy(*order)
-    e = e.withColumn("nxt", F.lead(nxt_fields).over(within))
-    firsts = e.groupBy(*key, "bucket").agg(F.min(nxt_fields).alias("first"))
-    across = Window.partitionBy(*key).orderBy("bucket")
-    next_first = firsts.select(*key, "bucket", F.lead("first").over(across).alias("next_bucket_first"))
-    joined = e.join(next_first, [*key, "bucket"], "inner").withColumn(
-        "nxt", F.coalesce("nxt", "next_bucket_first"))
-    is_exit = F.col("nxt.event") == F.lit(EVENT_OUT)
-    return joined.where(F.col("event") == F.lit(EVENT_IN)).select(
+    leaving = F.when(F.col("event") == EVENT_OUT, F.struct(*order, "gate", "payedmoney"))
+    within = Window.partitionBy(*key, "bucket").orderBy(*latest_first).rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(*key).orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = e.groupBy(*key, "bucket").agg(F.min(leaving).alias("first"))
+    later = buckets.select(*key, "bucket", F.last("first", ignorenulls=True).over(across).alias("later"))
+    found = e.withColumn("soon", F.last(leaving, ignorenulls=True).over(within)).where(F.col("event") == EVENT_IN)
+    return found.join(later, [*key, "bucket"]).withColumn("exit", F.coalesce("soon", "later")).select(
         *key,
         F.col("eventtime").alias("in_time"), F.col("gate").alias("in_gate"),
-        F.when(is_exit, F.col("nxt.eventtime")).alias("out_time"),
-        F.when(is_exit, F.col("nxt.gate")).alias("out_gate"),
-        F.when(is_exit, F.col("nxt.payedmoney")).alias("payedmoney"),
+        F.col("exit.eventtime").alias("out_time"), F.col("exit.gate").alias("out_gate"), F.col("exit.payedmoney"),
         F.col("partition").alias("in_partition"), F.col("offset").alias("in_offset"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Vehicles inside each community
+# ---------------------------------------------------------------------------
+
+
+def hourly_moves(messages: DataFrame) -> DataFrame:
+    """Entries and exits per community and hour of the event; copies count once."""
+    events = gate_events(parsed(distinct_payloads(messages))).withColumn("time", exact_time("eventtime")).where(
+        present("courtid") & F.col("event").isin(EVENT_IN, EVENT_OUT) & F.col("time").isNotNull())
+    return events.groupBy("courtid", F.substring("eventtime", 1, 13).alias("hour")).agg(
+        F.count_if(F.col("event") == EVENT_IN).alias("entries"), F.count_if(F.col("event") == EVENT_OUT).alias("exits"))
+
+
+def hourly_move_log(output: str, compact_every: int = 100) -> Changelog:
+    return Changelog(output, ["courtid", "hour"], HOURLY_MOVE_SCHEMA, compact_every)
+
+
+def hourly_moves_job(messages: DataFrame, output: str, checkpoint: str, available_now: bool = False,
+                     compact_every: int = 100):
+    """Entries and exits per community and hour, updated as (late) messages arrive."""
+    return start(hourly_moves(messages), checkpoint, batch_fn=hourly_move_log(output, compact_every).write,
+                 output_mode="update", available_now=available_now)
+
+
+def occupancy(moves: DataFrame) -> DataFrame:
+    """Vehicles inside at the end of every hour from a community's first to its last, quiet hours included.
+
+    Vehicles that were inside before the first message are unknown, so the number may be negative.
+    """
+    start_of = F.concat("hour", F.lit(":00:00")).cast("timestamp_ntz")
+    span = moves.groupBy("courtid").agg(F.min(start_of).alias("first"), F.max(start_of).alias("last"))
+    hours = span.select("courtid", F.explode(F.expr("sequence(first, last, INTERVAL 1 HOUR)")).alias("at")).select(
+        "courtid", F.date_format("at", "yyyy-MM-dd HH").alias("hour"))
+    so_far = Window.partitionBy("courtid").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    return hours.join(moves, ["courtid", "hour"], "left").fillna(0, ["entries", "exits"]).select(
+        "courtid", "hour", "entries", "exits", F.sum(F.col("entries") - F.col("exits")).over(so_far).alias("vehicles_inside"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtflow.sources.tables import read_table
 from courtflow.sources.workspace import materialise, new_work_folder
 from courtflow.streaming import car_messages as cm
 
@@ -59,6 +58,12 @@ def car_message_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def car_stream_stay_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays rebuilt from the topic: each entry with the plate's next exit at that community."""
-    unique = cm.first_deliveries(read_table(spark, data_dir, "car_messages"))
-    events = materialise(cm.gate_events(cm.parsed(unique)), "gate-events")
+    events = materialise(cm.gate_events(cm.parsed(car_message_dedup(spark, data_dir))), "gate-events")
     return cm.stay_pairs(events)
+
+
+def car_stream_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles inside each community per hour: entries minus exits so far."""
+    out, ckpt = _folders(spark, "stream-occupancy")
+    cm.run_until_caught_up(cm.hourly_moves_job(cm.file_source(spark, data_dir), out, ckpt, available_now=True))
+    return cm.occupancy(cm.hourly_move_log(out).read(spark))

@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 from collections import Counter
+from datetime import datetime
 
 
 import pyarrow.parquet as pq
@@ -145,11 +146,43 @@ def test_stay_pairs_match_a_sorted_walk(spark, sf001):
         for i, (t, _, _, ev) in enumerate(evs):
             if ev != "in":
                 continue
-            nxt = evs[i + 1] if i + 1 < len(evs) else None
-            want[(plate, court, t, nxt[0] if nxt and nxt[3] == "out" else None)] += 1
+            want[(plate, court, t, next((later[0] for later in evs[i + 1:] if later[3] == "out"), None))] += 1
     assert got == want
 
 
+def test_entries_in_a_row_share_the_next_exit(spark):
+    """Made-up events of one plate, over several hours."""
+    times = [("in", "08:00"), ("in", "08:30"), ("in", "10:00"), ("out", "12:00"), ("out", "12:30"), ("in", "12:40")]
+    events = spark.createDataFrame(
+        [("A", "c", e, "g", f"2024-01-01 {t}:00", None, 0, i) for i, (e, t) in enumerate(times)],
+        "carnum string, courtid string, event string, gate string, eventtime string, payedmoney string, partition int, offset long")
+    got = {r.in_time[11:16]: r.out_time and r.out_time[11:16] for r in cm.stay_pairs(events).collect()}
+    assert got == {"08:00": "12:00", "08:30": "12:00", "10:00": "12:00", "12:40": None}
+
+
+def test_occupancy_fills_quiet_hours(spark):
+    """Made-up counts of two communities."""
+    moves = spark.createDataFrame(
+        [("a", "2024-01-01 22", 3, 1), ("a", "2024-01-02 01", 0, 4), ("b", "2024-01-01 05", 1, 0)], cm.HOURLY_MOVE_SCHEMA)
+    assert sorted((r.courtid, r.hour[8:], r.vehicles_inside) for r in cm.occupancy(moves).collect()) == [
+        ("a", "01 22", 2), ("a", "01 23", 2), ("a", "02 00", 2), ("a", "02 01", -2), ("b", "01 05", 1)]
+
+
+def test_occupancy_counts_every_distinct_event(spark, sf001):
+    from courtflow.streaming.runs import car_stream_occupancy
+
+    want = Counter()
+    for key, value in {(m["key"], m["value"]) for m in _messages(sf001) if m["value"] is not None}:
+        p = _payload(_text(value))
+        if p and p.get("courtid") and p.get("event") in ("in", "out"):
+            try:
+                datetime.strptime(p.get("eventtime") or "", "%Y-%m-%d %H:%M:%S")
+            except ValueError:
+                continue
+            want[p["courtid"], p["eventtime"][:13], p["event"]] += 1
+    got = car_stream_occupancy(spark, sf001).collect()
+    assert want == Counter({(r.courtid, r.hour, e): n for r in got for e, n in (("in", r.entries), ("out", r.exits)) if n})
+
 
 
 def test_preview_keeps_the_first_ten_of_every_batch(spark, sf001):
