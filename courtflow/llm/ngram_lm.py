@@ -1,15 +1,19 @@
 """Language-model scores from a log-frequency Bloom filter of n-gram counts.
 
-Word counts are exact and cover the whole training corpus.  Pairs of words enter the
-model if they make up at least a ``1 / capacity`` share of all tokens, which bounds
-their number for any corpus.  Their counts are quantised on a logarithmic scale, and
-a pair of level q enters the filter q times, once with each level up to q.  A worker
-reads a count back by probing level after level until a probe fails.
+Counts of words are exact.  Counts of all pairs of words are quantised on a logarithmic
+scale, and a pair of level q enters the filter q times, once with each level up to q.  A
+count is read back by probing level after level until a probe fails.
+
+The filter is cut into shards by the hashes of pairs.  Their number follows the number of
+tokens, so that a shard stays small for any corpus.  Texts are scored in parts of a few
+megabytes: a part asks once for each of its words and pairs, and each pair is probed in
+its own shard.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -22,87 +26,63 @@ from pyspark.sql import functions as F
 from courtflow.llm.texts import ODD, byte_texts, crc_bucket, documents, hash_words, mix
 from courtflow.sources.workspace import materialise
 
-CAPACITY = 2**21
+SHARD = 2**18  # tokens of training text for each shard
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, beside the hashes of words
+WEIGHT = 0.7  # of what the word before tells, against the frequency of the word alone
+HALF = np.uint64(32)
 
 
 class CountFilter:
-    """A Bloom filter of (key, level) with ``bits`` bits, a power of two."""
+    """A Bloom filter of (key, level)."""
 
-    def __init__(self, bits: int = 2**26, probes: int = 6, base: float = 1.5):
-        self.bits = np.zeros(bits // 8, np.uint8)
-        self.mask, self.probes, self.base, self.floor = np.uint64(bits - 1), probes, base, 1
+    PROBES, BASE, ROOM = 6, 1.5, 16  # ROOM: bits for each entry
 
-    def places(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
-        first = mix(keys + np.array([level], np.uint64) * ODD)
-        step = mix(first) | np.uint64(1)
-        for i in range(self.probes):
-            yield (first + np.uint64(i) * step) & self.mask
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
 
-    def add(self, keys: np.ndarray, counts: np.ndarray, floor: int) -> None:
-        """Enter keys whose counts are ``floor`` or more."""
-        self.floor = floor
-        levels = 1 + np.floor(np.log(counts / floor) / math.log(self.base) + 1e-9).astype(int)
+    @classmethod
+    def of(cls, keys: np.ndarray, counts: np.ndarray) -> CountFilter:
+        levels = 1 + np.floor(np.log(counts) / math.log(cls.BASE) + 1e-9).astype(int)
+        flags = np.zeros(8 * (1 + int(levels.sum()) * cls.ROOM // 8), bool)
         for level in range(1, int(levels.max(initial=0)) + 1):
-            for at in self.places(keys[levels >= level], level):
-                np.bitwise_or.at(self.bits, (at >> np.uint64(3)).astype(np.int64),
-                                 np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
+            for at in cls.places(keys[levels >= level], level, len(flags)):
+                flags[at] = True
+        return cls(np.packbits(flags, bitorder="little"))
+
+    @classmethod
+    def places(cls, keys: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
+        first = mix(keys + np.array([level], np.uint64) * ODD)
+        step = mix(first) | np.uint64(1)
+        for i in range(cls.PROBES):
+            yield ((first + np.uint64(i) * step >> HALF) * np.uint64(size) >> HALF).astype(np.int64)
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The count of each key as its level gives it, 0 for keys not entered."""
-        found, left, level = np.zeros(len(keys)), np.arange(len(keys)), 1
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key, 0 for keys not entered."""
+        found, left, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 1
         while len(left):
             entered = np.ones(len(left), bool)
-            for at in self.places(keys[left], level):
-                byte = self.bits[(at >> np.uint64(3)).astype(np.int64)]
-                entered &= byte >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
+            for at in self.places(keys[left], level, 8 * len(self.bits)):
+                entered &= self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
             left = left[entered]
-            found[left] = self.floor * self.base ** (level - 0.5)
+            found[left] = level
             level += 1
         return found
 
+    @classmethod
+    def counts(cls, levels: np.ndarray) -> np.ndarray:
+        """The middle of the whole numbers that each level stands for."""
+        edges = np.ceil(cls.BASE ** np.arange(int(levels.max(initial=0)) + 1.0) - 1e-9)
+        return np.r_[0, (edges[:-1] + edges[1:] - 1) / 2][levels]
+
 
 @dataclass
 class Model:
-    """What workers need: the frequent words, the filter, and how much of each word's followers it holds."""
+    """The filter's shards (shard, data), their number, and the size of the training text."""
 
-    words: np.ndarray
-    counts: np.ndarray
-    held: np.ndarray
-    pairs: CountFilter
+    pairs: DataFrame
+    shards: int
     tokens: int
     types: int
-    weight: float = 0.7
-
-    def unigram(self, counts: np.ndarray) -> np.ndarray:
-        return (counts + 0.1) / (self.tokens + 0.1 * (self.types + 1))
-
-    def index(self, hashes: np.ndarray) -> np.ndarray:
-        """The place of each word among the frequent ones, -1 for the others."""
-        if not len(self.words):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
-
-    def token_scores(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token of texts that each end with END: whether it is frequent, its log10 probability by
-        frequency (0 for rare words, whose counts are not here), and what the word before it adds to that."""
-        at = self.index(tokens)
-        before = np.roll(at, 1)
-        known, context = at >= 0, before >= 0
-        if not known.any():
-            return known, np.zeros(len(tokens)), np.zeros(len(tokens))
-        alone = np.where(known, self.unigram(self.counts[at]), 1)
-        rest = np.where(context, 1 - self.weight * self.held[before], 1)
-        follows = np.zeros(len(tokens))
-        both = known & context
-        pairs, back = np.unique(pair_keys(before[both], at[both]), return_inverse=True)
-        follows[both] = np.minimum(self.pairs.counts(pairs)[back] / self.counts[before[both]], 1)
-        return known, np.log10(alone), np.log10(self.weight * follows / alone + rest)
-
-
-def pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    return before.astype(np.uint64) << np.uint64(32) | after.astype(np.uint64)
 
 
 def text_tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +96,7 @@ def text_tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return tokens, sizes
 
 
-def parts(batches: Iterable[pa.RecordBatch], size: int = 8_000_000) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def parts(batches: Iterable[pa.RecordBatch], size: int = 16_000_000) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of the batches that hold about ``size`` bytes of text, with their texts."""
     for batch in batches:
         texts = byte_texts(batch.column("text"))
@@ -131,49 +111,169 @@ def signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
-def counted(rows: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """How often each 64-bit key occurs; every task adds up its own keys first."""
+def word_counts(rows: DataFrame) -> DataFrame:
+    """How often each word occurs, as (key, n); every task adds up its own words first."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in parts(batches):
-            keys, n = np.unique(keys_of(text_tokens(texts)[0]), return_counts=True)
+            keys, n = np.unique(text_tokens(texts)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([signed(keys), pa.array(n)], ["key", "n"])
 
-    return rows.select("text").mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return rows.mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def pair_keys(tokens: np.ndarray) -> np.ndarray:
+    """A hash of each token and the one before it.  Before the first stands the last, the end of a text."""
+    return mix(np.roll(tokens, 1) * ODD + tokens)
+
+
+def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shards that hold some of the ordered keys, and where the keys of each start and stop."""
+    shard = ((keys >> HALF) * np.uint64(shards) >> HALF).astype(np.int64)
+    starts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]])
+    return shard[starts], starts, np.r_[starts[1:], len(keys)]
+
+
+def packed(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    return pa.array([values[i:j].tobytes() for i, j in zip(starts, stops)], pa.binary())
+
+
+def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Mostly small numbers below 2^32, compressed byte by byte: all lowest bytes first, then the next."""
+    return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
 
+def restored(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
-def collected(counts: DataFrame, floor: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys counted ``floor`` times or more, in order; the floor bounds their number."""
-    table = counts.where(F.col("n") >= floor).toArrow()
-    keys = table.column("key").to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], table.column("n").to_numpy()[order]
 
+def pair_filters(rows: DataFrame, shards: int) -> DataFrame:
+    """The filter of all pairs of words, as (shard, data).
 
-def train(rows: DataFrame, text_column: str = "text", capacity: int = CAPACITY) -> tuple[Model, DataFrame]:
+    Within its shard a pair is known by half of its hash, which mixes up far fewer pairs than the filter does.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in parts(batches):
+            keys, n = np.unique(pair_keys(text_tokens(texts)[0]), return_counts=True)
+            shard, starts, stops = by_shard(keys, shards)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shard), packed(keys.astype(np.uint32), starts, stops),
+                 pa.array([squeezed(n[i:j]) for i, j in zip(starts, stops)], pa.binary())],
+                ["shard", "keys", "counts"],
+            )
+
+    def build(table: pa.Table) -> pa.Table:
+        keys, at = np.unique(unpacked(table.column("keys"), np.uint32), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([restored(c) for c in table.column("counts").to_pylist()]))
+        bits = CountFilter.of(keys.astype(np.uint64), counts).bits
+        return pa.table({"shard": table.column("shard")[:1], "data": pa.array([bits.tobytes()], pa.binary())})
+
+    found = rows.mapInArrow(run, "shard bigint, keys binary, counts binary")
+    return found.groupBy("shard").applyInArrow(build, "shard bigint, data binary")
+
+
+def train(rows: DataFrame, text_column: str = "text") -> tuple[Model, DataFrame]:
     """The model of all given rows, and their exact word counts as (key, n)."""
     rows = rows.select(F.col(text_column).alias("text"))
-    vocabulary = materialise(counted(rows, lambda tokens: tokens), "lm-words")
+    vocabulary = materialise(word_counts(rows), "lm-words")
     types, tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    floor = max(1, -(-tokens // capacity))
-    words, counts = collected(vocabulary, floor)
-    model = Model(words, counts, np.zeros(len(words)), CountFilter(), tokens, types)
-    if types:
-        # Both words of a frequent pair are frequent, so other pairs need no count.
-        shared = rows.sparkSession.sparkContext.broadcast(model)
-
-        def pairs(tokens: np.ndarray) -> np.ndarray:
-            at = shared.value.index(tokens)
-            before = np.roll(at, 1)
-            both = (before >= 0) & (at >= 0)
-            return pair_keys(before[both], at[both])
-
-        keys, n = collected(counted(rows, pairs), floor)
-        model.pairs.add(keys, n, floor)
-        np.add.at(model.held, (keys >> np.uint64(32)).astype(np.int64), n)
-        model.held = np.minimum(model.held / counts, 1)
-        shared.unpersist()
-    return model, vocabulary
+    shards = max(1, -(-tokens // SHARD))
+    return Model(materialise(pair_filters(rows, shards), "lm-pairs"), shards, tokens, types), vocabulary
+
+
+def text_parts(rows: DataFrame) -> DataFrame:
+    """Texts in parts: part, ids, sizes, words (hashes, frequent ones first) and tokens (places among the words)."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId() << 32
+        for batch, texts in parts(batches):
+            tokens, sizes = text_tokens(texts)
+            words, places, n = np.unique(tokens, return_inverse=True, return_counts=True)
+            order = np.argsort(-n, kind="stable")
+            rank = np.empty(len(words), np.int64)
+            rank[order] = np.arange(len(words))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part]), pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), batch.column("id")),
+                 *[pa.array([x], pa.binary()) for x in (squeezed(sizes), words[order].tobytes(), squeezed(rank[places]))]],
+                ["part", "ids", "sizes", "words", "tokens"],
+            )
+            part += 1
+
+    id_type = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(run, f"part bigint, ids array<{id_type}>, sizes binary, words binary, tokens binary")
+
+
+def asked(texts: DataFrame, shards: int, keys_of: Callable[..., np.ndarray], columns: list[str], kind: type) -> DataFrame:
+    """What each part asks of each shard, its keys in order: shard, part, data."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, *text in zip(*[batch.column(c).to_pylist() for c in ("part", *columns)]):
+                keys = np.unique(keys_of(*text))
+                shard, starts, stops = by_shard(keys, shards)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shard), pa.array(np.full(len(shard), part)), packed(keys.astype(kind), starts, stops)],
+                    ["shard", "part", "data"],
+                )
+
+    return texts.select("part", *columns).mapInArrow(run, "shard bigint, part bigint, data binary")
+
+
+def answered(questions: DataFrame, held: DataFrame, look: Callable[[bytes, bytes], np.ndarray], kind: type, name: str) -> DataFrame:
+    """A number for each key asked, from what its shard holds (shard, data): part, shard and ``name``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, data = -1, b""
+        for batch in batches:
+            found: list[tuple[int, int, bytes]] = []
+            for shard, part, keys in zip(*[batch.column(c).to_pylist() for c in ("shard", "part", "data")]):
+                if part is None:
+                    at, data = shard, keys
+                else:
+                    n = look(data, keys) if shard == at else np.zeros(len(keys) // np.dtype(kind).itemsize)
+                    found.append((part, shard, zlib.compress(n.astype(np.int64).tobytes(), 1)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.binary()))],
+                ["part", "shard", name],
+            )
+
+    both = questions.union(held.select("shard", F.lit(None).cast("bigint"), "data"))
+    # What a shard holds stands before what is asked of it.
+    both = both.repartition("shard").sortWithinPartitions("shard", F.col("part").asc_nulls_first())
+    return both.mapInArrow(run, f"part bigint, shard bigint, {name} binary")
+
+
+def word_shards(vocabulary: DataFrame, shards: int) -> DataFrame:
+    """The exact word counts as (shard, data): ordered pairs of key and count."""
+
+    def build(table: pa.Table) -> pa.Table:
+        keys, n = table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        data = np.stack([keys[order], n[order]]).tobytes()
+        return pa.table({"shard": table.column("shard")[:1], "data": pa.array([data], pa.binary())})
+
+    shard = F.shiftright(F.shiftrightunsigned("key", 32) * F.lit(shards), 32)
+    return vocabulary.select(shard.alias("shard"), "key", "n").groupBy("shard").applyInArrow(build, "shard bigint, data binary")
+
+
+def word_numbers(data: bytes, asked_keys: bytes) -> np.ndarray:
+    keys, n = np.frombuffer(data, np.uint64).reshape(2, -1)
+    wanted = np.frombuffer(asked_keys, np.uint64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, n[at], 0)
+
+
+def pair_levels(data: bytes, asked_keys: bytes) -> np.ndarray:
+    return CountFilter(np.frombuffer(data, np.uint8)).levels(np.frombuffer(asked_keys, np.uint32).astype(np.uint64))
+
+
+def text_pairs(words: bytes, tokens: bytes) -> np.ndarray:
+    return pair_keys(np.frombuffer(words, np.uint64)[restored(tokens)])
 
 
 def score(rows: DataFrame, model: Model, vocabulary: DataFrame, id_column: str = "doc_id",
@@ -185,41 +285,38 @@ def score(rows: DataFrame, model: Model, vocabulary: DataFrame, id_column: str =
     token is unknown.  Columns other than the two named are not read.
     """
     id_type = rows.schema[id_column].dataType.simpleString()
-    rows = rows.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    shared = rows.sparkSession.sparkContext.broadcast(model)
-    names = ["row", "id", "key", "times", "n_tokens", "known", "base", "more"]
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row, lm = TaskContext.get().partitionId() << 40, shared.value
-        for batch, texts in parts(batches):
-            tokens, sizes = text_tokens(texts)
-            known, base, more = lm.token_scores(tokens)
-            starts = np.cumsum(sizes) - sizes
-            own = np.arange(row, row + len(texts))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(own), batch.column("id"), signed(mix(own.astype(np.uint64))), pa.array(np.zeros_like(own)),
-                 pa.array(sizes), *[pa.array(np.add.reduceat(x, starts)) for x in (known.astype(np.int64), base, more)]],
-                names,
-            )
-            owner = np.repeat(np.arange(len(texts)), sizes)[~known]
-            none = np.zeros(len(owner))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(own[owner]), batch.column("id").take(pa.array(owner)), signed(tokens[~known]),
-                 pa.array(np.ones_like(owner)), *[pa.array(none.astype(np.int64))] * 2, *[pa.array(none)] * 2],
-                names,
-            )
-            row += len(texts)
-
-    scored = rows.mapInArrow(run, f"row bigint, id {id_type}, key bigint, times bigint, n_tokens bigint, "
-                                  "known bigint, base double, more double")
-    count = F.coalesce("n", F.lit(0))
-    alone = F.log10((count + 0.1) / (model.tokens + 0.1 * (model.types + 1)))
-    found = scored.join(vocabulary, "key", "left").groupBy("row").agg(
-        F.first("id").alias("id"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("known") + F.when(count > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + F.col("times") * alone).alias("base_score"), F.sum("more").alias("more"),
+    texts = text_parts(rows.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")))
+    texts = materialise(texts, "lm-texts")
+    n_tokens, n_types = model.tokens, model.types
+
+    def judge(table: pa.Table) -> pa.Table:
+        text = table.filter(table.column("ids").is_valid())
+        words = np.frombuffer(text.column("words")[0].as_py(), np.uint64)
+        at, sizes = (restored(text.column(c)[0].as_py()).astype(np.int64) for c in ("tokens", "sizes"))
+        counts, levels = (
+            np.frombuffer(b"".join(map(zlib.decompress, table.filter(table.column(c).is_valid()).sort_by("shard").column(c).to_pylist())), np.int64)
+            for c in ("counts", "levels")
+        )
+        counts = counts[np.argsort(np.argsort(words))]
+        _, pair = np.unique(pair_keys(words[at]), return_inverse=True)
+        together = CountFilter.counts(levels)[pair]
+        alone = ((counts + 0.1) / (n_tokens + 0.1 * (n_types + 1)))[at]
+        before = np.roll(counts[at], 1)
+        follows = np.minimum(together / np.maximum(before, 1), 1)
+        chance = np.where(before > 0, WEIGHT * follows + (1 - WEIGHT) * alone, alone)
+        starts = np.cumsum(sizes) - sizes
+        sums = [np.add.reduceat(x, starts) for x in ((counts[at] > 0).astype(np.int64), np.log10(alone), np.log10(chance))]
+        ids = text.column("ids").combine_chunks().flatten()
+        return pa.table([ids, pa.array(sizes), *map(pa.array, sums)], ["id", "n_tokens", "n_known", "base_score", "score"])
+
+    words = asked(texts, model.shards, lambda words: np.frombuffer(words, np.uint64), ["words"], np.uint64)
+    words = answered(words, word_shards(vocabulary, model.shards), word_numbers, np.uint64, "counts")
+    pairs = asked(texts, model.shards, text_pairs, ["words", "tokens"], np.uint32)
+    pairs = answered(pairs, model.pairs, pair_levels, np.uint32, "levels")
+    found = texts.unionByName(words, True).unionByName(pairs, True)
+    return found.groupBy("part").applyInArrow(
+        judge, f"id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double"
     )
-    return found.select("id", "n_tokens", "n_known", "base_score", (F.col("base_score") + F.col("more")).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,6 +175,28 @@ def test_scores_use_exact_word_counts_and_learn_word_order(spark):
     assert found[31].score > found[31].base_score and (found[41].n_tokens, found[41].n_known) == (3, 1)
 
 
+def test_rare_pairs_count_in_a_model_of_many_shards(spark, monkeypatch):
+    """Every pair of words is read back, also one that a large corpus holds once."""
+    monkeypatch.setattr(ngram_lm, "SHARD", 500)
+    pick = random.Random(8)
+    words = [f"w{i}" for i in range(300)]
+    data = [(i, " ".join(pick.choices(words, k=100))) for i in range(200)]
+    table = spark.createDataFrame(data, "doc_id long, text string").repartition(4)
+    model, counts = ngram_lm.train(table)
+    assert model.shards == 41
+    seen, pairs = Counter(), Counter()
+    for _, t in data:
+        tokens = [None, *t.split(), None]
+        seen.update(tokens[1:])
+        pairs.update(zip(tokens, tokens[1:]))
+    assert max(n for (a, b), n in pairs.items() if a and b) <= 5
+    total = sum(seen.values()) + 0.1 * (len(seen) + 1)
+    for r in ngram_lm.score(table, model, counts).collect():
+        tokens = [None, *data[r.id][1].split(), None]
+        exact = sum(np.log10(0.7 * pairs[a, b] / seen[a] + 0.3 * (seen[b] + 0.1) / total) for a, b in zip(tokens, tokens[1:]))
+        assert abs(r.score - exact) < 0.02 * abs(exact)
+
+
 def test_pipeline_drops_copies_and_packs_the_rest(spark, rows, texts):
     docs = rows
     for _, stage in corpus_pipeline.STAGES[:-1]:
