@@ -131,17 +131,17 @@ def picked(rows: DataFrame, size: int, levels: int) -> DataFrame:
                 yield find(batch, part, [texts[i] for i in part])
 
     def find(batch: pa.RecordBatch, part: list[int], texts: list[list[bytes]]) -> pa.RecordBatch:
-        # Texts stand in one row, each followed by a break that equals no word and no other break.
+        # Texts stand in one row, with a break before, between and after them that equals no word and no other break.
         sizes = np.array([len(t) + 1 for t in texts])
-        starts = np.cumsum(sizes) - sizes
-        words = mix(np.arange(sizes.sum(), dtype=np.uint64) + OTHER)
+        starts = 1 + np.cumsum(sizes) - sizes
+        words = mix(np.arange(1 + sizes.sum(), dtype=np.uint64) + OTHER)
         inner = np.ones(len(words), bool)
-        inner[starts + sizes - 1] = False
+        inner[starts - 1] = inner[-1] = False
         words[inner] = hash_words([w for t in texts for w in t])
         names, places = picks(words, size, levels)
-        owner = np.repeat(np.arange(len(texts)), sizes)[:len(names)]
+        owner = np.r_[0, np.repeat(np.arange(len(texts)), sizes)][:len(names)]
         window = np.arange(len(names)) - starts[owner]
-        whole = window + size < sizes[owner]
+        whole = (window >= 0) & (window + size < sizes[owner])
         names, places, owner, window = names[whole], places[whole], owner[whole], window[whole]
         first = np.r_[True, (places[1:] != places[:-1]) | (owner[1:] != owner[:-1])]
         last = np.r_[first[1:], True]

@@ -136,6 +136,22 @@ def test_removed_words_equal_brute_force(rows, texts):
     assert {(r.n_removed, " ".join(r.kept.split())) for r in found} == set(wanted)
 
 
+def test_copies_are_removed_wherever_their_batch_holds_them(spark):
+    """Batches of two texts: each text once stands first and its copy second, or the other way round."""
+    pick = random.Random(4)
+    say = lambda: " ".join(f"w{pick.randrange(5000)}" for _ in range(50))
+    texts = [say() for _ in range(600)]
+    data = list(enumerate(texts)) + [(600 + i, texts[i ^ 1]) for i in range(600)]
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "2")
+    try:
+        found = substring_dedup.remove_repeats(spark.createDataFrame(data, "doc_id long, text string").coalesce(1)).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert [(r.n_removed, r.kept) for r in found] == [(50, "")] * 600
+
+
 def test_line_measures_and_common_lines(spark):
     notice = "please accept our cookies today"
     data = [(i, f"{notice}\n" + " ".join(chr(97 + i) + chr(97 + j % 26) + chr(97 + j // 26) for j in range(60)), "h") for i in range(12)]
