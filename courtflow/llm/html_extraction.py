@@ -3,7 +3,7 @@
 Markup is stripped so that every block becomes a line.  Lines of menus, adverts and
 other furniture have no length.  Summing lengths over a sliding window of lines gives
 a curve that surges where an article starts and dives where it ends; the text between
-surge and dive is kept.
+surge and dive is kept.  Where marked articles hold most of a page's text, their lines weigh more.
 """
 
 from __future__ import annotations
@@ -100,17 +100,18 @@ class Lines:
 def main_text(page: str, window: int = 3, surge: int = 80) -> str:
     """The text between surge and dive, its lines joined by a space.
 
-    Where a page marks its article, only lines there have a length and any length is a surge.
+    A character of a marked article weighs as much as ``weight`` others: ``surge`` where the page has no
+    other text, so that any line is a surge, and 1 where articles are a small part, such as teasers.
     """
     lines = Lines(page).lines
-    if any(article and not furniture for _, furniture, article in lines):
-        surge = 1
-        lines = [(text, furniture or not article, article) for text, furniture, article in lines]
     lengths = [0 if furniture else len(text) for text, furniture, _ in lines]
+    marked = sum(n for n, (_, _, article) in zip(lengths, lines) if article)
+    weight = max(1, surge * (marked / max(1, sum(lengths))) ** 2)
+    lengths = [n * weight if article else n for n, (_, _, article) in zip(lengths, lines)]
     kept, inside = [], False
     for i, (text, _, _) in enumerate(lines):
         ahead = sum(lengths[i:i + window])
-        inside = ahead > 0 if inside else lengths[i] > 0 and ahead >= surge
+        inside = ahead >= weight if inside else lengths[i] >= weight and ahead >= surge
         if inside and lengths[i]:
             kept.append(text)
     return " ".join(kept)

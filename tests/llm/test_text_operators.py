@@ -170,6 +170,14 @@ def test_main_text_of_marked_and_plain_pages():
     assert html_extraction.main_text("") == html_extraction.main_text("<p") == ""
 
 
+def test_a_story_beside_a_marked_teaser_is_kept():
+    story = ["A long story about very many things that goes on and on, with no end in sight."] * 5
+    page = f"<article><a href=x>Read this too</a></article><nav>1<p>2<p>3</nav><div><p>{'<p>'.join(story)}</div>"
+    assert html_extraction.main_text(page) == " ".join(story)
+    page = f"<div>By someone</div><article><p>{'<p>'.join(story)}<p>End.</article><div>Last changed today</div>"
+    assert html_extraction.main_text(page) == " ".join([*story, "End."])
+
+
 def test_languages_are_told_apart(spark):
     pick = random.Random(1)
     say = lambda parts: " ".join("".join(pick.choice(parts) for _ in range(3)) for _ in range(40))
