@@ -38,6 +38,9 @@ MARKS = re.compile(
     r"sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
+# Names that tell what a page has or lacks elsewhere, and elements that hold the text whatever their names.
+ELSEWHERE = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)[_-]\S*", re.I)
+HOLDERS = ARTICLE | {"html", "body"}
 NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
@@ -84,8 +87,9 @@ class Lines:
         if name in EMPTY or attributes.endswith("/") or name in INLINE and name != "a":
             return
         furniture, article, link = self.state()
-        marked = " ".join(map("".join, NAMED.findall(attributes)))
-        furniture |= name in FURNITURE or name == "header" and not article or bool(MARKS.search(marked))
+        marked = ELSEWHERE.sub("", " ".join(map("".join, NAMED.findall(attributes))))
+        furniture |= name in FURNITURE or name == "header" and not article
+        furniture |= name not in HOLDERS and bool(MARKS.search(marked))
         self.open.append((name, furniture, article or name in ARTICLE, link or name == "a"))
 
     def close(self, name: str, _: str) -> None:

@@ -178,6 +178,13 @@ def test_a_story_beside_a_marked_teaser_is_kept():
     assert html_extraction.main_text(page) == " ".join([*story, "End."])
 
 
+def test_names_of_the_whole_page_do_not_hide_its_text():
+    story = "A long story about very many things that goes on and on, with no end in sight at all."
+    page = '<body class="page has-sidebar"><div class="row with-comments">{}<p>%s</p>{}</div><div class="sidebar">Ad</div></body>' % story
+    assert html_extraction.main_text(page.format("", "")) == story
+    assert html_extraction.main_text(page.format('<main class="content comments">', "</main>")) == story
+
+
 def test_languages_are_told_apart(spark):
     pick = random.Random(1)
     say = lambda parts: " ".join("".join(pick.choice(parts) for _ in range(3)) for _ in range(40))
