@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.llm import exact_dedup, language_id, ngram_join, sequence_packing, substring_dedup
@@ -17,10 +17,17 @@ from courtflow.llm.texts import documents, row_key
 from courtflow.sources.workspace import materialise
 
 
-def keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """One row for each document whose id is listed, with all its columns."""
-    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
-    return rows.join(ids.select("id"), "id", "left_semi").groupBy("id").agg(F.first("row").alias("row")).select("row.*")
+def keys(docs: DataFrame) -> DataFrame:
+    """Each document's key, which tells apart documents that share an id or have none, its id and its text."""
+    return docs.select(row_key(F.col("doc_id"), F.col("text")).alias("key"), "doc_id", "text")
+
+
+def keep(docs: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
+    """The ``best`` document of each group (key, group), with all its columns; repeated rows become one."""
+    ids = keys(docs).select("key", "doc_id").distinct().join(groups.select("key", "group").distinct(), "key")
+    chosen = ids.groupBy("group").agg(best.alias("best")).select("best.key")
+    rows = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("key"), F.struct("*").alias("row"))
+    return rows.join(chosen, "key", "left_semi").groupBy("key").agg(F.first("row").alias("row")).select("row.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,13 +36,15 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of equal texts, the document with the largest id.  Rows without an id go, repeated rows become one."""
-    return keep(docs, exact_dedup.duplicate_groups(docs).where("kept"))
+    """Of equal texts, the document with the largest id; one without an id only where no copy has one."""
+    groups = exact_dedup.duplicate_groups(keys(docs), "key").select(F.col("id").alias("key"), F.col("keep_id").alias("group"))
+    return keep(docs, groups, F.max(F.struct("doc_id", "key")))
 
 
 def one_of_each_kind(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of near copies (runs of five words, similarity 0.8), the document with the smallest id."""
-    return keep(docs, ngram_join.similar_groups(docs, 5, 80).where("id = group_id"))
+    """Of near copies (runs of five words, similarity 0.8), the document with the smallest id; one without an id only where none has one."""
+    groups = ngram_join.similar_groups(keys(docs), 5, 80, "key").select(F.col("id").alias("key"), F.col("group_id").alias("group"))
+    return keep(docs, groups, F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

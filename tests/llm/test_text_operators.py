@@ -236,3 +236,15 @@ def test_pipeline_drops_copies_and_packs_the_rest(spark, rows, texts):
     left = [r.text for r in docs.collect()]
     assert len(left) == len(set(left)) and 60 <= len(left) < len(texts)
     assert hashlib.sha256(texts[59].encode()).hexdigest() in {hashlib.sha256(t.encode()).hexdigest() for t in left}
+
+
+def test_pipeline_keeps_different_texts_that_share_an_id_or_have_none(spark):
+    say = lambda word: " ".join(f"{word}{i}" for i in range(30))
+    data = [(1, say("a")), (1, say("b")), (2, say("b")), (None, say("c")), (None, say("d")), (None, say("a")), (None, say("c"))]
+    docs = spark.createDataFrame(data, "doc_id long, text string")
+    wanted = {1: say("a"), 2: say("b")}
+    for stage in (corpus_pipeline.one_copy, corpus_pipeline.one_of_each_kind):
+        docs = stage(spark, docs, "")
+        found = [(r.doc_id, r.text) for r in docs.collect()]
+        assert len(found) == 4 and {t for i, t in found if i is None} == {say("c"), say("d")}
+        assert {i: t for i, t in found if i is not None} == wanted
