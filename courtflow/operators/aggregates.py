@@ -16,14 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtflow.functions.text import decimal_amount
+from courtflow.operators.cleaning import day_tag
 
 ID = "rowkey"
 COUNT = "countNum"
 
 
 def count_distinct_rows(df: DataFrame, keys: Sequence[str], id_col: str = ID, alias: str = COUNT) -> DataFrame:
-    """One row per group of ``keys`` with the number of distinct non-null ``id_col`` values."""
-    return df.groupBy(*keys).agg(F.count_distinct(id_col).alias(alias))
+    """One row per group of ``keys`` with the number of distinct non-null ``id_col`` values.
+
+    Rows tagged with the day they are loaded for are counted day by day.
+    """
+    return df.groupBy(*day_tag(df), *keys).agg(F.count_distinct(id_col).alias(alias))
 
 
 def approx_count_distinct_rows(
@@ -42,8 +46,9 @@ def sum_amounts(df: DataFrame, keys: Sequence[str], amounts: dict[str, str]) ->
 
     Text that is not a number ('n/a', '免费', '') and NULL are skipped; a group
     with nothing to sum gives NULL.  Exact decimal addition makes the totals
-    independent of row order.
+    independent of row order.  Rows tagged with the day they are loaded for
+    are summed day by day.
     """
-    return df.groupBy(*keys).agg(*[
+    return df.groupBy(*day_tag(df), *keys).agg(*[
         F.sum(decimal_amount(src)).cast("double").alias(out) for out, src in amounts.items()
     ])

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass, field
+from typing import Union
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,10 @@ from courtflow.functions.text import lit, present_sql, ref
 FULL = "full"
 INCREMENTAL = "incremental"
 LIST_PREFIX = "["
+LOAD_DATE = "load_date"  # the day for which an incremental run loads a row
+
+# One run date, or the first and last of a range of them.
+RunDates = Union[str, tuple[str, str]]
 
 
 @dataclass(frozen=True)
@@ -85,8 +90,45 @@ def next_day(day: str) -> str:
     return (_dt.date.fromisoformat(day) + _dt.timedelta(days=1)).isoformat()
 
 
-def day_window_sql(c: str, run_date: str) -> str:
-    return f"{c} BETWEEN {lit(previous_day(run_date))} AND {lit(run_date)}"
+def run_range(run_date: RunDates) -> tuple[str, str]:
+    """The first and last run date."""
+    return (run_date, run_date) if isinstance(run_date, str) else run_date
+
+
+def load_range(run_date: RunDates) -> tuple[str, str]:
+    """The first and last day that these run dates load."""
+    first, last = run_range(run_date)
+    return previous_day(first), previous_day(last)
+
+
+def day_window_sql(c: str, run_date: RunDates) -> str:
+    first, last = run_range(run_date)
+    return f"{c} BETWEEN {lit(previous_day(first))} AND {lit(last)}"
+
+
+def load_dates_sql(c: str, run_dates: tuple[str, str]) -> str:
+    """The days of the range for which a time text is loaded, as an array.
+
+    Text that starts with a day is loaded for that day, and a bare day also for the day
+    before it.  Other text is compared with every day of the range.
+    """
+    first, last = load_range(run_dates)
+    days = [first]
+    while days[-1] < last:
+        days.append(next_day(days[-1]))
+    starts = ", ".join(map(lit, [*days, next_day(last)]))
+    day = f"left({c}, 10)"
+    bare = f"array(CAST(date_sub(CAST({day} AS DATE), 1) AS STRING), {day})"
+    known = f"CASE WHEN length({c}) = 10 THEN {bare} ELSE array({day}) END"
+    any_text = (f"filter(array({', '.join(map(lit, days))}), "
+                f"d -> {c} BETWEEN d AND CAST(date_add(CAST(d AS DATE), 1) AS STRING))")
+    return (f"filter(CASE WHEN {day} IN ({starts}) THEN {known} ELSE {any_text} END, "
+            f"d -> d BETWEEN {lit(first)} AND {lit(last)})")
+
+
+def day_tag(df: DataFrame) -> list[str]:
+    """The column telling the day a row is loaded for, in runs over a range of days."""
+    return [LOAD_DATE] if LOAD_DATE in df.columns else []
 
 
 def day_window(c: str, run_date: str) -> Column:
@@ -99,10 +141,11 @@ def day_window(c: str, run_date: str) -> Column:
     return F.expr(day_window_sql(ref(c), run_date))
 
 
-def on_day(ts: str, day: str) -> Column:
-    """True for a timestamp on calendar day ``day``, as a half-open range the scan can use."""
-    return F.expr(f"{ref(ts)} >= TIMESTAMP_NTZ {lit(day + ' 00:00:00')} "
-                  f"AND {ref(ts)} < TIMESTAMP_NTZ {lit(next_day(day) + ' 00:00:00')}")
+def changed_for(ts: str, run_date: RunDates) -> Column:
+    """True for a timestamp on a day that these run dates load, as a half-open range the scan can use."""
+    first, last = run_range(run_date)
+    return F.expr(f"{ref(ts)} >= TIMESTAMP_NTZ {lit(previous_day(first) + ' 00:00:00')} "
+                  f"AND {ref(ts)} < TIMESTAMP_NTZ {lit(last + ' 00:00:00')}")
 
 
 def check_mode(mode: str) -> str:
@@ -111,13 +154,19 @@ def check_mode(mode: str) -> str:
     return mode
 
 
-def clean(df: DataFrame, rule: CleaningRule, mode: str = FULL, run_date: str | None = None) -> DataFrame:
-    """Keep rows passing ``rule``; an incremental run also keeps only the window of ``run_date``."""
+def clean(df: DataFrame, rule: CleaningRule, mode: str = FULL, run_date: RunDates | None = None) -> DataFrame:
+    """Keep rows passing ``rule``; an incremental run also keeps only the window of ``run_date``.
+
+    Over a range of run dates every row gets the ``load_date`` it is loaded for, and
+    a row that two of them load appears twice.
+    """
     cond = rule.keep_sql()
     if check_mode(mode) == INCREMENTAL:
         if run_date is None:
             raise ValueError("an incremental run needs run_date")
         cond += f" AND {day_window_sql(ref(rule.day_column), run_date)}"
+        if not isinstance(run_date, str):
+            return df.where(cond).selectExpr("*", f"explode({load_dates_sql(ref(rule.day_column), run_date)}) AS {LOAD_DATE}")
     return df.where(cond)
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from courtflow.functions import labels
 from courtflow.functions.text import whole_json
 from courtflow.operators.aggregates import approx_count_distinct_rows, count_distinct_rows
-from courtflow.operators.cleaning import DEVICE_ACCESS, DEVICE_AUTH, FULL, INCREMENTAL, clean, previous_day
+from courtflow.operators.cleaning import (
+    DEVICE_ACCESS, DEVICE_AUTH, FULL, INCREMENTAL, RunDates, clean, day_tag, previous_day,
+)
 from courtflow.plans import DEFAULT_RUN_DATE, sql_rules
 from courtflow.sources.tables import Location, read_table
 
@@ -21,11 +23,11 @@ def label_auth(rows: DataFrame) -> DataFrame:
     """Cleaned permissions with the person type decoded."""
     return rows.select(
         "rowkey", "courtuuid", labels.user_type("usertype").alias("usertype"),
-        "devicename", "subdevicename", "credencetype",
+        "devicename", "subdevicename", "credencetype", *day_tag(rows),
     )
 
 
-def auth_labelled(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def auth_labelled(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: RunDates = DEFAULT_RUN_DATE) -> DataFrame:
     return label_auth(clean(read_table(spark, data_dir, "device_auth"), DEVICE_AUTH, mode, run_date))
 
 
@@ -104,7 +106,7 @@ def label_access(rows: DataFrame) -> DataFrame:
         "devicename",
         labels.access_hour_band("updatetime").alias("updatetimeLevel"),
         labels.day_label("updatetime").alias("updatetimeDay"),
-        "description",
+        "description", *day_tag(rows),
     )
 
 
@@ -112,7 +114,7 @@ def access_rows(spark: SparkSession, data_dir: Location, mode: str = FULL, run_d
     return clean(read_table(spark, data_dir, "device_access"), DEVICE_ACCESS, mode, run_date)
 
 
-def access_labelled(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def access_labelled(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: RunDates = DEFAULT_RUN_DATE) -> DataFrame:
     return label_access(access_rows(spark, data_dir, mode, run_date))
 
 

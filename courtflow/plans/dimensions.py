@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtflow.functions import labels
 from courtflow.functions.text import date_text
-from courtflow.operators.cleaning import FULL, INCREMENTAL, check_mode, on_day, previous_day
+from courtflow.operators.cleaning import FULL, INCREMENTAL, RunDates, changed_for, check_mode, previous_day
 from courtflow.plans import DEFAULT_RUN_DATE, sql_rules
 from courtflow.sources.tables import Location, read_table
 
@@ -16,10 +16,10 @@ ORG_COLUMNS = ("uuid", "name", "parent_uuid", "description", "court_uuid", "cour
 KEPT_ORG_FLAG = 1
 
 
-def courts(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def courts(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: RunDates = DEFAULT_RUN_DATE) -> DataFrame:
     df = read_table(spark, data_dir, "base_court")
     if check_mode(mode) == INCREMENTAL:
-        df = df.where(on_day("update_time", previous_day(run_date)))
+        df = df.where(changed_for("update_time", run_date))
     return df
 
 
@@ -31,11 +31,11 @@ def court_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def orgs(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def orgs(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: RunDates = DEFAULT_RUN_DATE) -> DataFrame:
     """Kept organisation units (delete_flag = 1); incremental runs also need a change on the day before."""
     cond = F.col("delete_flag") == KEPT_ORG_FLAG
     if check_mode(mode) == INCREMENTAL:
-        cond = cond & on_day("update_time", previous_day(run_date))
+        cond = cond & changed_for("update_time", run_date)
     return read_table(spark, data_dir, "erp_org").where(cond)
 
 

@@ -8,6 +8,10 @@ target written: the target's name and its row count.
 ``daily_refresh`` picks the mode from a go-live date and runs the enabled
 jobs in a fixed order with one mode and one run date, stopping at the first
 failure.
+
+Incremental jobs also take a first and a last run date.  They then load all
+days of the range in one pass, each row tagged with its ``load_date``, and
+replace what the targets held for these days.
 """
 
 from __future__ import annotations
@@ -16,9 +20,14 @@ from collections import Counter
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtflow.operators.cleaning import FULL, INCREMENTAL, check_mode, previous_day
+from courtflow.operators.cleaning import (
+    FULL, INCREMENTAL, LOAD_DATE, RunDates, check_mode, load_range, next_day, previous_day,
+)
 from courtflow.operators.payments import payment_money, payment_times
 from courtflow.plans import DEFAULT_RUN_DATE, cards, devices, dimensions, parking
 from courtflow.plans import payments as payment_plans
@@ -51,15 +60,23 @@ class PublishFailed(RuntimeError):
 PARALLEL_REPORTS = 4
 
 
-def _publish(sink: ReportSink, reports: dict[str, Callable[[], DataFrame]], mode: str,
-             load_date: str | None) -> list[tuple[str, int]]:
+def _publish(sink: ReportSink, reports: dict[str, Callable[[], DataFrame]], mode: str, run_date: RunDates,
+             day_slices: bool) -> list[tuple[str, int]]:
     """Publish independent reports concurrently (each is its own Spark job); results in report order.
 
+    Reports of a range of run dates tell each row's ``load_date`` themselves.
+
     Each target is still computed before it is touched, and the first
     failure is raised once the running loads have finished.
     """
+    if isinstance(run_date, str):
+        load, args = sink.write, (mode, previous_day(run_date) if day_slices else None)
+    elif mode == INCREMENTAL:
+        load, args = sink.replace_days, load_range(run_date)
+    else:
+        raise ValueError("a range of run dates needs incremental mode")
     with ThreadPoolExecutor(max_workers=min(PARALLEL_REPORTS, len(reports))) as pool:
-        futures = {t: pool.submit(sink.write, t, build(), mode, load_date) for t, build in reports.items()}
+        futures = {t: pool.submit(load, t, build(), *args) for t, build in reports.items()}
     written = [(t, f.result()) for t, f in futures.items() if not f.exception()]
     for target, future in futures.items():
         if error := future.exception():
@@ -68,13 +85,17 @@ def _publish(sink: ReportSink, reports: dict[str, Callable[[], DataFrame]], mode
 
 
 def _run_shared(detail: DataFrame, reports: dict[str, Callable[[DataFrame], DataFrame]], sink: ReportSink,
-                mode: str, run_date: str, day_slices: bool) -> list[tuple[str, int]]:
+                mode: str, run_date: RunDates, day_slices: bool) -> list[tuple[str, int]]:
     """Write the shared detail once and publish each report of it; a report with several targets is computed once."""
-    load_date = previous_day(run_date) if day_slices else None
     detail = materialise(detail, "job-detail")
     repeated = {f: materialise(f(detail), "job-report") for f, n in Counter(reports.values()).items() if n > 1}
     builds = {name + RESULT_SUFFIX: (lambda f=f: repeated[f] if f in repeated else f(detail)) for name, f in reports.items()}
-    return _publish(sink, builds, mode, load_date)
+    return _publish(sink, builds, mode, run_date, day_slices)
+
+
+def _on_load_date(report: DataFrame, day: str, run_date: RunDates) -> DataFrame:
+    """Over a range of run dates, tag rows that are loaded for the very day that column ``day`` tells."""
+    return report if isinstance(run_date, str) else report.withColumn(LOAD_DATE, F.col(day))
 
 
 def fresh_sink(spark: SparkSession, purpose: str = "reports") -> CatalogSink:
@@ -88,7 +109,7 @@ def _result(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
 
 
 def ic_card_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None, mode: str = FULL,
-                run_date: str = DEFAULT_RUN_DATE, day_slices: bool = False) -> DataFrame:
+                run_date: RunDates = DEFAULT_RUN_DATE, day_slices: bool = False) -> DataFrame:
     """Card counts by holder type and by card status."""
     sink = sink or fresh_sink(spark)
     detail = cards.cleaned(spark, data_dir, check_mode(mode), run_date)
@@ -97,7 +118,7 @@ def ic_card_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None
 
 
 def car_parking_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None, mode: str = FULL,
-                    run_date: str = DEFAULT_RUN_DATE, day_slices: bool = False) -> DataFrame:
+                    run_date: RunDates = DEFAULT_RUN_DATE, day_slices: bool = False) -> DataFrame:
     """Six parking reports from one labelled detail."""
     sink = sink or fresh_sink(spark)
     detail = parking.labelled(spark, data_dir, check_mode(mode), run_date)
@@ -105,7 +126,7 @@ def car_parking_job(spark: SparkSession, data_dir: Location, sink: ReportSink |
 
 
 def device_auth_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None, mode: str = FULL,
-                    run_date: str = DEFAULT_RUN_DATE, day_slices: bool = False) -> DataFrame:
+                    run_date: RunDates = DEFAULT_RUN_DATE, day_slices: bool = False) -> DataFrame:
     """Permission counts by person type, device list and credential list."""
     sink = sink or fresh_sink(spark)
     detail = devices.auth_labelled(spark, data_dir, check_mode(mode), run_date)
@@ -113,7 +134,7 @@ def device_auth_job(spark: SparkSession, data_dir: Location, sink: ReportSink |
 
 
 def device_access_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None, mode: str = FULL,
-                      run_date: str = DEFAULT_RUN_DATE, day_slices: bool = False) -> DataFrame:
+                      run_date: RunDates = DEFAULT_RUN_DATE, day_slices: bool = False) -> DataFrame:
     """Four daily passage reports from one labelled detail."""
     sink = sink or fresh_sink(spark)
     detail = devices.access_labelled(spark, data_dir, check_mode(mode), run_date)
@@ -121,30 +142,31 @@ def device_access_job(spark: SparkSession, data_dir: Location, sink: ReportSink
 
 
 def payment_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None, mode: str = FULL,
-                run_date: str = DEFAULT_RUN_DATE, day_slices: bool = False) -> DataFrame:
+                run_date: RunDates = DEFAULT_RUN_DATE, day_slices: bool = False) -> DataFrame:
     """Daily payment counts and amounts: one join and one aggregate feed both reports."""
     sink = sink or fresh_sink(spark)
     daily = payment_plans.daily(spark, data_dir, check_mode(mode), run_date)
-    reports = {"payment_times": payment_times, "payment_money": payment_money}
+    reports = {"payment_times": lambda d: _on_load_date(payment_times(d), "pay_date", run_date),
+               "payment_money": lambda d: _on_load_date(payment_money(d), "pay_date", run_date)}
     return _result(spark, _run_shared(daily, reports, sink, mode, run_date, day_slices))
 
 
 def court_dimension_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None, mode: str = FULL,
-                        run_date: str = DEFAULT_RUN_DATE, day_slices: bool = False) -> DataFrame:
+                        run_date: RunDates = DEFAULT_RUN_DATE, day_slices: bool = False) -> DataFrame:
     """The community list; incremental loads append the day's changed rows as a change log."""
     sink = sink or fresh_sink(spark)
     rows = dimensions.court_rows(dimensions.courts(spark, data_dir, check_mode(mode), run_date))
-    return _result(spark, _publish(sink, {"base_court": lambda: rows}, mode,
-                                    previous_day(run_date) if day_slices else None))
+    rows = _on_load_date(rows, "update_time", run_date)
+    return _result(spark, _publish(sink, {"base_court": lambda: rows}, mode, run_date, day_slices))
 
 
 def org_dimension_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None, mode: str = FULL,
-                      run_date: str = DEFAULT_RUN_DATE, day_slices: bool = False) -> DataFrame:
+                      run_date: RunDates = DEFAULT_RUN_DATE, day_slices: bool = False) -> DataFrame:
     """Kept organisation units with level labels."""
     sink = sink or fresh_sink(spark)
     rows = dimensions.org_rows(dimensions.orgs(spark, data_dir, check_mode(mode), run_date))
-    return _result(spark, _publish(sink, {"erp_org": lambda: rows}, mode,
-                                    previous_day(run_date) if day_slices else None))
+    rows = _on_load_date(rows, "update_time", run_date)
+    return _result(spark, _publish(sink, {"erp_org": lambda: rows}, mode, run_date, day_slices))
 
 
 def court_dimension_upsert_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None,
@@ -168,14 +190,16 @@ def choose_mode(run_date: str, go_live: str = DEFAULT_GO_LIVE) -> str:
     return INCREMENTAL if run_date > go_live else FULL
 
 
-def daily_refresh(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None, run_date: str = DEFAULT_RUN_DATE,
+def daily_refresh(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None,
+                  run_date: RunDates = DEFAULT_RUN_DATE,
                   go_live: str = DEFAULT_GO_LIVE, mode: str | None = None,
                   include_device_auth: bool = False, day_slices: bool = False) -> DataFrame:
     """Run the daily jobs in order with one mode and run date; stop and report on a failure.
 
     ``day_slices`` makes a rerun of an incremental day replace that day's rows.
+    A range of run dates loads and replaces all of its days at once.
     """
-    mode = check_mode(mode or choose_mode(run_date, go_live))
+    mode = check_mode(mode or (choose_mode(run_date, go_live) if isinstance(run_date, str) else INCREMENTAL))
     sink = sink or fresh_sink(spark)
     jobs: list[tuple[str, Callable[..., DataFrame]]] = [("ic_card_job", ic_card_job), ("car_parking_job", car_parking_job)]
     if include_device_auth:
@@ -206,3 +230,56 @@ def rerun_day_replace(spark: SparkSession, data_dir: Location, sink: ReportSink
         car_parking_job(spark, data_dir, sink, mode=INCREMENTAL, run_date=run_date, day_slices=True)
     return sink.read("car_parking_stoptime" + RESULT_SUFFIX).select(
         "load_date", "stopTimeLevel", "courtid", "countNum")
+
+
+MEASURES = {"countNum", "total_times", "total_money", "payedmoney_total"}
+
+
+def holdings(sink: ReportSink, targets: list[str], days: tuple[str, str] | None = None) -> DataFrame:
+    """What report tables hold: per target row_count and the total of its measure, NULL if it has none.
+
+    With a first and last day, a row for each target and ``load_date`` from one to the other,
+    also for days without rows.
+    """
+    tables = []
+    for target in targets:
+        table = sink.read(target)
+        total = [F.sum(F.col(c).cast("double")) for c in table.columns if c in MEASURES] or [F.lit(None).cast("double")]
+        if days:
+            table = table.where(F.col(LOAD_DATE).between(*days))
+        tables.append(table.groupBy(F.lit(target).alias("target"), *[LOAD_DATE] if days else [])
+                      .agg(F.count("*").alias("row_count"), total[0].alias("total")))
+    held = reduce(DataFrame.union, tables)
+    expected = [(t,) for t in targets]
+    if days:
+        dates = [days[0]]
+        while dates[-1] < days[1]:
+            dates.append(next_day(dates[-1]))
+        expected = [(t, d) for t in targets for d in dates]
+    keys = ["target", LOAD_DATE][:len(expected[0])]
+    grid = sink.spark.createDataFrame(expected, ", ".join(f"{k} string" for k in keys))
+    return grid.join(held, keys, "left").fillna(0, ["row_count"])
+
+
+def nightly_refreshes(spark: SparkSession, data_dir: Location, database: str, run_dates: list[str]) -> list[str]:
+    """Run the incremental refresh on each date against a lasting catalog database; returns the targets.
+
+    Each run finds its tables through the catalog alone and replaces the rows of its own day.
+    """
+    targets: list[str] = []
+    for run_date in run_dates:
+        written = daily_refresh(spark, data_dir, CatalogSink(spark, database), run_date, mode=INCREMENTAL, day_slices=True)
+        targets = [r.target for r in written.collect()]
+    return targets
+
+
+def daily_backfill_job(spark: SparkSession, data_dir: Location, sink: ReportSink | None = None,
+                       first_run_date: str = "2024-01-02", last_run_date: str = "2024-04-01") -> DataFrame:
+    """Load the daily reports of a whole range of run dates again, and tell what the targets then hold for each day.
+
+    Every table is read once for the whole range, whose days are replaced; other days stay as they are.
+    """
+    sink = sink or fresh_sink(spark, "backfill")
+    run_dates = (first_run_date, last_run_date)
+    written = daily_refresh(spark, data_dir, sink, run_dates)
+    return holdings(sink, [r.target for r in written.collect()], load_range(run_dates))

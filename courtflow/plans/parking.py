@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from courtflow.functions import labels
 from courtflow.functions.text import decimal_amount
 from courtflow.operators.aggregates import approx_count_distinct_rows, count_distinct_rows, sum_amounts
-from courtflow.operators.cleaning import CAR_PARKING, FULL, INCREMENTAL, clean, previous_day
+from courtflow.operators.cleaning import CAR_PARKING, FULL, INCREMENTAL, RunDates, clean, day_tag, previous_day
 from courtflow.plans import DEFAULT_RUN_DATE, sql_rules
 from courtflow.sources.tables import Location, read_table
 
@@ -32,10 +32,11 @@ def label(stays: DataFrame) -> DataFrame:
         labels.entry_hour_band("intime").alias("intimeLevel"),
         labels.day_label("outtime").alias("outtime"),
         "entermodetext", "exitmodetext", "carporttypetext", "consumemoney", "payedmoney", "courtid",
+        *day_tag(stays),
     )
 
 
-def labelled(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def labelled(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: RunDates = DEFAULT_RUN_DATE) -> DataFrame:
     """The shared input of all parking reports."""
     return label(clean(read_table(spark, data_dir, "car_parking"), CAR_PARKING, mode, run_date))
 

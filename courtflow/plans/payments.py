@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from courtflow.functions import labels
 from courtflow.operators import payments
-from courtflow.operators.cleaning import FULL, INCREMENTAL, check_mode, on_day, previous_day
+from courtflow.operators.cleaning import FULL, INCREMENTAL, RunDates, changed_for, check_mode, previous_day
 from courtflow.plans import DEFAULT_RUN_DATE, sql_rules
 from courtflow.sources.tables import Location, read_table
 
 
-def records(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def records(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: RunDates = DEFAULT_RUN_DATE) -> DataFrame:
     """Payment records; an incremental run keeps the payments made on the day before ``run_date``."""
     df = read_table(spark, data_dir, "payment_record")
     if check_mode(mode) == INCREMENTAL:
-        df = df.where(on_day("pay_time", previous_day(run_date)))
+        df = df.where(changed_for("pay_time", run_date))
     return df
 
 
@@ -24,7 +24,7 @@ def orders(spark: SparkSession, data_dir: Location) -> DataFrame:
     return read_table(spark, data_dir, "payment_order")
 
 
-def daily(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def daily(spark: SparkSession, data_dir: Location, mode: str = FULL, run_date: RunDates = DEFAULT_RUN_DATE) -> DataFrame:
     """Joined payments per day, community and raw payment code (both measures)."""
     return payments.daily_payments(records(spark, data_dir, mode, run_date), orders(spark, data_dir))
 

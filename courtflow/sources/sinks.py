@@ -6,14 +6,14 @@ Every sink offers three loads:
                     exactly the new rows;
 * ``incremental`` - new rows are appended beside the old ones, with no key
                     and no de-duplication;
-* day slice       - with ``load_date`` given, the rows of that day are
-                    replaced (an empty result still clears the day) and
-                    other days are left untouched, so a rerun of a day never
+* days            - rows carry the day that they load in ``load_date``, and
+                    replace the rows of one day or of a range of days (a day
+                    without new rows is cleared too), so a rerun never
                     appends a second copy.
 
 Old rows leave a target through the target's own operations (``INSERT
-OVERWRITE`` of a catalog table, ``TRUNCATE``/``DELETE`` in a database, a new
-version of a Parquet folder table); no sink deletes files itself.
+OVERWRITE`` of a catalog table, ``DELETE`` in a database); no sink deletes
+files itself.
 
 A report is always computed before its target is touched: it is first
 written to a staging folder under the shared checkpoint folder, and only the
@@ -29,13 +29,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from courtflow.functions.text import lit
-from courtflow.operators.cleaning import FULL, INCREMENTAL, check_mode
+from courtflow.operators.cleaning import FULL, INCREMENTAL, LOAD_DATE, check_mode
 from courtflow.sources.workspace import new_work_folder
 
-LOAD_DATE = "load_date"
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 _DAY = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
@@ -67,13 +65,14 @@ def stage(df: DataFrame, purpose: str = "staged") -> tuple[DataFrame, int]:
 
 
 class ReportSink:
-    """Base class: subclasses read, probe and load staged rows; ``write`` and ``merge`` are shared."""
+    """Base class: subclasses read, probe and load staged rows; the public loads are shared."""
 
     def write(self, table: str, df: DataFrame, mode: str = FULL, load_date: str | None = None) -> int:
         """Load ``df`` into ``table``; returns the number of rows written.
 
         With ``load_date`` the rows carry that day: an incremental load replaces
-        the day's rows only, a full load still replaces all rows.
+        the day's rows only.  A full load still replaces all rows; an existing
+        target without such a column keeps its definition and takes them without the day.
         """
         identifier(table)
         check_mode(mode)
@@ -81,13 +80,20 @@ class ReportSink:
             df = df.select(F.lit(day_literal(load_date)).alias(LOAD_DATE), *df.columns)
         staged, rows = stage(df, f"stage-{table}")
         if load_date is not None and (mode != FULL or not self.exists(table)):
-            self._replace_day(table, staged, load_date)
+            self._replace_days(table, staged, load_date, load_date)
         elif mode == FULL:
             self._replace_all(table, staged)
         else:
             self._append(table, staged)
         return rows
 
+    def replace_days(self, table: str, df: DataFrame, first_day: str, last_day: str) -> int:
+        """Replace the rows of all days from ``first_day`` to ``last_day`` by ``df``, which tells each row's ``load_date``."""
+        day_literal(first_day), day_literal(last_day)
+        staged, rows = stage(df, f"stage-{identifier(table)}")
+        self._replace_days(table, staged, first_day, last_day)
+        return rows
+
     def merge(self, table: str, updates: DataFrame, keys: list[str]) -> int:
         """Merge ``updates`` into ``table`` by ``keys``: matching rows are replaced, others inserted.
 
@@ -119,7 +125,7 @@ class ReportSink:
     def _append(self, table: str, staged: DataFrame) -> None:
         raise NotImplementedError
 
-    def _replace_day(self, table: str, staged: DataFrame, load_date: str) -> None:
+    def _replace_days(self, table: str, staged: DataFrame, first_day: str, last_day: str) -> None:
         raise NotImplementedError
 
 
@@ -127,9 +133,9 @@ class CatalogSink(ReportSink):
     """Report tables in a database of the session catalog (Hive metastore when deployed).
 
     A full load is ``INSERT OVERWRITE``: the table, its schema and its
-    properties stay; only the rows change.  Day slices live in a table
-    partitioned by ``load_date`` and are replaced with a static-partition
-    overwrite, which also clears a day whose new result is empty.
+    properties stay; only the rows change.  Loads by day need a table
+    partitioned by ``load_date``; one that is not yet is replaced by a
+    partitioned copy, and kept under a new name.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
@@ -162,94 +168,79 @@ class CatalogSink(ReportSink):
             return
         self._columns(table, staged).write.insertInto(self.qualified(table), overwrite=False)
 
-    def _replace_day(self, table: str, staged: DataFrame, load_date: str) -> None:
+    def _replace_days(self, table: str, staged: DataFrame, first_day: str, last_day: str) -> None:
         name = self.qualified(table)
         if not self.exists(table):
             staged.limit(0).write.format("parquet").partitionBy(LOAD_DATE).saveAsTable(name)
-        cols = [c for c in self.spark.table(name).columns if c != LOAD_DATE]
-        view = f"staged_{self.database}_{identifier(table)}"
-        staged.createOrReplaceTempView(view)
-        select = ", ".join(f"`{c}`" for c in cols)
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {name} PARTITION ({LOAD_DATE} = '{day_literal(load_date)}') "
-            f"SELECT {select} FROM {view}"
-        )
-        self.spark.catalog.dropTempView(view)
-
-
-class ParquetSink(ReportSink):
-    """Report tables as folders of Parquet files under ``root`` (``root/<table>``), kept as versions.
-
-    A full load, or the replacement of a day slice, writes a complete new
-    version (``version=<n>``); appends add files to the latest version;
-    readers see the latest version only.  Earlier versions are never
-    rewritten or deleted, so a reader is never disturbed and a failed load
-    leaves the previous version current.
-    """
-
-    VERSION = "version"
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{identifier(table)}"
-
-    def latest_version(self, table: str) -> int | None:
-        """The newest version written, found from the table's files (an empty version still has one)."""
+        elif LOAD_DATE not in partition_columns(self.spark, name):
+            self._partition_by_day(table)
+        held = [r[0].removeprefix(f"{LOAD_DATE}=") for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()]
+        loaded = {r[0] for r in staged.select(LOAD_DATE).distinct().collect()}  # one value a day
+        overwrite_partitions(self._columns(table, staged), name)
+        for day in held:
+            if first_day <= day <= last_day and day not in loaded:
+                clear_partition(self.spark, name, LOAD_DATE, day)
+
+    def _partition_by_day(self, table: str) -> None:
+        """Put a copy partitioned by ``load_date`` in the table's place; its rows keep their day, or have none."""
+        name = self.qualified(table)
+        before = f"{name}_before_{uuid.uuid4().hex[:8]}"
+        self.spark.sql(f"ALTER TABLE {name} RENAME TO {before}")
+        rows = self.spark.table(before)
+        if LOAD_DATE not in rows.columns:
+            rows = rows.withColumn(LOAD_DATE, F.lit(None).cast("string"))
         try:
-            files = self.spark.read.parquet(self.path(table)).inputFiles()
-        except AnalysisException:
-            return None
-        found = [int(m.group(1)) for f in files if (m := re.search(rf"/{self.VERSION}=(\d+)/", f))]
-        return max(found) if found else None
+            rows.write.format("parquet").partitionBy(LOAD_DATE).saveAsTable(name)
+        except Exception:
+            self.spark.sql(f"ALTER TABLE {before} RENAME TO {name}")
+            raise
 
-    def exists(self, table: str) -> bool:
-        return self.latest_version(table) is not None
 
-    def _version_path(self, table: str, version: int) -> str:
-        return f"{self.path(table)}/{self.VERSION}={version}"
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
-    def read(self, table: str) -> DataFrame:
-        version = self.latest_version(table)
-        if version is None:
-            raise LookupError(f"no report table {table!r} under {self.root}")
-        return self.spark.read.parquet(self._version_path(table, version))
 
-    def _replace_all(self, table: str, staged: DataFrame) -> None:
-        staged.write.parquet(self._version_path(table, (self.latest_version(table) or 0) + 1))
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace the partitions of a catalog table that ``df`` has rows for; all others stay.
 
-    def _append(self, table: str, staged: DataFrame) -> None:
-        staged.write.mode("append").parquet(self._version_path(table, self.latest_version(table) or 1))
+    The setting for this holds for a whole session, so the load gets a session of its own and
+    cannot disturb full loads that run beside it.
+    """
+    session = df.sparkSession.newSession()
+    days = ", ".join(f"`{c}`" for c in partition_columns(session, table))
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    session.conf.set("hive.exec.dynamic.partition.mode", "nonstrict")
+    view = f"load_{uuid.uuid4().hex}"
+    df.createGlobalTempView(view)
+    try:
+        # Rows of a partition come together first, so that it gets few files; a large one is still shared by tasks.
+        session.sql(f"INSERT OVERWRITE TABLE {table} SELECT /*+ REBALANCE({days}) */ * FROM global_temp.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
 
-    def _replace_day(self, table: str, staged: DataFrame, load_date: str) -> None:
-        current = self.latest_version(table)
-        rows = staged
-        if current is not None:
-            kept = self.read(table).where(F.col(LOAD_DATE) != F.lit(day_literal(load_date)))
-            rows = kept.unionByName(staged.select(*kept.columns))
-        rows.write.parquet(self._version_path(table, (current or 0) + 1))
+
+def clear_partition(spark: SparkSession, table: str, column: str, value: str) -> None:
+    """Leave one partition of a catalog table without rows."""
+    others = ", ".join(["NULL"] * (len(spark.table(table).columns) - 1))
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = {lit(value)}) SELECT {others} WHERE false")
 
 
 class JdbcSink(ReportSink):
     """Report tables in a relational database reached over JDBC.
 
     ``options`` carry the URL, driver and credentials and always come from
-    the caller.  A full load clears the table with a statement, then
-    appends, so the table definition is always kept (a dropping overwrite is
-    never used): ``clear="truncate"`` runs ``TRUNCATE TABLE``, ``clear="delete"``
-    runs ``DELETE FROM`` for accounts that may not truncate.  ``batchsize``
-    in the options and ``write_partitions`` bound the writers.
+    the caller.  Rows are first written to a new table beside the target.  One
+    transaction then deletes the old rows and takes in the new ones, so readers
+    never see a half-filled target, and a load that fails leaves the old rows.
+    The target is neither dropped nor truncated: its definition stays, and an
+    account needs no right to do so.  A missing target is created.
     """
 
-    def __init__(self, spark: SparkSession, options: dict[str, str], clear: str = "truncate",
-                 write_partitions: int | None = None):
-        if clear not in ("truncate", "delete"):
-            raise ValueError("clear must be 'truncate' or 'delete'")
+    ATTEMPTS = 3
+
+    def __init__(self, spark: SparkSession, options: dict[str, str], write_partitions: int | None = None):
         self.spark = spark
         self.options = dict(options)
-        self.clear = clear
         self.write_partitions = write_partitions
 
     def read(self, table: str) -> DataFrame:
@@ -270,11 +261,6 @@ class JdbcSink(ReportSink):
                     return True
             return False
 
-    def _writer(self, table: str, staged: DataFrame):
-        if self.write_partitions:
-            staged = staged.coalesce(self.write_partitions)
-        return staged.write.format("jdbc").options(**self.options).option("dbtable", identifier(table))
-
     @contextmanager
     def _connection(self):
         """A connection of the driver process, with the same driver and options Spark uses for the writes.
@@ -294,34 +280,76 @@ class JdbcSink(ReportSink):
         finally:
             conn.close()
 
-    def execute(self, statement: str, *params) -> int:
-        """Run one data-changing statement on the target database, which Spark's JDBC source cannot; errors are raised."""
+    def execute(self, *statements: str) -> None:
+        """Run statements on the target database in one transaction, which Spark's JDBC source cannot; errors are raised."""
         with self._connection() as conn:
-            stmt = conn.prepareStatement(statement)
+            conn.setAutoCommit(False)
             try:
-                for i, p in enumerate(params, start=1):
-                    stmt.setString(i, p)
-                return stmt.executeUpdate()
-            finally:
-                stmt.close()
-
-    def _replace_all(self, table: str, staged: DataFrame) -> None:
-        verb = "TRUNCATE TABLE" if self.clear == "truncate" else "DELETE FROM"
-        self.execute(f"{verb} {identifier(table)}")
-        self._writer(table, staged).mode("append").save()
-
-    def _append(self, table: str, staged: DataFrame) -> None:
-        self._writer(table, staged).mode("append").save()
+                for statement in statements:
+                    run = conn.createStatement()
+                    run.executeUpdate(statement)
+                    run.close()
+                conn.commit()
+            except Exception:
+                conn.rollback()
+                raise
 
     def quote_column(self, name: str) -> str:
         """A column name quoted as Spark quotes it when it creates a table (case kept)."""
         mark = "`" if self.options.get("url", "").startswith("jdbc:mysql") else '"'
         return f"{mark}{identifier(name)}{mark}"
 
-    def _replace_day(self, table: str, staged: DataFrame, load_date: str) -> None:
-        self.execute(f"DELETE FROM {identifier(table)} WHERE {self.quote_column(LOAD_DATE)} = ?",
-                     day_literal(load_date))
-        self._writer(table, staged).mode("append").save()
+    def _write_rows(self, table: str, rows: DataFrame) -> None:
+        if self.write_partitions:
+            rows = rows.coalesce(self.write_partitions)
+        writer = rows.write.format("jdbc").options(**self.options).option("dbtable", identifier(table))
+        if LOAD_DATE in rows.columns:
+            writer = writer.option("createTableColumnTypes", f"{LOAD_DATE} VARCHAR(10)")
+        writer.mode("append").save()
+
+    def _held_columns(self, table: str) -> dict[str, str]:
+        """The target's column names by their lower-case form."""
+        return {c.lower(): c for c in self.read(table).columns}
+
+    def _load(self, table: str, staged: DataFrame, clear: str | None) -> None:
+        """Fill a new table beside the target, then run ``clear`` and take in its rows, all or nothing."""
+        if not self.exists(table):
+            self._write_rows(table, staged.limit(0))
+        held = self._held_columns(table)
+        missing = [c for c in staged.columns if c.lower() not in held]
+        if missing:
+            raise ValueError(f"{table} has no column {', '.join(missing)}")
+        columns = ", ".join(self.quote_column(held[c.lower()]) for c in staged.columns)
+        no_rows = "WHERE 1 = 0" if self.options["url"].startswith("jdbc:mysql") else "WITH NO DATA"
+        expected = staged.count()
+        for _ in range(self.ATTEMPTS):
+            beside = f"{table}_load_{uuid.uuid4().hex[:8]}"
+            self.execute(f"CREATE TABLE {beside} AS SELECT {columns} FROM {table} {no_rows}")
+            try:
+                self._write_rows(beside, staged)
+                if self.read(beside).count() == expected:
+                    self.execute(*[clear] if clear else [], f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {beside}")
+                    return
+            finally:
+                self.execute(f"DROP TABLE {beside}")
+        # A task that is repeated after a lost executor may have written its rows before.
+        raise RuntimeError(f"{table}: rows arrived more than once in each of {self.ATTEMPTS} attempts; old rows are untouched")
+
+    def _replace_all(self, table: str, staged: DataFrame) -> None:
+        if LOAD_DATE in staged.columns and LOAD_DATE not in self._held_columns(table):
+            staged = staged.drop(LOAD_DATE)
+        self._load(table, staged, f"DELETE FROM {identifier(table)}" if self.exists(table) else None)
+
+    def _append(self, table: str, staged: DataFrame) -> None:
+        self._load(table, staged, None)
+
+    def _replace_days(self, table: str, staged: DataFrame, first_day: str, last_day: str) -> None:
+        """An existing table without ``load_date`` gets that column; its earlier rows have no day."""
+        held = self._held_columns(table) if self.exists(table) else {LOAD_DATE: LOAD_DATE}
+        day = self.quote_column(held.get(LOAD_DATE, LOAD_DATE))
+        if LOAD_DATE not in held:
+            self.execute(f"ALTER TABLE {table} ADD COLUMN {day} VARCHAR(10)")
+        self._load(table, staged, f"DELETE FROM {table} WHERE {day} BETWEEN '{day_literal(first_day)}' AND '{day_literal(last_day)}'")
 
 
-__all__ = ["CatalogSink", "JdbcSink", "ParquetSink", "ReportSink", "FULL", "INCREMENTAL", "LOAD_DATE", "stage"]
+__all__ = ["CatalogSink", "JdbcSink", "ReportSink", "FULL", "INCREMENTAL", "LOAD_DATE", "stage"]

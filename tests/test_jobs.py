@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from courtflow.operators.cleaning import FULL, INCREMENTAL
 from courtflow.plans import cards, jobs, parking
-from courtflow.sources.sinks import JdbcSink, ParquetSink
+from courtflow.sources.sinks import JdbcSink
 
 DERBY = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
@@ -46,9 +46,8 @@ def test_full_refresh_replaces_and_incremental_appends(spark, sf001):
     assert sink.read("ic_card_status_result").columns == ["cardtype", "cardstatustext", "courtid", "countNum"]
 
 
-@pytest.mark.parametrize("clear", ["delete", "truncate"])
-def test_jdbc_refresh_keeps_definition_and_chinese_text(spark, sf001, clear):
-    sink = JdbcSink(spark, derby(), clear=clear)
+def test_jdbc_refresh_keeps_definition_and_chinese_text(spark, sf001):
+    sink = JdbcSink(spark, derby())
     old = cards.card_status(cards.cleaned(spark, sf001, INCREMENTAL, "2024-02-15"))
     old.write.format("jdbc").options(**sink.options).option("dbtable", "status").save()
     sink.execute('ALTER TABLE status ADD COLUMN "note" VARCHAR(20) DEFAULT \'kept\'')
@@ -60,20 +59,34 @@ def test_jdbc_refresh_keeps_definition_and_chinese_text(spark, sf001, clear):
     assert [f.dataType.simpleString() for f in back.schema][3] == "bigint"
 
 
-def test_failed_clear_raises_and_failed_compute_keeps_old_rows(spark, sf001):
-    sink = JdbcSink(spark, derby(), clear="delete")
-    with pytest.raises(Exception):
-        sink.write("no_such_table", cards.ic_card_status(spark, sf001), FULL)
-
-    folder = tempfile.mkdtemp(prefix="sink-")
-    psink = ParquetSink(spark, folder)
+def test_failed_compute_or_clear_keeps_old_rows(spark, sf001):
     good = cards.ic_card_status(spark, sf001)
-    psink.write("status", good, FULL)
     broken = good.withColumn("countNum", F.when(F.col("countNum") > 0, F.raise_error(F.lit("boom")))
                               .otherwise(F.col("countNum")).cast("bigint"))
+    database = JdbcSink(spark, derby())
+    for sink in (jobs.fresh_sink(spark), database):
+        sink.write("status", good, FULL)
+        with pytest.raises(Exception, match="boom"):
+            sink.write("status", broken, FULL)
+        assert rows(sink.read("status")) == rows(good)
+    # A row that another table refers to cannot be deleted.
+    database.execute("CREATE TABLE parents (id INT PRIMARY KEY)", "INSERT INTO parents VALUES 1",
+                     "CREATE TABLE children (id INT REFERENCES parents)", "INSERT INTO children VALUES 1")
     with pytest.raises(Exception):
-        psink.write("status", broken, FULL)
-    assert rows(psink.read("status")) == rows(good)
+        database.write("parents", spark.createDataFrame([(2,)], "id int"), FULL)
+    assert rows(database.read("parents")) == Counter([(1,)])
+
+
+def test_a_database_load_that_fails_after_clearing_keeps_old_rows(spark):
+    sink = JdbcSink(spark, derby())
+    sink.execute("CREATE TABLE totals (n INT CHECK (n < 10))", "INSERT INTO totals VALUES 1, 2")
+    for mode in (FULL, INCREMENTAL):
+        with pytest.raises(Exception):
+            sink.write("totals", spark.createDataFrame([(3,), (11,)], "n int"), mode)
+        assert rows(sink.read("totals")) == Counter([(1,), (2,)])
+    with pytest.raises(ValueError, match="no column m"):
+        sink.write("totals", spark.createDataFrame([(3, 4)], "n int, m int"), FULL)
+    assert rows(sink.read("totals")) == Counter([(1,), (2,)])
 
 
 def test_rerun_of_a_day_replaces_it(spark, sf001):
@@ -146,25 +159,9 @@ def test_command_line_runs_one_job(spark, sf001):
     db = "cli_" + uuid.uuid4().hex[:8]
     spark.sql(f"CREATE DATABASE {db} LOCATION '{tempfile.mkdtemp(prefix='cli-')}/{db}'")
     assert main(["ic-card", "--data", sf001, "--database", db, "--run-date", "2024-02-15", "--mode", "full"]) == 0
-    assert rows(spark.table(f"{db}.ic_card_user_result")) == rows(cards.ic_card_user(spark, sf001))
-
-
-def test_parquet_sink_versions_loads(spark, sf001):
-    sink = ParquetSink(spark, tempfile.mkdtemp(prefix="psink-"))
-    day1 = parking.stoptime(parking.labelled(spark, sf001, INCREMENTAL, "2024-02-15"))
-    day2 = parking.stoptime(parking.labelled(spark, sf001, INCREMENTAL, "2024-02-16"))
-    sink.write("stays", day1, INCREMENTAL, load_date="2024-02-14")
-    sink.write("stays", day2, INCREMENTAL, load_date="2024-02-15")
-    sink.write("stays", day1, INCREMENTAL, load_date="2024-02-14")
-    want = Counter({("2024-02-14", *r): n for r, n in rows(day1).items()})
-    want += Counter({("2024-02-15", *r): n for r, n in rows(day2).items()})
-    got = rows(sink.read("stays").select("load_date", "stopTimeLevel", "courtid", "countNum"))
-    assert got == want and sink.latest_version("stays") == 3
-    sink.write("full", day1, FULL)
-    sink.write("full", day2, INCREMENTAL)
-    assert rows(sink.read("full")) == rows(day1) + rows(day2)
-    sink.write("full", day2, FULL)
-    assert rows(sink.read("full")) == rows(day2)
+    report = spark.table(f"{db}.ic_card_user_result")
+    assert {r.load_date for r in report.select("load_date").distinct().collect()} == {"2024-02-14"}
+    assert rows(report.drop("load_date")) == rows(cards.ic_card_user(spark, sf001))
 
 
 def test_views_serve_sql_users(spark, sf001):
@@ -180,12 +177,9 @@ def test_views_serve_sql_users(spark, sf001):
 
 
 def test_jdbc_day_slice_replaces_only_its_day(spark, sf001):
-    sink = JdbcSink(spark, derby(), clear="delete")
+    sink = JdbcSink(spark, derby())
     day1 = parking.stoptime(parking.labelled(spark, sf001, INCREMENTAL, "2024-02-15"))
     day2 = parking.stoptime(parking.labelled(spark, sf001, INCREMENTAL, "2024-02-16"))
-    # The day column is declared VARCHAR: this embedded database cannot compare its default CLOB strings.
-    day1.select(F.lit("2024-02-14").alias("load_date"), *day1.columns).limit(0).write.format("jdbc").options(
-        **sink.options).option("dbtable", "stays").option("createTableColumnTypes", "load_date VARCHAR(10)").save()
     sink.write("stays", day1, INCREMENTAL, load_date="2024-02-14")
     sink.write("stays", day2, INCREMENTAL, load_date="2024-02-15")
     sink.write("stays", day1, INCREMENTAL, load_date="2024-02-14")
@@ -205,13 +199,13 @@ def test_distinct_counts_shuffle_on_keys_and_row_id(spark, sf001):
     assert min(aggregates) < min(exchanges)
 
 
-@pytest.mark.parametrize("kind", ["catalog", "parquet"])
+@pytest.mark.parametrize("kind", ["catalog", "database"])
 def test_daily_upsert_jobs_keep_a_current_dimension(spark, sf001, kind):
     import datetime as dt
 
     from courtflow.plans import dimensions
 
-    sink = jobs.fresh_sink(spark) if kind == "catalog" else ParquetSink(spark, tempfile.mkdtemp(prefix="dim-"))
+    sink = jobs.fresh_sink(spark) if kind == "catalog" else JdbcSink(spark, derby())
     day = dt.date(2024, 1, 2)
     while day <= dt.date(2024, 1, 16):
         jobs.court_dimension_upsert_job(spark, sf001, sink, run_date=day.isoformat())
@@ -227,7 +221,7 @@ def test_daily_upsert_jobs_keep_a_current_dimension(spark, sf001, kind):
 def test_jdbc_merge_replaces_by_key(spark, sf001):
     from courtflow.plans import dimensions
 
-    sink = JdbcSink(spark, derby(), clear="delete")
+    sink = JdbcSink(spark, derby())
     first = dimensions.court_dimension_incremental(spark, sf001, "2024-01-10")
     second = dimensions.court_dimension_incremental(spark, sf001, "2024-01-11")
     sink.merge("courts", first, ["uuid"])

@@ -74,8 +74,8 @@ def test_label_rule(spark, rule):
 
 
 def test_amounts_are_exact_decimals(spark):
-    cases = [("12.50", "12.500000"), ("12.5", "12.500000"), (" 40.00 ", "40.000000"), ("-3", "-3.000000"),
-             ("n/a", None), ("免费", None), ("", None), (None, None), ("1e3", None), (".5", "0.500000")]
+    cases = [("12.50", "12.5000000000"), ("12.5", "12.5000000000"), (" 40.00 ", "40.0000000000"), ("-3", "-3.0000000000"),
+             ("n/a", None), ("免费", None), ("", None), (None, None), ("1e3", None), (".5", "0.5000000000")]
     df = spark.createDataFrame(list(enumerate(c for c, _ in cases)), "i int, v string")
     got = {r.i: r.a for r in df.select("i", decimal_amount("v").alias("a")).collect()}
     for i, (value, want) in enumerate(cases):
