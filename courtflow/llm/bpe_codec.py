@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import hashlib
 import json
-import math
 import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,23 +24,64 @@ from tokenizers import Tokenizer
 from courtflow.llm.texts import documents, map_batches, str_texts
 from courtflow.llm.units import UnitCache
 
+SPACE = re.compile(r"[\s\x1c-\x1f]")
 
-class Ranks(dict):
-    """The rank of each pair that merges; infinity for all others."""
+class Endings:
+    """Reads letters one by one and tells which tokens end at each, longest first.
 
-    def __missing__(self, pair: tuple[str, str]) -> float:
-        return math.inf
-
-
-class Node:
-    """A prefix: its last token, and the node where that token starts."""
-
-    __slots__ = ("children", "last", "start")
+    A state is the longest run of letters read last that begins some token; ``shorter`` leads
+    to the next shorter one.
+    """
 
-    def __init__(self, last: str = "", start: Node | None = None):
-        self.children: dict[str, Node] = {}
-        self.last = last
-        self.start = start
+    def __init__(self, vocabulary: dict[str, int], word_end: str):
+        self.next: dict[int, int] = {}
+        self.shorter, own = [0], [{}]
+        levels: list[list[tuple[int, int, int]]] = []
+        for token, number in vocabulary.items():
+            letters = token.removesuffix(word_end)
+            state = 0
+            for depth, letter in enumerate(map(ord, letters)):
+                key = state << 9 | letter
+                if key not in self.next:
+                    self.next[key] = len(own)
+                    own.append({})
+                    self.shorter.append(0)
+                    if depth == len(levels):
+                        levels.append([])
+                    levels[depth].append((state, letter, self.next[key]))
+                state = self.next[key]
+            own[state][letters != token] = (number, len(letters))
+        # For each state: tokens inside a word, and tokens at its end.
+        self.tokens: list[tuple] = [((), ())] * len(own)
+        for depth, level in enumerate(levels):
+            for parent, letter, state in level:
+                self.shorter[state] = self.step(self.shorter[parent], letter) if depth else 0
+                below = self.tokens[self.shorter[state]]
+                self.tokens[state] = tuple((own[state][e], *below[e]) if e in own[state] else below[e] for e in (False, True))
+
+    def step(self, state: int, letter: int) -> int:
+        while (found := self.next.get(state << 9 | letter)) is None and state:
+            state = self.shorter[state]
+        return found or 0
+
+
+def trie(words: list[str]) -> tuple[list[int], list[int], dict[int, str]]:
+    """The nodes of a trie in depth-first order: each one's letter and depth, and the words that end at a node.
+
+    Sorted words are inserted one after the other, so a word's new nodes follow those that it shares.
+    """
+    letters, depths, ends = [0], [0], {}
+    before = ""
+    for word in sorted(words):
+        shared = 0
+        for old, new in zip(before, word):
+            if old != new:
+                break
+            shared += 1
+        letters += map(ord, word[shared:])
+        depths += range(shared + 1, len(word) + 1)
+        ends[len(letters) - 1] = before = word
+    return letters, depths, ends
 
 
 class TrieCodec:
@@ -52,95 +93,105 @@ class TrieCodec:
         model = spec["model"]
         if spec["decoder"] is not None or not model["end_of_word_suffix"]:
             raise ValueError(f"{path}: expected a vocabulary with word ends and without a decoder")
-        self.vocabulary: dict[str, int] = model["vocab"]
-        self.ranks = Ranks((tuple(pair), rank) for rank, pair in enumerate(model["merges"]))
-        self.end: str = model["end_of_word_suffix"]
-        self.longest = max(len(token.removesuffix(self.end)) for token in self.vocabulary)
+        vocabulary: dict[str, int] = model["vocab"]
+        self.names = {i: token for token, i in vocabulary.items()}
+        self.ranks: dict[tuple[int, int], int] = {}
+        # How each token is made: its rank and two parts.  Letters come first of all.
+        self.made = {i: (-1, i, i) for i in self.names}
+        for rank, (left, right) in enumerate(model["merges"]):
+            pair = vocabulary[left], vocabulary[right]
+            self.ranks[pair] = rank
+            self.made[vocabulary[left + right]] = (rank, *pair)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
+        self.endings = Endings({t: i for t, i in vocabulary.items() if t not in self.special}, model["end_of_word_suffix"])
         rules = Tokenizer.from_file(path)
         self.normalise, self.words = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
-        self.apart: dict[tuple[str, str], bool] = {}
         self.tokens = UnitCache(self.encode_words)
         self.known = UnitCache(self.solve)
 
-    def symbols(self, token: str) -> list[str]:
-        letters = list(token.removesuffix(self.end))
-        if token.endswith(self.end):
-            letters[-1] += self.end
-        return letters
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the symbols of both tokens together gives back these two tokens.
 
-    def stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the symbols of both tokens together gives back these two tokens."""
-        if (left, right) in self.ranks:
+        Merges are taken back, the last one first.  Whatever then meets at the border must not have
+        merged before the merge taken back; of equal ranks, the left merge comes first.
+        """
+        ranks, made = self.ranks, self.made
+        if (left, right) in ranks:
             return False
-        if (known := self.apart.get((left, right))) is None:
-            parts = self.symbols(left) + self.symbols(right)
-            while len(parts) > 1:
-                best = min(zip(parts, parts[1:]), key=self.ranks.__getitem__)
-                if best not in self.ranks:
+        (last_left, _, left_part), (last_right, right_part, _) = made[left], made[right]
+        while last_left >= 0 or last_right >= 0:
+            if last_left > last_right:
+                left, last = left_part, last_left
+                last_left, _, left_part = made[left]
+            else:
+                right, last = right_part, last_right + 1
+                last_right, right_part, _ = made[right]
+            if ranks.get((left, right), last) < last:
+                return False
+        return True
+
+    def encode_words(self, words: list[str]) -> list[tuple[int, str, str]]:
+        """The tokens of each word, given in byte letters: their number, ids and names, joined by a space."""
+        letters, depths, ends = trie(words)
+        out = {}
+        deepest = max(depths) + 1
+        # Of the prefix of each length on the way down: its state, last token and where that starts.
+        states, lasts, starts = [0] * deepest, [-1] * deepest, [0] * deepest
+        step, endings, apart, names = self.endings.step, self.endings.tokens, self.stay_apart, self.names
+        for node in range(1, len(letters)):
+            depth = depths[node]
+            state = states[depth] = step(states[depth - 1], letters[node])
+            inside, at_end = endings[state]
+            for token, size in inside:
+                start = depth - size
+                if not start or apart(lasts[start], token):
+                    lasts[depth], starts[depth] = token, start
                     break
-                merged, i = [], 0
-                while i < len(parts):
-                    both = i + 1 < len(parts) and (parts[i], parts[i + 1]) == best
-                    merged.append(parts[i] + parts[i + 1] if both else parts[i])
-                    i += 1 + both
-                parts = merged
-            if len(self.apart) > 2_000_000:
-                self.apart.clear()
-            known = self.apart[left, right] = parts == [left, right]
-        return known
-
-    def grow(self, path: list[Node], prefix: str, suffix: str) -> Node:
-        """The node one symbol below ``path``, whose letters are ``prefix``."""
-        depth = len(prefix)
-        for size in range(min(depth, self.longest), 0, -1):
-            token = prefix[depth - size:] + suffix
-            if token in self.vocabulary:
-                start = path[depth - size]
-                if not start.last or self.stay_apart(start.last, token):
-                    return Node(token, start)
-        raise ValueError(f"no token of the vocabulary ends {prefix!r}")
-
-    def encode_words(self, words: list[str]) -> list[list[str]]:
-        """Tokens of each word, given in byte letters.  Sorted words walk the trie depth first."""
-        root, out = Node(), {}
-        path, before = [root], ""
-        for word in sorted(words):
-            shared = len(os.path.commonprefix([before, word[:-1]]))
-            del path[shared + 1:]
-            for i in range(shared, len(word) - 1):
-                letter = word[i]
-                if letter not in path[-1].children:
-                    path[-1].children[letter] = self.grow(path, word[:i + 1], "")
-                path.append(path[-1].children[letter])
-            node, tokens = self.grow(path, word, self.end), []
-            while node.last:
-                tokens.append(node.last)
-                node = node.start
-            out[word] = tokens[::-1]
-            before = word[:-1]
+            if node in ends:
+                for token, size in at_end:
+                    start = depth - size
+                    if not start or apart(lasts[start], token):
+                        break
+                ids = [token]
+                while start:
+                    ids.append(lasts[start])
+                    start = starts[start]
+                ids.reverse()
+                out[ends[node]] = len(ids), " ".join(map(str, ids)), " ".join([names[i] for i in ids])
         return [out[word] for word in words]
 
-    def split(self, unit: str) -> list[tuple[bool, str]]:
+    def split(self, unit: str) -> list[str]:
         """The words of a unit in byte letters, and special tokens as they are."""
-        out: list[tuple[bool, str]] = []
-        for i, part in enumerate(self.specials.split(unit)):
-            if i % 2:
-                out.append((True, part))
-            elif part:
-                out += [(False, word) for word, _ in self.words(self.normalise(part))]
-        return out
+        parts = self.specials.split(unit)
+        return [w for i, part in enumerate(parts) if part
+                for w in ([part] if i % 2 else [word for word, _ in self.words(self.normalise(part))])]
+
+    def split_all(self, units: list[str]) -> list[list[str]]:
+        """As ``split``, for all units; those without special tokens or other spaces are split together."""
+        plain = [u for u in units if u and not SPACE.search(u) and "<|" not in u]
+        text = self.normalise(" ".join(plain))
+        ends = list(accumulate(len(u) + 1 for u in text.split(" ")))
+        found: dict[str, list[str]] = {u: [] for u in plain}
+        at = 0
+        for word, (start, _) in self.words(text):
+            while start >= ends[at]:
+                at += 1
+            found[plain[at]].append(word)
+        return [found[u] if u in found else self.split(u) for u in units]
 
     def solve(self, units: list[str]) -> list[tuple[int, str, str]]:
         """Per unit: the number of tokens, their ids and the tokens, both joined by a space."""
-        split = [self.split(u) for u in units]
-        self.tokens.learn({word for parts in split for special, word in parts if not special})
+        split = self.split_all(units)
+        self.tokens.learn(set().union(*split) - self.special.keys())
+        special = {t: (1, str(i), t) for t, i in self.special.items()}
         out = []
-        for parts in split:
-            tokens = [t for special, word in parts for t in ([word] if special else self.tokens[word])]
-            ids = [self.special[t] if t in self.special else self.vocabulary[t] for t in tokens]
-            out.append((len(ids), " ".join(map(str, ids)), " ".join(tokens)))
+        for words in split:
+            if len(words) == 1 and words[0] not in special:
+                out.append(self.tokens[words[0]])
+                continue
+            found = [special[w] if w in special else self.tokens[w] for w in words]
+            out.append((sum([n for n, _, _ in found]), " ".join([i for _, i, _ in found]), " ".join([t for _, _, t in found])))
         return out
 
     def encode(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:

@@ -8,6 +8,8 @@ import tiktoken
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}  # of the vocabulary of 50,257 ids, whose file of ranks leaves it out
+
 
 def byte_ranks(path: str) -> dict[bytes, int]:
     """The ids of all tokens by their bytes."""

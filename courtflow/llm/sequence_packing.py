@@ -11,55 +11,26 @@ global ranks.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from courtflow.llm.texts import documents, str_texts
-from courtflow.llm.units import UnitCache
+from courtflow.llm.byte_tokens import SPECIAL_TOKENS, byte_encoding, byte_ranks
+from courtflow.llm.texts import documents, slices, str_texts
 from courtflow.sources.workspace import materialise
 
-UNIT = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-OTHER_SPACE = re.compile(r"[^\S \n]")
-
-
-class ByteIds:
-    """Token ids of texts as little-endian unsigned 32-bit numbers."""
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known = UnitCache(self.solve, 500_000)
-
-    def solve(self, units: list[str]) -> Iterator[bytes]:
-        # The library's results take far more room than the ids, so a few thousand are made at a time.
-        for start in range(0, len(units), 4000):
-            for found in self.tokenizer.encode_batch_fast(units[start:start + 4000], add_special_tokens=False):
-                yield b"".join([i.to_bytes(4, "little") for i in found.ids])
-
-    @staticmethod
-    def cut(text: str) -> list[str]:
-        """Cut where a space or line feed follows another character: no token crosses there."""
-        return [text] if OTHER_SPACE.search(text) else UNIT.findall(text)
-
-    def of(self, texts: list[str]) -> Iterator[bytes]:
-        return map(b"".join, self.known.of_texts(texts, self.cut))
-
 
 @lru_cache(maxsize=1)
-def byte_ids(path: str) -> ByteIds:
-    """One tokenizer per worker process, whose known units serve all its tasks."""
-    return ByteIds(path)
+def encoding(path: str) -> tiktoken.Encoding:
+    """One tokenizer per worker process; it keeps nothing of the texts."""
+    return byte_encoding(byte_ranks(path), SPECIAL_TOKENS)
 
 
 def token_pieces(rows: DataFrame, path: str, capacity: int, end_id: int, id_column: str, text_column: str) -> DataFrame:
@@ -71,11 +42,12 @@ def token_pieces(rows: DataFrame, path: str, capacity: int, end_id: int, id_colu
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), Counter()
-        for batch in batches:
+        encode = encoding(path).encode_to_numpy
+        for batch in slices(batches):
             out: list[tuple] = []
             ids = batch.column("id").to_pylist()
-            for key, data in zip(ids, byte_ids(path).of(str_texts(batch.column("text")))):
-                data += end
+            for key, text in zip(ids, str_texts(batch.column("text"))):
+                data = encode(text, allowed_special="all").astype("<u4").tobytes() + end
                 total = len(data) // 4
                 stop = (total - 1) % capacity + 1
                 start = piece = 0
@@ -131,6 +103,7 @@ def pack(rows: DataFrame, path: str, capacity: int = 1024, end_id: int = 2,
          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per piece: id, piece, start, length, ids_crc32, sequence_id and offset.
 
+    ``path`` names a byte-level vocabulary stored as ranks.  Its special tokens count as such inside texts too.
     Null and empty texts give one piece that holds the end id alone.  Every row is packed, also
     repeated rows and null ids; an empty table gives no rows.  Other columns are not read.
     """
@@ -155,5 +128,5 @@ def pack(rows: DataFrame, path: str, capacity: int = 1024, end_id: int = 2,
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens, a row for each piece."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack(documents(spark, data_dir), path).withColumnRenamed("id", "doc_id")

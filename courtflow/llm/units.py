@@ -1,33 +1,40 @@
 """Cutting texts at spaces into units that a tokenizer treats alike everywhere.
 
 Corpora repeat their words, so a tokenizer needs to see each distinct unit once
-per worker.  ``UnitCache`` keeps the results, up to a fixed number of units.
+per worker.  ``UnitCache`` keeps the results, up to a fixed size in characters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
-MAX_UNITS = 1_000_000
+MAX_SIZE = 40_000_000
+ENTRY = 50  # what a unit and its result take besides its characters
 CHUNK = 2_000_000
 
 
 class UnitCache(dict):
     """Results by unit; ``learn`` works out all given units that are new, together."""
 
-    def __init__(self, solve: Callable[[list[str]], Iterable], max_units: int = MAX_UNITS):
+    def __init__(self, solve: Callable[[list[str]], Iterable], max_size: int = MAX_SIZE):
         super().__init__()
         self.solve = solve
-        self.max_units = max_units
+        self.max_size = max_size
+        self.size = 0
 
     def learn(self, units: set[str]) -> None:
         """Make sure that every given unit has its result."""
         new = [u for u in units if u not in self]
-        if len(self) + len(new) > self.max_units:
+        if self.size + self.size_of(new) > self.max_size:
             self.clear()
-            new = list(units)
+            self.size, new = 0, list(units)
+        self.size += self.size_of(new)
         self.update(zip(new, self.solve(new), strict=True))
 
+    @staticmethod
+    def size_of(units: list[str]) -> int:
+        return sum(map(len, units)) + ENTRY * len(units)
+
     def of_texts(self, texts: Iterable[str], cut: Callable[[str], list[str]]) -> Iterator[list]:
         """The results of each text's units, in order; units of many texts are learnt together."""
         chunk: list[list[str]] = []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -18,6 +19,7 @@ from courtflow.llm import (
     bpe_codec, exact_dedup, html_extraction, language_id, line_quality, ngram_join, ngram_lm, sequence_packing,
     substring_dedup, token_counts,
 )
+from courtflow.llm.units import UnitCache
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, `hot` int"
 
@@ -59,7 +61,7 @@ def test_every_operator_accepts_an_empty_table(spark):
     for found in (
         exact_dedup.duplicate_groups(none), line_quality.judge_lines(none), ngram_join.similar_groups(none),
         substring_dedup.remove_repeats(none), ngram_lm.score(none, model, counts),
-        language_id.identify(none, language_id.train(none)), sequence_packing.pack(none, vocabulary("byte_bpe_50k.json")),
+        language_id.identify(none, language_id.train(none)), sequence_packing.pack(none, vocabulary("byte_bpe_50k.tiktoken")),
         token_counts.count_tokens(none, vocabulary("piece_bpe_32k.model")),
         bpe_codec.encode_texts(none, vocabulary("word_bpe_49k.json")), html_extraction.extract(none, "text"),
     ):
@@ -85,8 +87,8 @@ def test_token_counts_and_codes_equal_the_libraries(rows, texts):
         assert r.ids == " ".join(map(str, ids)) and r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
-def test_sequences_have_no_gaps_and_hold_all_tokens(rows):
-    found = sequence_packing.pack(rows, vocabulary("byte_bpe_50k.json"), capacity=256).collect()
+def test_sequences_have_no_gaps_and_hold_the_librarys_tokens(rows, texts):
+    found = sequence_packing.pack(rows, vocabulary("byte_bpe_50k.tiktoken"), capacity=256).collect()
     ends = Counter()
     for r in sorted(found, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == ends[r.sequence_id]
@@ -94,6 +96,19 @@ def test_sequences_have_no_gaps_and_hold_all_tokens(rows):
     total = sum(r.length for r in found)
     assert max(ends.values()) <= 256 and len(ends) <= -(-total // 256) + 1
     assert sum(r.piece == 0 for r in found) == len(corpus())
+    library, wanted = Tokenizer.from_file(vocabulary("byte_bpe_50k.json")), set()
+    for i, text in texts.items():
+        ids = [*library.encode(text, add_special_tokens=False).ids, 2]
+        cuts = [0, *range((len(ids) - 1) % 256 + 1, len(ids) + 1, 256)]
+        wanted |= {(i, n, a, b - a, zlib.crc32(np.array(ids[a:b], "<u4"))) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))}
+    assert {(r.id, r.piece, r.start, r.length, r.ids_crc32) for r in found if r.id is not None} == wanted
+
+
+def test_a_cache_is_limited_by_the_size_of_its_units():
+    cache = UnitCache(lambda units: map(len, units), max_size=1000)
+    for i in range(50):
+        assert list(cache.of_texts([f"{i} " + "x" * 300], str.split)) == [[len(str(i)), 300]]
+        assert sum(len(u) + 50 for u in cache) == cache.size <= 1000
 
 
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
