@@ -71,9 +71,9 @@ def run_stream(spark: SparkSession, args) -> int:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     if args.brokers:
-        source = cm.broker_source(spark, {"kafka.bootstrap.servers": args.brokers}, args.topic)
+        source = cm.broker_source(spark, {"kafka.bootstrap.servers": args.brokers}, args.topic, args.max_messages)
     elif args.source_folder:
-        source = cm.file_source(spark, args.source_folder)
+        source = cm.file_source(spark, args.source_folder, max_files_per_trigger=args.max_files)
     else:
         raise SystemExit("stream jobs need --brokers or --source-folder")
     query = STREAMS[args.job](source, args.output, args.checkpoint, args.available_now)
@@ -104,6 +104,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--remote-config", help="JSON file: JDBC options and the tables read remotely")
     parser.add_argument("--brokers", help="message broker servers (stream jobs)")
     parser.add_argument("--topic", default=cm.TOPIC)
+    parser.add_argument("--max-messages", type=int, default=1_000_000, help="messages in a micro-batch from the broker, at most")
+    parser.add_argument("--max-files", type=int, default=100, help="files in a micro-batch from a folder, at most")
     parser.add_argument("--source-folder", help="stored topic files instead of a broker (stream jobs)")
     parser.add_argument("--output", help="output folder (stream jobs)")
     parser.add_argument("--checkpoint", help="checkpoint folder on shared storage (stream jobs)")

@@ -21,6 +21,8 @@ from courtflow.functions.text import lit, present_sql, ref
 FULL = "full"
 INCREMENTAL = "incremental"
 LIST_PREFIX = "["
+EVENT_DAY = "event_day"  # the day under which a store keeps an event row
+OTHER_DAYS = "other"  # there, all rows whose time text does not start with a day
 LOAD_DATE = "load_date"  # the day for which an incremental run loads a row
 
 # One run date, or the first and last of a range of them.
@@ -165,9 +167,11 @@ def clean(df: DataFrame, rule: CleaningRule, mode: str = FULL, run_date: RunDate
         if run_date is None:
             raise ValueError("an incremental run needs run_date")
         cond += f" AND {day_window_sql(ref(rule.day_column), run_date)}"
+        if EVENT_DAY in df.columns:  # tells the scan which days to read
+            cond += f" AND ({day_window_sql(EVENT_DAY, run_date)} OR {EVENT_DAY} = {lit(OTHER_DAYS)})"
         if not isinstance(run_date, str):
             return df.where(cond).selectExpr("*", f"explode({load_dates_sql(ref(rule.day_column), run_date)}) AS {LOAD_DATE}")
-    return df.where(cond)
+    return df.where(cond).drop(EVENT_DAY)
 
 
 def rejects(df: DataFrame, rule: CleaningRule) -> DataFrame:

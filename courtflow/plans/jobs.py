@@ -31,6 +31,7 @@ from courtflow.operators.cleaning import (
 from courtflow.operators.payments import payment_money, payment_times
 from courtflow.plans import DEFAULT_RUN_DATE, cards, devices, dimensions, parking
 from courtflow.plans import payments as payment_plans
+from courtflow.sources.day_store import DayStore, fill
 from courtflow.sources.sinks import CatalogSink, ReportSink
 from courtflow.sources.tables import Location
 from courtflow.sources.workspace import materialise, new_work_folder
@@ -283,3 +284,12 @@ def daily_backfill_job(spark: SparkSession, data_dir: Location, sink: ReportSink
     run_dates = (first_run_date, last_run_date)
     written = daily_refresh(spark, data_dir, sink, run_dates)
     return holdings(sink, [r.target for r in written.collect()], load_range(run_dates))
+
+
+def event_day_store_job(spark: SparkSession, data_dir: Location, store: DayStore | None = None,
+                        reload_day: str = "2024-02-14") -> DataFrame:
+    """Keep the event tables by day: load all of them, then one day again, and tell what the store holds."""
+    store = store or DayStore(spark, fresh_sink(spark, "events").database)
+    fill(store, data_dir)
+    fill(store, data_dir, [reload_day])
+    return store.contents()

@@ -200,15 +200,15 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
-def overwrite_partitions(df: DataFrame, table: str) -> None:
-    """Replace the partitions of a catalog table that ``df`` has rows for; all others stay.
+def overwrite_partitions(df: DataFrame, table: str, others_stay: bool = True) -> None:
+    """Replace the partitions of a catalog table that ``df`` has rows for; all others stay, or are emptied.
 
     The setting for this holds for a whole session, so the load gets a session of its own and
     cannot disturb full loads that run beside it.
     """
     session = df.sparkSession.newSession()
     days = ", ".join(f"`{c}`" for c in partition_columns(session, table))
-    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic" if others_stay else "static")
     session.conf.set("hive.exec.dynamic.partition.mode", "nonstrict")
     view = f"load_{uuid.uuid4().hex}"
     df.createGlobalTempView(view)
@@ -217,6 +217,7 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
         session.sql(f"INSERT OVERWRITE TABLE {table} SELECT /*+ REBALANCE({days}) */ * FROM global_temp.{view}")
     finally:
         session.catalog.dropGlobalTempView(view)
+        df.sparkSession.catalog.refreshTable(table)  # it may remember the files from before
 
 
 def clear_partition(spark: SparkSession, table: str, column: str, value: str) -> None:

@@ -55,10 +55,14 @@ EVENT_OUT = "out"
 # ---------------------------------------------------------------------------
 
 
-def broker_source(spark: SparkSession, options: dict[str, str], topic: str = TOPIC) -> DataFrame:
-    """Subscribe to ``topic`` on a message broker; ``options`` (servers, security) come from the caller."""
+def broker_source(spark: SparkSession, options: dict[str, str], topic: str = TOPIC,
+                  max_messages: int = 1_000_000) -> DataFrame:
+    """Subscribe to ``topic`` on a message broker; ``options`` (servers, security) come from the caller.
+
+    A micro-batch takes ``max_messages`` at most, also when a new stream replays the whole topic.
+    """
     return (
-        spark.readStream.format("kafka").options(**options)
+        spark.readStream.format("kafka").option("maxOffsetsPerTrigger", max_messages).options(**options)
         .option("subscribe", topic).option("startingOffsets", "earliest").load()
     )
 
