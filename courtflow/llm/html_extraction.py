@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +24,18 @@ HIDDEN = re.compile(
     re.S | re.I,
 )
 TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>")
+OPENING = re.compile(r"<[a-zA-Z/!?]")  # where a page ends within a tag, that tag is no text
 # Elements that run on within a line.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-FURNITURE = frozenset("nav footer aside form menu dialog".split())
+FURNITURE = frozenset("footer aside dialog".split())
+# Furniture too, unless they hold most of a page: some pages are one form, and some menus are never closed.
+WRAPPERS = frozenset("form nav menu".split())
+# Adverts stand amid running text; they leave no line behind.
+ADVERTS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|promo\w*|sponsor\w*)(?=$|[\s_-])", re.I)
 ARTICLE = frozenset(("article", "main"))
 # Words in a class, id or role that mark furniture.
 MARKS = re.compile(
@@ -41,7 +47,9 @@ MARKS = re.compile(
 # Names that tell what a page has or lacks elsewhere, and elements that hold the text whatever their names.
 ELSEWHERE = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)[_-]\S*", re.I)
 HOLDERS = ARTICLE | {"html", "body"}
-NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+# Headings and sections of an article have ids made of their titles, so there only a single word marks furniture.
+TITLE = re.compile(r"\S*[_-]\S*")
+NAMED = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
 class Lines:
@@ -49,9 +57,11 @@ class Lines:
 
     def __init__(self, page: str):
         self.lines: list[tuple[str, bool, bool]] = []
+        self.wrappers: list[int] = []  # for each line, the outermost wrapper it lies in, or 0
+        self.seen = 0
         self.parts: list[str] = []
         self.linked = 0
-        self.open: list[tuple[str, bool, bool, bool]] = []  # name, furniture, article, link
+        self.open: list[tuple[str, bool, bool, bool, int, bool]] = []  # name, furniture, article, link, wrapper, advert
         position = 0
         page = HIDDEN.sub(" ", page)
         for tag in TAG.finditer(page):
@@ -59,11 +69,18 @@ class Lines:
             position = tag.end()
             if name := (tag[2] or "").lower():
                 (self.close if tag[1] else self.start)(name, tag[3])
-        self.text(page[position:])
+        rest = page[position:]
+        unfinished = OPENING.search(rest)
+        self.text(rest[:unfinished.start()] if unfinished and ">" not in rest[unfinished.start():] else rest)
         self.end_line()
+        sizes = Counter()
+        for (text, furniture, _), wrapper in zip(self.lines, self.wrappers):
+            sizes[wrapper] += 0 if furniture else len(text)
+        small = {w for w in sizes if w and 2 * sizes[w] <= sizes.total()}
+        self.lines = [(text, furniture or w in small, article) for (text, furniture, article), w in zip(self.lines, self.wrappers)]
 
-    def state(self) -> tuple[bool, bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False, False)
+    def state(self) -> tuple[bool, bool, bool, int, bool]:
+        return self.open[-1][1:] if self.open else (False, False, False, 0, False)
 
     def text(self, raw: str) -> None:
         if raw:
@@ -73,8 +90,9 @@ class Lines:
 
     def end_line(self) -> None:
         text = " ".join(html.unescape("".join(self.parts)).split())
-        if text:
-            furniture, article, _ = self.state()
+        furniture, article, _, wrapper, advert = self.state()
+        if text and not advert:
+            self.wrappers.append(wrapper)
             self.lines.append((text, furniture or not article and 2 * self.linked > len(text), article))
         self.parts, self.linked = [], 0
 
@@ -86,11 +104,16 @@ class Lines:
                 self.open.pop()
         if name in EMPTY or attributes.endswith("/") or name in INLINE and name != "a":
             return
-        furniture, article, link = self.state()
-        marked = ELSEWHERE.sub("", " ".join(map("".join, NAMED.findall(attributes))))
+        furniture, article, link, wrapper, advert = self.state()
+        names = [(kind.lower(), "".join(values)) for kind, *values in NAMED.findall(attributes)]
+        marked = ELSEWHERE.sub("", " ".join(TITLE.sub("", v) if article and kind == "id" else v for kind, v in names))
+        if name in WRAPPERS and not wrapper:
+            self.seen += 1
+            wrapper = self.seen
         furniture |= name in FURNITURE or name == "header" and not article
         furniture |= name not in HOLDERS and bool(MARKS.search(marked))
-        self.open.append((name, furniture, article or name in ARTICLE, link or name == "a"))
+        advert |= name not in HOLDERS and bool(ADVERTS.search(marked))
+        self.open.append((name, furniture, article or name in ARTICLE, link or name == "a", wrapper, advert))
 
     def close(self, name: str, _: str) -> None:
         if name not in INLINE:
@@ -106,15 +129,17 @@ def main_text(page: str, window: int = 3, surge: int = 80) -> str:
 
     A character of a marked article weighs as much as ``weight`` others: ``surge`` where the page has no
     other text, so that any line is a surge, and 1 where articles are a small part, such as teasers.
+    On a page with less text than that, the window with most of it is the surge.
     """
     lines = Lines(page).lines
     lengths = [0 if furniture else len(text) for text, furniture, _ in lines]
     marked = sum(n for n, (_, _, article) in zip(lengths, lines) if article)
     weight = max(1, surge * (marked / max(1, sum(lengths))) ** 2)
     lengths = [n * weight if article else n for n, (_, _, article) in zip(lengths, lines)]
+    windows = [sum(lengths[i:i + window]) for i in range(len(lengths))]
+    surge = min(surge, max(windows, default=0))
     kept, inside = [], False
-    for i, (text, _, _) in enumerate(lines):
-        ahead = sum(lengths[i:i + window])
+    for i, ((text, _, _), ahead) in enumerate(zip(lines, windows)):
         inside = ahead >= weight if inside else lengths[i] >= weight and ahead >= surge
         if inside and lengths[i]:
             kept.append(text)

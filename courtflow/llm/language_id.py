@@ -53,6 +53,7 @@ class Classifier:
     least: float = 0.0  # less certain texts are rejected
 
     def logits(self, grams: np.ndarray) -> np.ndarray:
+        """Scores of a text's n-grams before the softmax."""
         return np.bincount(grams, minlength=BUCKETS) @ self.table / max(1, len(grams)) + self.bias
 
     def rejects(self, label: str, score: float) -> bool:
@@ -73,6 +74,24 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
+BAG = np.dtype([("gram", "<u2"), ("share", "<f4")])
+
+
+def bag(grams: np.ndarray) -> np.ndarray:
+    """The share of each distinct n-gram; however long a text is, there are ``BUCKETS`` at most."""
+    found, times = np.unique(grams, return_counts=True)
+    out = np.empty(len(found), BAG)
+    out["gram"], out["share"] = found, times / len(grams)
+    return out
+
+
+def shares(bags: list[np.ndarray]) -> np.ndarray:
+    out = np.zeros((len(bags), BUCKETS))
+    for row, one in zip(out, bags):
+        row[one["gram"]] = one["share"]
+    return out
+
+
 def fit(bags: list[np.ndarray], labels: list[str], size: int = 16, epochs: int = 12, rate: float = 1.0,
         batch: int = 32) -> Classifier:
     """Train on bags of n-grams; every fifth is kept out for the temperature and the rejection."""
@@ -89,18 +108,17 @@ def fit(bags: list[np.ndarray], labels: list[str], size: int = 16, epochs: int =
         for rows in np.array_split(random.permutation(train), -(-len(train) // batch)):
             pace = rate * (1 - step / steps)
             step += 1
-            sizes = np.array([len(bags[i]) for i in rows])
-            grams, owner = np.concatenate([bags[i] for i in rows]), np.repeat(np.arange(len(rows)), sizes)
-            hidden = np.add.reduceat(embeddings[grams], np.cumsum(sizes) - sizes) / sizes[:, None]
+            found = shares([bags[i] for i in rows])
+            hidden = found @ embeddings
             error = softmax(hidden @ weights + bias)
             error[np.arange(len(rows)), y[rows]] -= 1
-            back = error @ weights.T / sizes[:, None]
+            back = error @ weights.T
             weights -= pace * hidden.T @ error
             bias -= pace * error.sum(0) / len(rows)
-            np.subtract.at(embeddings, grams, pace * back[owner])
+            embeddings -= pace * found.T @ back
     model = Classifier(names, embeddings @ weights, bias)
     if aside.any():
-        logits, truth = np.array([model.logits(bags[i]) for i in np.flatnonzero(aside)]), y[aside]
+        logits, truth = np.concatenate([shares([bags[i]]) @ model.table + model.bias for i in np.flatnonzero(aside)]), y[aside]
         loss = lambda t: -np.log(softmax(logits / t)[np.arange(len(truth)), truth] + 1e-300).mean()
         model.temperature = float(min(np.geomspace(0.1, 10, 41), key=loss))
         certain = softmax(logits / model.temperature).max(axis=1)
@@ -109,41 +127,41 @@ def fit(bags: list[np.ndarray], labels: list[str], size: int = 16, epochs: int =
 
 
 def train(rows: DataFrame, text_column: str = "text", label_column: str = "lang", id_column: str = "doc_id",
-          per_label: int = 600, grams: int = 400) -> Classifier:
-    """Fit on at most ``per_label`` rows of each label, with ``grams`` n-grams drawn from all over each text.
+          per_label: int = 600) -> Classifier:
+    """Fit on at most ``per_label`` rows of each label, with all n-grams of each text.
+
+    Some texts to be judged are short, so some rows also teach a short stretch of their text.
 
     Rows without a label or without letters teach nothing.  The sample follows a hash of the id, so it
     is the same in every run.
     """
     rows = rows.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).alias("label"))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id", "label"), "id")
-    sample = (
-        rows.where("label IS NOT NULL AND text RLIKE '\\\\p{L}'")
-        .select("id", "label").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label)
-    )
+    sample = rows.where("label IS NOT NULL AND text RLIKE '\\\\p{L}'").select("id", "label")
+    # Ranked in parts first, so that a label with most of the rows does not fill one task.
+    for group in (["label", F.pmod(F.xxhash64("id"), F.lit(64))], ["label"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("id", "label"), "id")
+        sample = sample.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label)
     sample = rows.join(F.broadcast(sample.select("id", "label")), ["id", "label"], "left_semi")
 
     def draw(batch: pa.RecordBatch) -> pa.RecordBatch:
-        bags = []
-        for text in byte_texts(batch.column("text")):
-            found = subwords(text)
+        out = []
+        for i, label, text in zip(*[batch.column(c).to_pylist() for c in ("id", "label")], byte_texts(batch.column("text"))):
+            out.append((str(i), label, bag(subwords(text)).tobytes()))
             random = np.random.default_rng(zlib.crc32(text))
-            # Some texts are short, so some bags come from a short stretch of their text.
-            if random.random() < 0.3:
+            if random.random() < 0.4:
                 words = text.split()
                 start = random.integers(len(words))
-                found = subwords(b" ".join(words[start:start + random.integers(3, 30)]))
-            bags.append(random.permutation(found)[:grams].astype(np.int32))
-        return pa.RecordBatch.from_arrays(
-            [batch.column("id").cast(pa.string()), batch.column("label"), pa.array(bags, pa.list_(pa.int32()))],
-            ["id", "label", "bag"],
-        )
-
-    found = map_batches(sample, draw, "id string, label string, bag array<int>").collect()
-    found = sorted((r for r in found if r["bag"]), key=lambda r: zlib.crc32(str(r["id"]).encode()))
+                if len(stretch := subwords(b" ".join(words[start:start + random.integers(3, 30)]))):
+                    out.append((str(i), label, bag(stretch).tobytes()))
+        columns = zip(*out) if out else [()] * 3
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.binary()))],
+                                          ["id", "label", "bag"])
+
+    found = map_batches(sample, draw, "id string, label string, bag binary").collect()
+    found = sorted((r for r in found if r["bag"]), key=lambda r: (zlib.crc32(r["id"].encode()), bytes(r["bag"])))
     if not found:
         return Classifier([], np.zeros((BUCKETS, 0)), np.zeros(0))
-    return fit([np.array(r["bag"]) for r in found], [r["label"] for r in found])
+    return fit([np.frombuffer(r["bag"], BAG) for r in found], [r["label"] for r in found])
 
 
 def identify(rows: DataFrame, model: Classifier, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

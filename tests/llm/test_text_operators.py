@@ -200,6 +200,23 @@ def test_names_of_the_whole_page_do_not_hide_its_text():
     assert html_extraction.main_text(page.format('<main class="content comments">', "</main>")) == story
 
 
+STORY = "A long story about very many things that goes on and on, with no end in sight at all."
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ("<body><form id=page><div><a href=x>Home</a></div><p>{0}<p>{0}</form></body>", "{0} {0}"),
+    ("<article><h1>On it</h1><section id='search-methods'><h2 id='related-work'>Related work</h2><p>{0}</section></article>",
+     "On it Related work {0}"),
+    ("<div><p>{0}<p>{0}" + "<div class=ad>Buy this</div>" * 4 + "<p>The end.</div>", "{0} {0} The end."),
+    ("<body><p>Short and good.</p></body>", "Short and good."),
+    ("<body><nav><a href=x>Home</a><a href=y>News</a><article><p>{0}</article></body>", "{0}"),
+    ("<form><p>Tell us your name and why you write</form><article><p>{0}<div id=comments><p>{0}</div></article>", "{0}"),
+    ("<nav>All that we have to say</nav><div><p>{0}</div>", "{0}"),
+])
+def test_common_page_layouts(page, text):
+    assert html_extraction.main_text(page.format(STORY)) == text.format(STORY)
+
+
 def test_languages_are_told_apart(spark):
     pick = random.Random(1)
     say = lambda parts: " ".join("".join(pick.choice(parts) for _ in range(3)) for _ in range(40))
