@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.llm.texts import (
-    ODD, KeyFilter, byte_texts, documents, hash_words, map_batches, mix, passing, row_key, window_hashes,
+    ODD, KeyFilter, byte_texts, documents, filter_bits, hash_words, map_batches, mix, passing, row_key,
+    window_hashes,
 )
 from courtflow.sources.workspace import materialise
 
@@ -226,8 +227,11 @@ def repeated_windows(rows: DataFrame, size: int, levels: int) -> DataFrame:
     contents = materialise(contents, "stretches")
     several = contents.groupBy("name").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a <> b")
     shared = contents.join(several.select("name", F.lit(True).alias("open")), "name", "left").where("open OR low < high")
+    shared = materialise(shared, "shared-contents")
+    # Most stretches occur once; they are left out before the join sends rows around.
+    known = KeyFilter(shared, "content", filter_bits(shared.count()))
     stretches = materialise(
-        found.join(shared.select("name", "content", "low", "open"), ["name", "content"]).where("id > low OR open")
+        passing(found, known, "content").join(shared.select("name", "content", "low", "open"), ["name", "content"]).where("id > low OR open")
         .groupBy("key").agg(F.collect_set(F.struct("first", "last", (F.col("id") > F.col("low")).alias("settled"))).alias("stretches")),
         "shared-stretches",
     )

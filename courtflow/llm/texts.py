@@ -99,12 +99,17 @@ class KeyFilter:
         return self.words[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
 
 
-def passing(rows: DataFrame, keys: KeyFilter) -> DataFrame:
-    """The rows whose ``key`` the filter may hold."""
+def filter_bits(keys: int) -> int:
+    """A filter's size that passes few other keys; 32 megabytes at most, beyond which more of them pass."""
+    return 2 ** min(28, max(16, (16 * keys).bit_length()))
+
+
+def passing(rows: DataFrame, keys: KeyFilter, column: str = "key") -> DataFrame:
+    """The rows whose key in ``column`` the filter may hold."""
     shared = rows.sparkSession.sparkContext.broadcast(keys)
 
     def choose(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return batch.filter(pa.array(shared.value.holds(batch.column("key").to_numpy())))
+        return batch.filter(pa.array(shared.value.holds(batch.column(column).to_numpy())))
 
     return map_batches(rows, choose, rows.schema)
 
