@@ -140,7 +140,8 @@ def whole_json(text: Column, opening: str) -> Column:
     Spark's parser ignores what follows a value, so the text is read as the first of two
     array elements; only a whole value leaves the second one in place.
     """
-    parts = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{JSON_END}"]')), "array<string>", {"allowSingleQuotes": "false"})
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{JSON_END}"]')), "array<string>", strict)
     return F.coalesce(
         text.rlike("^[ \\t\\r\\n]*\\" + opening) & ~text.contains(JSON_END) & (F.size(parts) == 2)
         & (F.element_at(parts, -1) == JSON_END), F.lit(False))

@@ -44,7 +44,7 @@ def test_money_is_rounded_once_and_never_lost(spark, ansi):
 def test_only_whole_json_objects_parse(spark):
     # Payloads made up for this test.
     good = ['{"carnum":"a"}', ' {"a":[1,{"b":2}]} ', "{}"]
-    bad = ['{"carnum":"a"}xyz', '{"carnum":"a"}}', "{'carnum':'a'}", '{"a":1},{"b":2}', '{"a":1}]', '[{"a":1}]', "", '{"a"', "1", None]
+    bad = ['{"carnum":"a"}xyz', '{"carnum":"a"}}', "{'carnum':'a'}", '{"a":NaN}', '{"a":[-Infinity]}', '{"a":1},{"b":2}', '{"a":1}]', '[{"a":1}]', "", '{"a"', "1", None]
     rows = spark.createDataFrame([(t,) for t in good + bad], "text string")
     assert [r[0] for r in rows.select(is_json_object(F.col("text"))).collect()] == [True] * len(good) + [False] * len(bad)
 
