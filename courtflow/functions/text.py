@@ -30,6 +30,8 @@ LENIENT_CODE_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 JSON_END = "end of value 7f3a"
+NUMBER_FIELD_PATTERN = r'"\s*:\s*-?[0-9]'
+NUMBER_AFTER_STRINGS_PATTERN = r'\G((?:[^"0-9-]|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 # Amounts are exact up to 10 decimal places and 18 places before the point.
 AMOUNT_TYPE = "DECIMAL(28,10)"
@@ -147,6 +149,14 @@ def whole_json(text: Column, opening: str) -> Column:
         & (F.element_at(parts, -1) == JSON_END), F.lit(False))
 
 
+def quoted_numbers(text: Column) -> Column:
+    """JSON text with its numbers in quotes, so that reading them as text keeps every digit.
+
+    Each match runs from the end of the one before over whole strings and anything else to the next number.
+    """
+    return F.regexp_replace(text, NUMBER_AFTER_STRINGS_PATTERN, '$1"$2"')
+
+
 def day_part(name: str) -> Column:
     """The day part of time text: the text before the first space.
 

@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
-from courtflow.functions.text import exact_time, present, whole_json
+from courtflow.functions.text import NUMBER_FIELD_PATTERN, exact_time, present, quoted_numbers, whole_json
 from courtflow.sources.tables import SCHEMAS
 
 TOPIC = "community_car"
@@ -95,13 +95,23 @@ def is_json_object(text: Column) -> Column:
 
 
 def parsed(messages: DataFrame) -> DataFrame:
-    """Decoded messages with a ``parsed`` flag and the payload fields (NULL when missing)."""
+    """Decoded messages with a ``parsed`` flag and the payload fields (NULL when missing).
+
+    Fields are text as the payload has it; a number keeps its digits.
+    """
     text = F.col("value").cast("string")
-    payload = F.from_json(text, PAYLOAD_SCHEMA)
+    numbers = text.rlike(NUMBER_FIELD_PATTERN)
+    payload = F.from_json(F.when(numbers, quoted_numbers(text)).otherwise(text), PAYLOAD_SCHEMA)
+
+    def field(name: str) -> Column:
+        value = payload.getField(name)
+        nested = numbers & value.rlike(r"^[{\[]")  # its own numbers stay unquoted
+        return F.when(nested, F.from_json(text, PAYLOAD_SCHEMA).getField(name)).otherwise(value)
+
     return messages.select(
         "partition", "offset", "key", "value", "timestamp",
         is_json_object(text).alias("parsed"),
-        *[F.when(is_json_object(text), payload.getField(f)).alias(f) for f in PAYLOAD_FIELDS],
+        *[F.when(is_json_object(text), field(f)).alias(f) for f in PAYLOAD_FIELDS],
     )
 
 
@@ -428,7 +438,10 @@ def occupancy(moves: DataFrame) -> DataFrame:
     """
     start_of = F.concat("hour", F.lit(":00:00")).cast("timestamp_ntz")
     span = moves.groupBy("courtid").agg(F.min(start_of).alias("first"), F.max(start_of).alias("last"))
-    hours = span.select("courtid", F.explode(F.expr("sequence(first, last, INTERVAL 1 HOUR)")).alias("at")).select(
+    # Days first: one event with a wrong year then gives many rows, not one huge array.
+    days = span.select("courtid", "first", "last", F.explode(F.expr("sequence(date(first), date(last))")).alias("date"))
+    hours = days.withColumn("day", F.col("date").cast("timestamp_ntz")).select("courtid", F.explode(F.expr(
+        "sequence(greatest(first, day), least(last, day + INTERVAL 23 HOURS), INTERVAL 1 HOUR)")).alias("at")).select(
         "courtid", F.date_format("at", "yyyy-MM-dd HH").alias("hour"))
     so_far = Window.partitionBy("courtid").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     return hours.join(moves, ["courtid", "hour"], "left").fillna(0, ["entries", "exits"]).select(

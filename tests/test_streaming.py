@@ -6,8 +6,7 @@ import json
 import os
 import tempfile
 from collections import Counter
-from datetime import datetime
-
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 
@@ -243,3 +242,30 @@ def test_command_line_stream_counts_resume_from_stored_state(spark, sf001):
     assert Counter(tuple(r) for r in cm.daily_count_log(out).read(spark).collect()) == want
     state = [name for _, _, names in os.walk(os.path.join(ckpt, "state")) for name in names]
     assert any(name.endswith(".zip") or name.endswith(".changelog") for name in state)
+
+
+def test_numbers_in_payloads_keep_their_digits(spark):
+    # Made-up payloads: amounts sent as JSON numbers, beside digits and quotes inside strings.
+    long = "x1\\\"" * 200_000
+    cases = [
+        ('{"payedmoney": 1.50}', "1.50", None),
+        ('{"gate":"a\\"1: 2","payedmoney":12345678901234567890.10}', "12345678901234567890.10", 'a"1: 2'),
+        ('{"payedmoney":-0.0E+1,"gate":7}', "-0.0E+1", "7"),
+        ('{"gate":{"n":1.5},"payedmoney":"2.0"}', "2.0", '{"n":1.5}'),
+        ('{"gate":true,"payedmoney":null,"more":[1,2]}', None, "true"),
+        ('{"remark":"' + long + '","payedmoney":3.10}', "3.10", None),
+        ('{"payedmoney":1.2.3}', None, None),
+    ]
+    rows = spark.createDataFrame(
+        [(i, text) for i, (text, _, _) in enumerate(cases)], "offset bigint, value string",
+    ).selectExpr("0 AS partition", "offset", "'k' AS key", "value", "TIMESTAMP'2024-01-01 00:00:00' AS timestamp")
+    got = {r.offset: (r.payedmoney, r.gate, r.parsed) for r in cm.parsed(rows).collect()}
+    assert got == {i: (paid, gate, i != 6) for i, (_, paid, gate) in enumerate(cases)}
+
+
+def test_occupancy_survives_a_wrong_year(spark):
+    # Made-up counts: one event is dated 500 years early.
+    moves = spark.createDataFrame([("a", "1524-03-01 22", 1, 0), ("a", "2024-03-01 01", 1, 1)], cm.HOURLY_MOVE_SCHEMA)
+    hours = cm.occupancy(moves).selectExpr("count(*)", "count(DISTINCT hour)", "min(hour)", "max(hour)", "max(vehicles_inside)")
+    want = 24 * (date(2024, 3, 1) - date(1524, 3, 1)).days - 22 + 2
+    assert tuple(hours.first()) == (want, want, "1524-03-01 22", "2024-03-01 01", 1)
