@@ -11,10 +11,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: The folders that materialise() wrote in this process, by the frames that read them.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up for local runs when missing."""
     sc = spark.sparkContext
@@ -45,4 +50,13 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = new_work_folder(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    written = df.sparkSession.read.parquet(path)
+    _FOLDERS[written] = path
+    return written
+
+
+def discard(*frames: DataFrame) -> None:
+    """Free the disk of frames that ``materialise`` returned, once all that was made from them is written."""
+    for frame in frames:
+        path = frame.sparkSession._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(frame))
+        path.getFileSystem(frame.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
