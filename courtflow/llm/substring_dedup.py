@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from courtflow.llm.texts import (
     ODD, KeyFilter, byte_texts, documents, filter_bits, hash_words, map_batches, mix, passing, row_key,
     window_hashes,
 )
-from courtflow.sources.workspace import materialise
+from courtflow.sources.workspace import discard, materialise
 
 OTHER = np.uint64(0xBF58476D1CE4E5B9)
 LEVELS = 4
@@ -188,24 +189,26 @@ def windows(rows: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(run, f"key bigint, id {id_type}, window int, hash bigint, check int")
 
 
+def left_over(text: bytes, repeats: list[int] | None, stretches: list[dict] | None, size: int) -> tuple[int, int, bytes]:
+    """A text's words, how many of them repeated windows cover, and the text without those."""
+    words = WORD.findall(text)
+    covering = np.concatenate([spans(stretches or [], True), np.array(repeats or [], np.int64)])
+    edges = np.zeros(len(words) + 1, np.int64)
+    np.add.at(edges, covering, 1)
+    np.add.at(edges, covering + size, -1)
+    left = [w for w, covered in zip(words, np.cumsum(edges).tolist()) if not covered]
+    return len(words), len(words) - len(left), b"".join(left).strip()
+
+
 def cut(rows: DataFrame, size: int, shown: Callable[[bytes], str]) -> DataFrame:
     """Texts without the words in ``repeats`` and settled ``stretches``: key, n_words, n_removed, kept."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        counts, removed, kept = [], [], []
-        columns = [batch.column(c).to_pylist() for c in ("repeats", "stretches")]
-        for text, repeats, stretches in zip(byte_texts(batch.column("text")), *columns):
-            words = WORD.findall(text)
-            covering = np.concatenate([spans(stretches, True), np.array(repeats or [], np.int64)])
-            edges = np.zeros(len(words) + 1, np.int64)
-            np.add.at(edges, covering, 1)
-            np.add.at(edges, covering + size, -1)
-            left = [w for w, covered in zip(words, np.cumsum(edges).tolist()) if not covered]
-            counts.append(len(words))
-            removed.append(len(words) - len(left))
-            kept.append(shown(b"".join(left).strip()))
+        marks = [batch.column(c).to_pylist() for c in ("repeats", "stretches")]
+        found = [left_over(*row, size) for row in zip(byte_texts(batch.column("text")), *marks)]
         return pa.RecordBatch.from_arrays(
-            [batch.column("key"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+            [batch.column("key"), pa.array([n for n, _, _ in found], pa.int64()), pa.array([n for _, n, _ in found], pa.int64()),
+             pa.array([shown(left) for _, _, left in found], pa.string())],
             ["key", "n_words", "n_removed", "kept"],
         )
 
@@ -218,9 +221,9 @@ def keyed(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def repeated_windows(rows: DataFrame, size: int, levels: int) -> DataFrame:
-    """Rows of (key, id, text) that may repeat a row with a smaller id: key, text, stretches, repeats.
+    """What rows of (key, id, text) repeat of rows with a smaller id: key, stretches, repeats.
 
-    Settled stretches and the windows in ``repeats`` are all repeats.
+    Settled stretches and the windows in ``repeats`` are all repeats; other rows have none.
     """
     found = materialise(picked(rows.where("id IS NOT NULL"), size, levels), "recompression")
     contents = found.groupBy("name", "content").agg(F.min("id").alias("low"), F.max("id").alias("high"))
@@ -235,8 +238,11 @@ def repeated_windows(rows: DataFrame, size: int, levels: int) -> DataFrame:
         .groupBy("key").agg(F.collect_set(F.struct("first", "last", (F.col("id") > F.col("low")).alias("settled"))).alias("stretches")),
         "shared-stretches",
     )
-    texts = passing(rows, KeyFilter(stretches)).dropDuplicates(["key"])
-    texts = materialise(texts.join(stretches, "key"), "shared-texts")
+    discard(found, contents, shared)
+    # Only texts with windows that are still open are read again.
+    unsettled = stretches.where(F.exists("stretches", lambda s: ~s["settled"]))
+    texts = passing(rows, KeyFilter(unsettled)).dropDuplicates(["key"])
+    texts = materialise(texts.join(unsettled, "key"), "shared-texts")
     open_windows = windows(texts, size)
     earliest = open_windows.groupBy("hash", "check").agg(F.min("id").alias("low"))
     repeats = (
@@ -244,7 +250,9 @@ def repeated_windows(rows: DataFrame, size: int, levels: int) -> DataFrame:
         .groupBy("key").agg(F.collect_list("window").alias("repeats"))
     )
     settled = F.exists("stretches", lambda s: s["settled"])
-    return texts.join(repeats, "key", "left").where(settled | F.col("repeats").isNotNull())
+    marks = materialise(stretches.join(repeats, "key", "left").where(settled | F.col("repeats").isNotNull()), "repeats")
+    discard(texts, stretches)
+    return marks
 
 
 def remove_repeats(rows: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 50,
@@ -256,7 +264,34 @@ def remove_repeats(rows: DataFrame, id_column: str = "doc_id", text_column: str
     nothing are not returned, and rows that repeat both id and text give one result.  Null texts, texts
     shorter than a window and rows with a null id lose nothing and take nothing from others.
     """
-    return cut(repeated_windows(keyed(rows, id_column, text_column), size, LEVELS), size, shown)
+    rows = keyed(rows, id_column, text_column)
+    marks = repeated_windows(rows, size, LEVELS)
+    return cut(passing(rows, KeyFilter(marks)).dropDuplicates(["key"]).join(marks, "key"), size, shown)
+
+
+def without_repeats(rows: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 50) -> DataFrame:
+    """All rows as (row, text, n_removed): their other columns, and their texts as ``remove_repeats`` leaves them.
+
+    Texts that lose nothing stay as they are.  Each text is sent around once, to meet what it repeats.
+    """
+    marks = repeated_windows(keyed(rows, id_column, text_column), size, LEVELS)
+    others = F.struct(*[F.col(c) for c in rows.columns if c != text_column]).alias("row")
+    marked = rows.select(row_key(F.col(id_column), F.col(text_column)).alias("key"), others, F.col(text_column).alias("text"))
+    marked = marked.join(marks, "key", "left")
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        at = np.flatnonzero(batch.column("stretches").is_valid().to_numpy(zero_copy_only=False))
+        some = batch.take(pa.array(at))
+        removed, texts = np.zeros(len(batch), np.int64), np.full(len(batch), None, object)
+        repeated = [some.column(c).to_pylist() for c in ("repeats", "stretches")]
+        for i, row in zip(at, zip(byte_texts(some.column("text")), *repeated)):
+            _, removed[i], left = left_over(*row, size)
+            texts[i] = left.decode()
+        text = pc.if_else(pa.array(removed > 0), pa.array(texts, pa.string()), batch.column("text").cast(pa.string()))
+        return pa.RecordBatch.from_arrays([batch.column("row"), text, pa.array(removed)], ["row", "text", "n_removed"])
+
+    schema = marked.select("row", "text", F.lit(0).cast("bigint").alias("n_removed")).schema
+    return map_batches(marked, run, schema)
 
 
 def words_digest(text: bytes) -> str:

@@ -280,3 +280,18 @@ def test_pipeline_keeps_different_texts_that_share_an_id_or_have_none(spark):
         found = [(r.doc_id, r.text) for r in docs.collect()]
         assert len(found) == 4 and {t for i, t in found if i is None} == {say("c"), say("d")}
         assert {i: t for i, t in found if i is not None} == wanted
+
+
+def test_rows_without_repeats_keep_their_other_columns(spark):
+    # Made-up texts: a shared passage in different surroundings, an exact copy, and odd rows.
+    passage = " ".join(f"w{i}" for i in range(60))
+    data = [(1, f"start  {passage} end", "a"), (2, f"other {passage}\tclose\n", None), (3, passage, "c"), (4, None, "d"), (5, "", "e"),
+            (6, " short\ttext ", "f"), (6, " short\ttext ", "f"), (None, passage, "g")]
+    rows = spark.createDataFrame(data, "doc_id long, text string, stretches string")
+    found = substring_dedup.without_repeats(rows).select("row.*", "text", "n_removed").collect()
+    want = [(i, text, other, 0) for i, text, other in data]
+    want[1], want[2] = (2, "other\tclose", None, 60), (3, "", "c", 60)
+    assert Counter((r.doc_id, r.text, r.stretches, r.n_removed) for r in found) == Counter(want)
+    kept = corpus_pipeline.without_repeats(spark, rows, "")
+    assert kept.columns == rows.columns
+    assert Counter(map(tuple, kept.collect())) == Counter(row[:3] for row in want if row[0] != 3)
