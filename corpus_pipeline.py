@@ -49,15 +49,13 @@ def one_of_each_kind(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages of 50 words that earlier ones hold; those with nothing left go."""
-    changed = substring_dedup.remove_repeats(docs).select("key", "kept")
-    rows = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("key"), F.struct("*").alias("row"))
-    rows = rows.join(changed, "key", "left").where("kept IS NULL OR kept <> ''")
-    new = {"text": F.coalesce("kept", "row.text")}
+    rows = substring_dedup.without_repeats(docs).where("n_removed = 0 OR text <> ''")
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(F.col("kept").isNull(), F.col("row.n_chars")).otherwise(F.length("kept")).cast(
+        new["n_chars"] = F.when(F.col("n_removed") == 0, F.col("row.n_chars")).otherwise(F.length("text")).cast(
             docs.schema["n_chars"].dataType
         )
-    return rows.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    return rows.select(*[new[c] if c in new else F.col("row")[c] for c in docs.columns]).toDF(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
