@@ -69,11 +69,14 @@ def broker_source(spark: SparkSession, options: dict[str, str], topic: str = TOP
 
 def file_source(spark: SparkSession, folder: str, file_glob: str = "car_messages.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream stored topic files from ``folder`` with the topic's schema."""
-    reader = spark.readStream.schema(SCHEMAS["car_messages"]).option("pathGlobFilter", file_glob)
+    """Stream the stored topic from ``folder`` with the topic's schema.
+
+    What ``file_glob`` matches may be files or tables that are folders of files.
+    """
+    reader = spark.readStream.schema(SCHEMAS["car_messages"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{{{file_glob}}}")  # as a pattern, the path may be a single file
 
 
 # ---------------------------------------------------------------------------

@@ -11,6 +11,7 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 
 from courtflow.streaming import car_messages as cm
+from courtflow.streaming import runs
 
 
 def _split_topic(data_dir: str, parts: int) -> tuple[str, list[str]]:
@@ -67,6 +68,17 @@ def test_tail_delivers_each_message_once(spark, sf001):
     assert got == want
 
 
+def test_topic_stored_as_a_folder_of_files(spark, sf0001):
+    staging, files = _split_topic(sf0001, 3)
+    os.mkdir(os.path.join(staging, "car_messages.parquet"))
+    for f in files:
+        os.link(f, os.path.join(staging, "car_messages.parquet", os.path.basename(f)))
+    want = Counter((m["partition"], m["offset"], _text(m["key"]), _text(m["value"])) for m in _messages(sf0001))
+    for folder in (staging, sf0001):
+        got = runs.car_message_stream_job(spark, folder).select("partition", "offset", "key", "value")
+        assert Counter(map(tuple, got.collect())) == want
+
+
 def test_parse_and_quarantine(spark, odd):
     work = _run_in_two_goes(spark, odd, lambda s, w, c: cm.parse_job(
         s, os.path.join(w, "events"), os.path.join(w, "bad"), c, available_now=True))
