@@ -7,6 +7,9 @@ so a sibling whose range cannot meet that annulus is left out with all its rows.
 remaining leaves are compared exactly.
 
 Inner products become distances by one more component that gives all rows the same norm.
+
+Queries grow with the table and take far more memory than their compressed size tells, so joins
+with them merge sorted rows and never gather one side on the driver.
 """
 
 from __future__ import annotations
@@ -248,7 +251,7 @@ def search(index: Index, queries: DataFrame, same: bool, best: int) -> DataFrame
 
     asked = queries.mapInArrow(ask, "leaf bigint, row array<bigint>, slot array<int>, label array<bigint>, low array<double>, "
                                     "high array<double>, asked binary")
-    found = index.packs.join(asked, "leaf").mapInArrow(compare, "row bigint, slot int, id bigint, score double")
+    found = index.packs.join(asked.hint("merge"), "leaf").mapInArrow(compare, "row bigint, slot int, id bigint, score double")
     order = Window.partitionBy("row", "slot").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
 
@@ -282,10 +285,10 @@ def mine(rows: DataFrame, is_anchor: Column, positives: int = 5, negatives: int
     everything = [F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high")]
     near = search(index, anchors.select("row", F.lit(0).alias("slot"), "label", "vector", *everything), True, positives)
     near = materialise(near.select("row", F.col("rank").alias("slot"), F.col("id").alias("positive_id"),
-                                   F.col("score").alias("positive_score")).join(anchors, "row"), "positives")
+                                   F.col("score").alias("positive_score")).join(anchors.hint("merge"), "row"), "positives")
     bounds = [(F.col("positive_score") * share).alias(name) for name, share in zip(("low", "high"), window)]
     found = search(index, near.select("row", "slot", "label", "vector", *bounds), False, negatives)
-    return found.join(near.drop("label", "vector"), ["row", "slot"]).select(
+    return found.join(near.drop("label", "vector").hint("merge"), ["row", "slot"]).select(
         "anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")
     )
 

@@ -61,3 +61,10 @@ def test_tables_without_usable_rows(spark):
     rows = spark.createDataFrame([(1, 1, None, 1, "x"), (2, None, [1.0], 1, "x"), (100, 1, [], 1, "x")], SCHEMA)
     for table in (rows, rows.limit(0)):
         assert hard_negatives.mine(table, F.lit(True)).count() == 0
+
+
+def test_queries_are_not_gathered_on_the_driver(spark, capsys):
+    rows = spark.createDataFrame([(*r, 1, "x") for r in vectors(5)], SCHEMA)
+    hard_negatives.mine(rows, F.col("vec_id") % 20 == 0, sample_rows=300).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
