@@ -25,14 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.llm.texts import (
-    ODD, KeyFilter, byte_texts, documents, filter_bits, hash_words, map_batches, mix, passing, row_key,
+    ODD, KeyFilter, byte_texts, documents, filter_bits, hash_words, map_batches, mix, passing, row_key, slices,
     window_hashes,
 )
 from courtflow.sources.workspace import discard, materialise
 
 OTHER = np.uint64(0xBF58476D1CE4E5B9)
 LEVELS = 4
-PART = 1_000_000  # words handled at once
+PART = 100_000  # words handled at once, or one text if it has more
 WORD = re.compile(rb"[ \t-\r]*[^ \t-\r]+")
 
 
@@ -118,19 +118,29 @@ def picks(words: np.ndarray, size: int, levels: int) -> tuple[np.ndarray, np.nda
     return names, places
 
 
+def parts(texts: Iterable[bytes], size: int) -> Iterator[tuple[list[int], list[list[bytes]]]]:
+    """The places and words of all texts with ``size`` words or more, some ``PART`` words at a time."""
+    places, found, total = [], [], 0
+    for i, text in enumerate(texts):
+        words = text.split()
+        if len(words) >= size:
+            places.append(i)
+            found.append(words)
+            total += len(words) + 1
+        if total >= PART:
+            yield places, found
+            places, found, total = [], [], 0
+    if places:
+        yield places, found
+
+
 def picked(rows: DataFrame, size: int, levels: int) -> DataFrame:
     """Stretches of windows that pick the same symbol: key, id, name, content (a hash), first, last window."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t.split() for t in byte_texts(batch.column("text"))]
-            long = [i for i, words in enumerate(texts) if len(words) >= size]
-            while long:
-                part, total = [], 0
-                while long and total < PART:
-                    part.append(long.pop())
-                    total += len(texts[part[-1]]) + 1
-                yield find(batch, part, [texts[i] for i in part])
+        for batch in slices(batches):
+            for part, texts in parts(byte_texts(batch.column("text")), size):
+                yield find(batch, part, texts)
 
     def find(batch: pa.RecordBatch, part: list[int], texts: list[list[bytes]]) -> pa.RecordBatch:
         # Texts stand in one row, with a break before, between and after them that equals no word and no other break.
@@ -171,7 +181,7 @@ def windows(rows: DataFrame, size: int) -> DataFrame:
     """Both hashes of the windows in ``stretches`` that are still open: key, id, window, hash, check."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             for i, (text, stretches) in enumerate(zip(byte_texts(batch.column("text")), batch.column("stretches").to_pylist())):
                 at = spans(stretches, False)
                 if not len(at):

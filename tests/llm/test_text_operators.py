@@ -167,6 +167,13 @@ def test_copies_are_removed_wherever_their_batch_holds_them(spark):
     assert [(r.n_removed, r.kept) for r in found] == [(50, "")] * 600
 
 
+def test_few_texts_are_held_as_words_at_once():
+    lengths = [30_000, 10, 50, 49, 0, 250_000] + [30_000] * 20
+    found = list(substring_dedup.parts((b"a " * n for n in lengths), 50))
+    assert [(i, len(words)) for part in found for i, words in zip(*part)] == [(i, n) for i, n in enumerate(lengths) if n >= 50]
+    assert all(sum(map(len, texts[:-1])) < 100_000 for _, texts in found)
+
+
 def test_line_measures_and_common_lines(spark):
     notice = "please accept our cookies today"
     data = [(i, f"{notice}\n" + " ".join(chr(97 + i) + chr(97 + j % 26) + chr(97 + j // 26) for j in range(60)), "h") for i in range(12)]
