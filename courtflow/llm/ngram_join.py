@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from courtflow.llm.components import connected
 from courtflow.llm.texts import (
-    KeyFilter, byte_texts, documents, hash_words, map_batches, mix, passing, slices, window_hashes,
+    KeyFilter, byte_texts, documents, hash_words, map_batches, mix, slices, window_hashes,
 )
 from courtflow.sources.workspace import materialise
 
@@ -169,16 +169,18 @@ def promising(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
 def linked(pairs: DataFrame, rows: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) that reach the similarity, by overlaps summed over the fragments of the order."""
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = members.join(nodes, "node").groupBy("node").agg(F.min("id").alias("id")).select("node", F.xxhash64("id").alias("key"), "id")
-    texts = materialise(texts, "ngram-texts")
-    near = passing(rows.withColumn("key", F.xxhash64("id")), KeyFilter(texts)).join(texts.select("id", "node"), "id")
+    texts = members.join(nodes, "node").groupBy("node").agg(F.min("id").alias("id")).select(F.xxhash64("id").alias("key"))
+    chosen = rows.sparkSession.sparkContext.broadcast(KeyFilter(texts))
 
     def fragments(batch: pa.RecordBatch) -> pa.RecordBatch:
+        # One text stands for all with the same set; others that the filter lets through meet no pair or repeat a set.
+        held = batch.filter(pa.array(chosen.value.holds(batch.column("key").to_numpy())))
         keys, places, sizes, grams = [], [], [], []
-        for node, text in zip(batch.column("node").to_pylist(), byte_texts(batch.column("text"))):
+        for text in byte_texts(held.column("text")):
             found = ngrams(text, size)
-            if not len(found) or set_digest(found) != node:
-                continue  # another row that repeats the id
+            if not len(found):
+                continue
+            node = set_digest(found)
             cuts = np.searchsorted(found >> np.uint64(64 - FRAGMENT_BITS), np.arange(1, 2**FRAGMENT_BITS))
             for fragment, part in enumerate(np.split(found, cuts)):
                 keys.append(node)
@@ -189,7 +191,7 @@ def linked(pairs: DataFrame, rows: DataFrame, members: DataFrame, size: int, per
             [pa.array(keys, pa.int64()), pa.array(places, pa.int32()), pa.array(sizes, pa.int64()), pa.array(grams, pa.binary())],
             ["node", "fragment", "n", "grams"])
 
-    sets = map_batches(near.select("node", "text"), fragments, "node bigint, fragment int, n bigint, grams binary")
+    sets = map_batches(rows.select(F.xxhash64("id").alias("key"), "text"), fragments, "node bigint, fragment int, n bigint, grams binary")
     sets = materialise(sets.dropDuplicates(["node", "fragment"]), "ngram-fragments")
 
     def overlap(batch: pa.RecordBatch) -> pa.RecordBatch:
