@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
@@ -112,9 +113,9 @@ def pack(rows: DataFrame, path: str, capacity: int = 1024, end_id: int = 2,
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     bases = by_task.select("task", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
     histogram = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    places = rows.sparkSession.createDataFrame(
-        best_fit(histogram, capacity), "length bigint, rank bigint, count bigint, sequence bigint, offset bigint"
-    )
+    # As an Arrow table; from a list of rows, Spark would start plain Python workers beside those for Arrow, and keep both.
+    places = np.array(best_fit(histogram, capacity), np.int64).reshape(-1, 5)
+    places = rows.sparkSession.createDataFrame(pa.table(list(places.T), ["length", "rank", "count", "sequence", "offset"]))
     # The places number a few per length whatever the corpus, so every task can hold them.
     return (
         pieces.join(bases, ["task", "length"])

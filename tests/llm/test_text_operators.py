@@ -104,6 +104,12 @@ def test_sequences_have_no_gaps_and_hold_the_librarys_tokens(rows, texts):
     assert {(r.id, r.piece, r.start, r.length, r.ids_crc32) for r in found if r.id is not None} == wanted
 
 
+def test_packing_plan_needs_no_python_workers(rows, capsys):
+    sequence_packing.pack(rows, vocabulary("byte_bpe_50k.tiktoken"), capacity=256).explain()
+    plan = capsys.readouterr().out
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan
+
+
 def test_a_cache_is_limited_by_the_size_of_its_units():
     cache = UnitCache(lambda units: map(len, units), max_size=1000)
     for i in range(50):
